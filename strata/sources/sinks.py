@@ -58,11 +58,17 @@ class VersionedTable:
         numbers = self._numbers(committed=True)
         return numbers[-1] if numbers else None
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self, version: int | None = None, schema: str | None = None) -> DataFrame:
+        """Read the newest committed version (or ``version``).
+
+        Pass ``schema`` for partitioned tables so partition values such as
+        zero-padded ids keep their declared type instead of an inferred one.
+        """
         number = self.current_version() if version is None else version
         if number is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(self._path(number))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self._path(number))
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None,
               sort_within: list[str] | None = None) -> int:
