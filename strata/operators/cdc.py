@@ -168,27 +168,21 @@ def scd2_history(versions: DataFrame, key: str, tracked: list[str], stamp: str,
                  tie_order: list[Column], deleted: str = "is_deleted") -> DataFrame:
     """Type-2 history: one validity interval per run of identical tracked values.
 
-    Versions of one ``key`` are ordered by ``stamp`` then ``tie_order`` (then
-    all other columns, for determinism); exact repeats count once.  An
+    Versions sharing a stamp are reduced to the one ordered last by
+    ``tie_order`` (then all other columns), so each stamp has one state and
+    intervals are keyed by (key, valid_from); exact repeats count once.  An
     interval starts where the tracked values differ from the previous
-    version's (NULL equal to NULL).  ``valid_to`` is the next interval's
-    start; the last interval is current unless deleted, in which case it is
-    closed at its own start.
+    stamp's (NULL equal to NULL).  ``valid_to`` is the next interval's start;
+    the last interval is current unless deleted, in which case it is closed
+    at its own start.
     """
-    distinct = versions.dropDuplicates()
-    others = [c for c in distinct.columns if c != key]
-    order = [F.col(stamp), *tie_order, *[F.col(c) for c in others]]
-    w = Window.partitionBy(key).orderBy(*order)
+    per_stamp = latest_per_key(versions, [key, stamp], tie_order)
+    w = Window.partitionBy(key).orderBy(F.col(stamp))
     snap = F.struct(*[F.col(c) for c in tracked])
     prev = F.lag(snap).over(w)
-    marked = distinct.select(key, stamp, *tracked, prev.alias("__prev"), snap.alias("__cur"),
-                             F.row_number().over(w).alias("__seq"))
-    marked = marked.withColumn(
-        "__start", F.when(F.col("__prev").isNull() | ~F.col("__cur").eqNullSafe(F.col("__prev")),
-                          F.lit(1)).otherwise(F.lit(0)))
-    starts = marked.where(F.col("__start") == 1)
-    w2 = Window.partitionBy(key).orderBy(F.col("__seq"))
-    nxt = F.lead(F.col(stamp)).over(w2)
+    marked = per_stamp.select(key, stamp, *tracked, prev.alias("__prev"), snap.alias("__cur"))
+    starts = marked.where(F.col("__prev").isNull() | ~F.col("__cur").eqNullSafe(F.col("__prev")))
+    nxt = F.lead(F.col(stamp)).over(w)
     is_last = nxt.isNull()
     gone = F.coalesce(F.col(deleted), F.lit(False))
     return starts.select(
