@@ -190,3 +190,25 @@ def scd2_history(versions: DataFrame, key: str, tracked: list[str], stamp: str,
         F.col(stamp).alias("valid_from"),
         F.when(is_last & gone, F.col(stamp)).otherwise(nxt).alias("valid_to"),
         (is_last & ~gone).alias("is_current"))
+
+
+def upsert_touched(state: DataFrame | None, batch: DataFrame, keys: list[str],
+                   order: list[Column], null_safe: bool = True) -> DataFrame:
+    """Upsert ``batch`` into ``state``, recomputing only the keys the batch touches.
+
+    Rows of untouched keys pass through an anti join (the touched key set is
+    broadcast when small), so an incremental batch does not re-aggregate the
+    whole table.  With ``null_safe`` NULL key parts match each other.
+    """
+    fresh = latest_per_key(batch, keys, order)
+    if state is None:
+        return fresh
+    touched = maybe_broadcast(fresh.select(*[F.col(k).alias(f"__t_{k}") for k in keys]).distinct())
+    cond = None
+    for k in keys:
+        c = state[k].eqNullSafe(touched[f"__t_{k}"]) if null_safe else state[k] == touched[f"__t_{k}"]
+        cond = c if cond is None else cond & c
+    old = state.join(touched, cond, "left_semi")
+    rest = state.join(touched, cond, "left_anti")
+    merged = latest_per_key(old.unionByName(fresh), keys, order)
+    return rest.unionByName(merged)

@@ -9,6 +9,8 @@ number.  Nothing is deleted.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,29 +36,43 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class VersionedTable:
-    """A table folder holding ``version-NNNNNN`` sub-folders."""
+    """A table folder holding ``version-NNNNNN-<token>`` sub-folders.
+
+    Each write goes to a fresh folder; a version counts once Spark's commit
+    has written ``_SUCCESS`` in it.  Streaming writers pass the micro-batch
+    id as the version number, which makes a replayed batch detectable.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _numbers(self, committed: bool) -> list[int]:
+    def _entries(self, committed: bool) -> list[tuple[int, str]]:
         out = []
         for name in _children(self.spark, self.root):
             if not name.startswith(_PREFIX):
                 continue
-            number = int(name[len(_PREFIX):])
-            if committed and not path_exists(self.spark, f"{self._path(number)}/_SUCCESS"):
+            number = int(name[len(_PREFIX):len(_PREFIX) + 6])
+            path = f"{self.root}/{name}"
+            if committed and not path_exists(self.spark, f"{path}/_SUCCESS"):
                 continue
-            out.append(number)
+            out.append((number, path))
         return sorted(out)
 
-    def _path(self, number: int) -> str:
-        return f"{self.root}/{_PREFIX}{number:06d}"
-
     def current_version(self) -> int | None:
-        numbers = self._numbers(committed=True)
-        return numbers[-1] if numbers else None
+        entries = self._entries(committed=True)
+        return entries[-1][0] if entries else None
+
+    def has_version(self, number: int) -> bool:
+        return any(n == number for n, _ in self._entries(committed=True))
+
+    def path_of(self, version: int | None = None) -> str:
+        entries = self._entries(committed=True)
+        if version is not None:
+            entries = [e for e in entries if e[0] == version]
+        if not entries:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        return entries[-1][1]
 
     def read(self, version: int | None = None, schema: str | None = None) -> DataFrame:
         """Read the newest committed version (or ``version``).
@@ -64,26 +80,49 @@ class VersionedTable:
         Pass ``schema`` for partitioned tables so partition values such as
         zero-padded ids keep their declared type instead of an inferred one.
         """
-        number = self.current_version() if version is None else version
-        if number is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self._path(number))
+        return reader.parquet(self.path_of(version))
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None,
-              sort_within: list[str] | None = None) -> int:
-        """Write ``df`` as the next version and return its number."""
-        existing = self._numbers(committed=False)
-        number = (existing[-1] if existing else 0) + 1
+              sort_within: list[str] | None = None, number: int | None = None) -> int:
+        """Write ``df`` as version ``number`` (default: the next one) and return it."""
+        if number is None:
+            existing = self._entries(committed=False)
+            number = (existing[-1][0] if existing else 0) + 1
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._path(number))
+        writer.parquet(f"{self.root}/{_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}")
         return number
 
 
+class AppendLog:
+    """Append-only table written in parts, one part per micro-batch id.
+
+    Writing a batch id that already has a committed part is a no-op, so a
+    replayed micro-batch appends nothing twice.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.versions = VersionedTable(spark, root)
+        self.spark = spark
+
+    def append(self, batch_id: int, df: DataFrame) -> bool:
+        if self.versions.has_version(batch_id):
+            return False
+        self.versions.write(df, number=batch_id)
+        return True
+
+    def read(self, schema: str | None = None) -> DataFrame:
+        paths = [p for _, p in self.versions._entries(committed=True)]
+        if not paths:
+            raise FileNotFoundError(f"no committed part under {self.versions.root}")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
                       replace_touched_only: bool = True) -> None:
     """Write ``df`` partitioned by ``partition_by``.
