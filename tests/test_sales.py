@@ -49,3 +49,23 @@ def test_current_state_rules(spark):
     assert out == {"20": "d", "30": "e"}
     tomb = {r.posnr: r.deleted for r in cdc.current_state(raw, sales.ITEM_KEY, keep_tombstones=True).collect()}
     assert tomb == {"10": True, "20": False, "30": False, "50": True}
+
+
+def test_quantiles_within_rank_error(spark, mid_dir):
+    from pyspark.sql import functions as F
+    q = {(r.werks, r.month_start): r for r in sales.order_value_quantiles(spark, mid_dir).collect()}
+    items = sales.order_items_current_state(spark, mid_dir).select(
+        "werks", F.trunc("erdat", "month").alias("m"), F.col("netwr").cast("double").alias("v")).collect()
+    groups = {}
+    for r in items:
+        groups.setdefault((r.werks, r.m), []).append(r.v)
+    assert set(groups) == set(q)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert q[key].n_lines == n
+        for p, got in ((0.5, q[key].p50), (0.95, q[key].p95)):
+            lo = sum(v < got for v in values)
+            hi = sum(v <= got for v in values)
+            target = p * n
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
