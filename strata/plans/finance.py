@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from strata.functions.columns import shift_decimals, signed
+from strata.functions.columns import safe_div, shift_decimals, signed
 from strata.functions.terms import baseline_date, discount1_date, discount2_date, net_due_date
 from strata.operators import currency
 from strata.operators.dense import densify_running
@@ -532,3 +532,107 @@ FROM j
 
 
 CONVERT_JOURNAL_AMOUNTS_SQL = _convert_sql()
+
+
+# ---------------------------------------------------------------- payables measures
+
+UPCOMING_DAYS = 14
+PAYMENT_BLOCKS = ("A", "B")
+
+
+def payable_lines(lines: DataFrame, as_of) -> DataFrame:
+    """Vendor lines with due dates and payables measures at ``as_of``.
+
+    ``payable`` is the amount owed (a vendor credit ``H`` is positive).
+    Overdue ignores clearing while overdue-on-past-date requires the item to
+    be uncleared; both are kept.  Partial payments are vendor payments that
+    reference an invoice.
+    """
+    asof = F.lit(as_of).cast("date")
+    k = lines.where(F.col("koart") == "K")
+    due = net_due_date()
+    payable = F.when(F.col("shkzg") == "H", F.col("dmbtr")).otherwise(-F.col("dmbtr")).cast("decimal(16,2)")
+    zero = F.lit(0).cast("decimal(16,2)")
+    uncleared = F.col("augdt").isNull()
+    partial = (F.col("blart") == "KZ") & F.col("rebzg").isNotNull()
+    return (k.withColumn("net_due_date", due).withColumn("discount1_date", discount1_date())
+            .withColumn("payable", payable)
+            .withColumn("overdue", F.when(asof > F.col("net_due_date"), payable).otherwise(zero))
+            .withColumn("outstanding_not_overdue", F.when(asof <= F.col("net_due_date"), payable).otherwise(zero))
+            .withColumn("partial_payment", F.when(partial, payable).otherwise(zero))
+            .withColumn("overdue_on_past_date",
+                        F.when((F.col("budat") < asof) & (F.col("net_due_date") < asof) & uncleared, payable)
+                        .otherwise(zero) + F.col("partial_payment"))
+            .withColumn("late_payment", F.when(F.col("augdt") > F.col("net_due_date"), payable).otherwise(zero))
+            .withColumn("due_soon", F.when(F.col("net_due_date").between(asof, F.date_add(asof, UPCOMING_DAYS))
+                                           & uncleared, payable).otherwise(zero))
+            .withColumn("is_blocked", F.coalesce(F.col("zlspr").isin(*PAYMENT_BLOCKS), F.lit(False)))
+            .withColumn("target_discount", F.when(F.col("blart") == "KR", F.col("dmbtr") * F.coalesce(
+                F.col("zbd1p"), F.lit(0)) * F.lit(Decimal("0.01"))).otherwise(F.lit(0)).cast("decimal(20,5)"))
+            .withColumn("discount_received", F.when((F.col("blart") == "KR") & F.col("augdt").isNotNull()
+                                                    & (F.col("augdt") < F.col("discount1_date")),
+                                                    F.col("target_discount")).otherwise(F.lit(0))
+                        .cast("decimal(20,5)"))
+            .withColumn("purchase", F.when((F.col("blart") == "KR") & (F.col("shkzg") == "H"), F.col("dmbtr"))
+                        .otherwise(zero).cast("decimal(16,2)"))
+            .withColumn("vendor_return", F.when(F.col("blart") == "KG", F.col("dmbtr")).otherwise(zero)
+                        .cast("decimal(16,2)")))
+
+
+def payables(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Vendor line items with overdue, outstanding, partial, late, due-soon, blocked,
+    discount and return measures."""
+    lines = payable_lines(_distinct_lines(spark, data_dir), as_of)
+    return lines.select(*LINE_KEY, "lifnr", "blart", "budat", "net_due_date", "augdt", "hwaer", "payable",
+                        "overdue", "outstanding_not_overdue", "overdue_on_past_date", "partial_payment",
+                        "late_payment", "due_soon", "is_blocked", "target_discount", "discount_received",
+                        "purchase", "vendor_return")
+
+
+def payables_overview(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Per company, currency and posting period: payables totals shown as negative
+    liabilities, blocked item counts and discount received against the target."""
+    p = payables(spark, data_dir, as_of)
+    d = "decimal(38,2)"
+
+    def flipped(c):
+        return (-F.sum(c)).cast(d).alias(c)
+
+    return (p.groupBy("bukrs", "hwaer", F.year("budat").alias("fiscal_year"),
+                      F.month("budat").alias("fiscal_period"))
+            .agg(flipped("payable"), flipped("overdue"), flipped("outstanding_not_overdue"),
+                 flipped("overdue_on_past_date"), flipped("late_payment"), flipped("due_soon"),
+                 F.count(F.lit(1)).alias("n_items"), F.count_if("is_blocked").alias("n_blocked"),
+                 F.sum("discount_received").cast("decimal(38,5)").alias("discount_received"),
+                 F.sum("target_discount").cast("decimal(38,5)").alias("target_discount"))
+            .withColumn("discount_ratio", safe_div(F.col("discount_received").cast("double"),
+                                                   F.col("target_discount").cast("double"))))
+
+
+def days_payable_outstanding(spark: SparkSession, data_dir: str, as_of=AS_OF, start=SPAN_START,
+                             end=SPAN_END) -> DataFrame:
+    """Cumulative overdue and partially paid payables x days in the month over cost of goods sold.
+
+    Both sides are monthly aggregates per company; the running sum runs over
+    a dense month grid so idle months carry the balance.
+    """
+    p = payables(spark, data_dir, as_of)
+    start_d, end_d = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
+    lo, hi = start_d.year * 12 + start_d.month - 1, end_d.year * 12 + end_d.month - 1
+    idx = F.year("budat") * 12 + F.month("budat") - 1
+    monthly = (p.groupBy("bukrs", "hwaer", idx.alias("__m"))
+               .agg(F.sum("overdue_on_past_date").cast("decimal(38,2)").alias("overdue_and_partial"))
+               .where(F.col("__m").between(lo, hi)))
+    dense = densify_running(monthly, ["bukrs", "hwaer"], "__m", hi,
+                            {"overdue_and_partial": "cumulative_payables"})
+    cogs = (period_ledger(spark, data_dir).where(F.col("hkont").startswith(PROFIT_CLASSES["cogs"]))
+            .groupBy("bukrs", "hwaer", (F.col("fiscal_year") * 12 + F.col("fiscal_period") - 1).alias("__m"))
+            .agg(F.sum("amount").cast("decimal(38,2)").alias("cogs")))
+    month = F.make_date((F.col("__m") / 12).cast("int"), (F.col("__m") % 12 + 1).cast("int"), F.lit(1))
+    out = dense.join(cogs, ["bukrs", "hwaer", "__m"], "left").withColumn("month_start", month)
+    days = F.dayofmonth(F.last_day("month_start"))
+    return out.select("bukrs", "hwaer", "month_start", "overdue_and_partial",
+                      F.col("cumulative_payables").cast("decimal(38,2)").alias("cumulative_payables"),
+                      F.coalesce("cogs", F.lit(0).cast("decimal(38,2)")).alias("cogs"),
+                      safe_div(F.col("cumulative_payables").cast("double") * days,
+                               F.col("cogs").cast("double")).alias("days_payable_outstanding"))
