@@ -343,3 +343,95 @@ FROM s FULL JOIN o ON s.matnr = o.matnr AND s.werks = o.werks
 
 
 STOCK_VS_DEMAND_SQL = _stock_vs_demand_sql()
+
+
+# ---------------------------------------------------------------- units, value, stock types
+
+# Units each movement quantity is reported in besides its own.
+REPORT_UNITS = ("G", "LB", "ML", "CM", "DZ")
+
+
+def convert_stock_units(spark: SparkSession, data_dir: str, targets=REPORT_UNITS) -> DataFrame:
+    """Each movement's quantity in every report unit; unlike dimensions give ERROR."""
+    from strata.operators.units import convert_units
+    moves = read_table(spark, data_dir, "stock_moves").select(
+        "mandt", "mblnr", "mjahr", "zeile", "matnr", "werks", "meins", "menge")
+    fanned = moves.withColumn("target_unit", F.explode(F.array(*[F.lit(t) for t in targets])))
+    return convert_units(fanned, "menge", "meins", "target_unit")
+
+
+STANDARD_COST_TYPES = ("FERT", "HALB")
+MOVING_AVERAGE_TYPES = ("ROH", "HIBE")
+
+
+def inventory_value_and_turns(spark: SparkSession, data_dir: str, as_of=AS_OF,
+                              obsolete_after_days: int = 365) -> DataFrame:
+    """Unrestricted stock value per material, plant and month, obsolescence and turns.
+
+    Finished and semi-finished goods are valued at standard cost (the mean
+    unit value of their goods receipts), raw materials and trading goods at
+    the moving average (stock value over stock quantity), other types at 0.
+    Stock is obsolete when the material has not moved for
+    ``obsolete_after_days`` at the month end (or ``as_of``).  Turns are the
+    month's issue value over half the summed stock value of the two previous
+    months.
+    """
+    from pyspark.sql.window import Window
+    snaps = stock_monthly_snapshots(spark, data_dir).where(F.col("stock_category") == "Unrestricted")
+    stock = snaps.groupBy("matnr", "werks", "month_start").agg(
+        F.sum("stock_quantity").alias("stock_quantity"), F.sum("stock_amount").alias("stock_amount"))
+    moves = _moves(spark, data_dir)
+    info = moves.groupBy("matnr", "werks").agg(
+        F.min("mtart").alias("mtart"),
+        F.try_divide(F.sum(F.when(F.col("bwart") == "101", F.col("dmbtr"))).cast("double"),
+                     F.sum(F.when(F.col("bwart") == "101", F.col("menge"))).cast("double")).alias("standard_cost"))
+    last_move = moves.groupBy("matnr", "werks", F.trunc("budat_mkpf", "month").alias("month_start")).agg(
+        F.max("budat_mkpf").alias("__last"),
+        (-F.sum(F.when(F.col("bwart").isin(*ISSUE_TYPES), F.col("signed_qty")))).alias("issued"))
+    j = (stock.join(info, ["matnr", "werks"], "left")
+         .join(last_move, ["matnr", "werks", "month_start"], "left"))
+    w = Window.partitionBy("matnr", "werks").orderBy("month_start")
+    j = j.withColumn("last_movement", F.last("__last", ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, 0)))
+    moving = F.try_divide(F.col("stock_amount").cast("double"), F.col("stock_quantity").cast("double"))
+    unit_cost = (F.when(F.col("mtart").isin(*STANDARD_COST_TYPES), F.col("standard_cost"))
+                 .when(F.col("mtart").isin(*MOVING_AVERAGE_TYPES), moving).otherwise(F.lit(0.0)))
+    month_end = F.least(F.last_day("month_start"), F.lit(as_of).cast("date"))
+    j = (j.withColumn("unit_cost", unit_cost)
+         .withColumn("stock_value", F.col("stock_quantity").cast("double") * F.col("unit_cost"))
+         .withColumn("obsolete", F.datediff(month_end, "last_movement") > obsolete_after_days)
+         .withColumn("issue_value", F.coalesce(F.col("issued"), F.lit(0)).cast("double") * F.col("unit_cost")))
+    prior = F.sum("stock_value").over(w.rowsBetween(-2, -1))
+    j = j.withColumn("inventory_turns", F.try_divide(F.col("issue_value"), prior / 2))
+    return j.select("matnr", "werks", "mtart", "month_start", F.col("stock_quantity").cast(D3),
+                    "unit_cost", "stock_value", "obsolete", "issue_value", "inventory_turns")
+
+
+# Stock categories reported as stock types (column name -> category).
+STOCK_TYPE_COLUMNS = {
+    "unrestricted": "Unrestricted", "quality_inspection": "QualityInspection", "blocked": "Blocked",
+    "blocked_returns": "BlockedReturns", "in_transit": "InTransit", "restricted": "Restricted",
+    "vendor_managed": "VendorManaged",
+}
+
+
+def stock_by_type(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Stock per material and plant as (stock type, quantity) rows without NULLs.
+
+    Two stock tables are unpivoted: the category columns of the current
+    month's stock (a pivot over a fixed category list, so no value scan is
+    needed) and the open purchase order quantity (stock on order).
+    """
+    from strata.plans.procurement import po_fulfillment
+    a = dt.date.fromisoformat(str(as_of))
+    snaps = stock_monthly_snapshots(spark, data_dir).where(F.col("month_start") == F.lit(dt.date(a.year, a.month, 1)))
+    wide = (snaps.groupBy("matnr", "werks")
+            .pivot("stock_category", list(STOCK_TYPE_COLUMNS.values())).agg(F.sum("stock_quantity")))
+    wide = wide.select("matnr", "werks", *[F.col(cat).alias(name) for name, cat in STOCK_TYPE_COLUMNS.items()])
+    on_hand = wide.unpivot(["matnr", "werks"], list(STOCK_TYPE_COLUMNS), "stock_type", "quantity")
+    on_order = (po_fulfillment(spark, data_dir).groupBy("matnr", "werks")
+                .agg(F.sum("open").alias("on_order"))
+                .unpivot(["matnr", "werks"], ["on_order"], "stock_type", "quantity"))
+    both = on_hand.unionByName(on_order)
+    return both.where(F.col("quantity").isNotNull()).select(
+        "matnr", "werks", "stock_type", F.col("quantity").cast(D3).alias("quantity"))

@@ -170,3 +170,40 @@ SELECT lifnr, count(*) AS n_items, count(*) FILTER (WHERE on_time) AS n_on_time,
        avg(CAST(netpr AS DOUBLE) / peinh) AS avg_net_price, avg(CAST(cycle_days AS DOUBLE)) AS avg_lead_days
 FROM ({_PERF_SQL}) p GROUP BY lifnr
 """
+
+
+# ---------------------------------------------------------------- account assignments and invoices
+
+def allocate_purchases_and_invoice_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item value split over account assignments, reconciled with invoice receipts.
+
+    Account assignments are the assignment numbers seen in the order
+    history; each gets the item value in proportion to the quantity received
+    against it (an even split when nothing was received).  Invoice receipts
+    per assignment are joined with a full outer join so assignments without
+    invoices and invoices without a known assignment both stay visible.
+    """
+    from pyspark.sql.window import Window
+    items = _items(spark, data_dir).where(F.col("loekz").isNull())
+    value = (F.col("menge") * F.col("netpr") / F.col("peinh")).cast("decimal(38,2)")
+    items = items.select(*ITEM, "lifnr", "menge", value.alias("item_value"))
+    rec = _receipts(spark, data_dir)
+    q = signed("menge")
+    assign = rec.groupBy(*ITEM, "zekkn").agg(
+        F.coalesce(F.sum(F.when(F.col("vgabe") == "1", q)), F.lit(0)).alias("received"))
+    w = Window.partitionBy(*ITEM)
+    share = F.when(F.sum("received").over(w) != 0, F.col("received") / F.sum("received").over(w)) \
+        .otherwise(F.lit(1.0) / F.count(F.lit(1)).over(w))
+    alloc = (items.join(assign, ITEM, "left")
+             .withColumn("zekkn", F.coalesce("zekkn", F.lit("01")))
+             .withColumn("share", share.cast("double"))
+             .withColumn("allocated_value", F.col("item_value").cast("double") * F.col("share")))
+    inv = rec.where(F.col("vgabe") == "2").groupBy(*ITEM, "zekkn").agg(
+        F.sum(q).cast(D3).alias("invoiced_quantity"),
+        F.sum(signed("dmbtr")).cast("decimal(38,2)").alias("invoiced_amount"))
+    flow = alloc.join(inv, [*ITEM, "zekkn"], "full")
+    return flow.select(*ITEM, "zekkn", "lifnr", "item_value", "share", "allocated_value",
+                       F.coalesce("invoiced_quantity", F.lit(0).cast(D3)).alias("invoiced_quantity"),
+                       F.coalesce("invoiced_amount", F.lit(0).cast("decimal(38,2)")).alias("invoiced_amount"),
+                       (F.coalesce(F.col("allocated_value"), F.lit(0.0))
+                        - F.coalesce(F.col("invoiced_amount").cast("double"), F.lit(0.0))).alias("open_value"))
