@@ -166,3 +166,23 @@ SELECT mandt, vbeln, min(erdat) AS order_date, count(*) AS n_lines,
 FROM ({ORDER_ITEMS_CURRENT_STATE_SQL}) s
 GROUP BY mandt, vbeln
 """
+
+
+def _orders_daily_sql() -> str:
+    from strata.plans.reference import DAILY_FX_RATES_SQL
+    return f"""
+WITH d AS ({DAILY_FX_RATES_SQL}),
+l AS ({SALES_ORDER_LINES_SQL}),
+t AS (SELECT unnest(['EUR', 'USD']) AS target_currency),
+j AS (SELECT l.*, t.target_currency,
+             CAST(l.net_value AS DOUBLE) * CASE WHEN l.waerk = t.target_currency THEN 1.0 ELSE d.rate END AS converted
+      FROM l CROSS JOIN t LEFT JOIN d ON d.mandt = '100' AND d.kurst = 'M' AND d.fcurr = l.waerk
+        AND d.tcurr = t.target_currency AND d.date = l.erdat AND d.fcurr <> d.tcurr)
+SELECT erdat, werks, target_currency, count(DISTINCT vbeln) AS n_orders, count(*) AS n_lines,
+       count(*) FILTER (WHERE rejected) AS n_rejected_lines, sum(converted) AS value,
+       bool_or(converted IS NULL) AS incomplete_conversion
+FROM j GROUP BY erdat, werks, target_currency
+"""
+
+
+ORDERS_DAILY_SQL = _orders_daily_sql()

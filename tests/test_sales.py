@@ -8,6 +8,7 @@ CASES = [
     (sales.order_items_merge_increment, sales.ORDER_ITEMS_CURRENT_STATE_SQL),
     (sales.sales_order_lines, sales.SALES_ORDER_LINES_SQL),
     (sales.nested_sales_orders, sales.NESTED_SALES_ORDERS_SQL),
+    (sales.orders_daily, sales.ORDERS_DAILY_SQL),
 ]
 
 
