@@ -108,18 +108,21 @@ def orders_daily(spark: SparkSession, data_dir: str, targets=tuple(TARGET_CURREN
                  client: str = DEFAULT_CLIENT) -> DataFrame:
     """Daily order counts and values per plant in each target currency.
 
-    Lines are aggregated per day, plant and currency before the currency
-    fan-out would multiply them, then converted; a missing rate marks the
-    group's conversion incomplete.
+    Lines are first summed per day, plant, currency and order, so the
+    currency fan-out and the rate join touch one row per order instead of
+    one per line; a missing rate marks the group's conversion incomplete.
     """
     lines = sales_order_lines(spark, data_dir)
+    per_order = lines.groupBy("erdat", "werks", "waerk", "vbeln").agg(
+        F.sum("net_value").alias("net_value"), F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("rejected")).alias("n_rejected_lines"))
     rates = daily_fx_rates(spark, data_dir)
-    conv = currency.convert(lines, rates, "net_value", "waerk", "erdat", list(targets),
+    conv = currency.convert(per_order, rates, "net_value", "waerk", "erdat", list(targets),
                             mandt=F.lit(client), out="converted")
     return (conv.groupBy("erdat", "werks", "target_currency")
             .agg(F.count_distinct("vbeln").alias("n_orders"),
-                 F.count(F.lit(1)).alias("n_lines"),
-                 F.count_if(F.col("rejected")).alias("n_rejected_lines"),
+                 F.sum("n_lines").cast("bigint").alias("n_lines"),
+                 F.sum("n_rejected_lines").cast("bigint").alias("n_rejected_lines"),
                  F.sum("converted").alias("value"),
                  F.bool_or(F.col("converted").isNull()).alias("incomplete_conversion")))
 
