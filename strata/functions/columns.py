@@ -98,3 +98,26 @@ def inverted_date(gdatu: str | Column) -> Column:
     """ERP rate dates are stored as ``99999999 - yyyymmdd``; decode to a date."""
     number = F.lit(99999999) - col(gdatu).cast("int")
     return F.try_to_date(F.lpad(number.cast("string"), 8, "0"), "yyyyMMdd")
+
+
+def on_time(actual: str | Column, target: str | Column, as_of) -> Column:
+    """Three-valued on-time flag: TRUE when done by the target date, NULL while
+    the target is still ahead and nothing happened yet, otherwise FALSE."""
+    a, t = col(actual), col(target)
+    asof = F.lit(as_of).cast("date")
+    return (F.when(a.isNotNull(), a <= t)
+            .when(t >= asof, F.lit(None).cast("boolean"))
+            .otherwise(F.lit(False)))
+
+
+def strip_quotes(c: str | Column) -> Column:
+    """Trim blanks and one layer of surrounding double quotes from landed text."""
+    return F.btrim(F.trim(col(c)), F.lit('"'))
+
+
+def offset_timestamp(c: str | Column) -> Column:
+    """Parse ISO stamps with a zone offset (``2024-01-01T10:00:00+02:00``) to UTC."""
+    text = strip_quotes(c)
+    return F.coalesce(F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
+                      F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssXX")),
+                      F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ssXXX")))

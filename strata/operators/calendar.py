@@ -99,3 +99,65 @@ def holiday_dim(holidays: DataFrame, date: str = "date") -> DataFrame:
             .withColumn("day_of_week", F.dayofweek(date))
             .withColumn("iso_week", F.weekofyear(date))
             .withColumn("is_weekend", F.dayofweek(date).isin(1, 7)))
+
+
+def sunday_week_number(d) -> F.Column:
+    """Week of the year with weeks starting on Sunday; days before the first Sunday are week 0."""
+    c = F.col(d) if isinstance(d, str) else d
+    jan1 = F.trunc(c, "year")
+    jan1_dow = F.dayofweek(jan1) - 1
+    first_sunday = 1 + (7 - jan1_dow) % 7
+    doy = F.dayofyear(c)
+    return F.when(doy < first_sunday, F.lit(0)).otherwise(F.floor((doy - first_sunday) / 7) + 1).cast("int")
+
+
+def calendar_dim(spark: SparkSession, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """One row per day with year, semester, quarter, month and Sunday-week attributes.
+
+    Labels are zero-padded (``2024-W07``), boundaries are the first and last
+    day of each period, the day of the semester counts from the semester's
+    first day, and weekend and leap-year flags are included.
+    """
+    days = day_spine(spark, start, end)
+    d = F.col("date")
+    semester = F.when(F.month(d) <= 6, 1).otherwise(2)
+    sem_start = F.make_date(F.year(d), F.when(semester == 1, 1).otherwise(7), F.lit(1))
+    week = sunday_week_number(d)
+    week_start = F.date_sub(d, F.dayofweek(d) - 1)
+    year = F.year(d)
+    return days.select(
+        "date", year.alias("year"), semester.alias("semester"), F.quarter(d).alias("quarter"),
+        F.month(d).alias("month"), week.alias("week"), F.dayofweek(d).alias("day_of_week"),
+        F.date_format(d, "EEEE").alias("weekday_name"), F.date_format(d, "MMMM").alias("month_name"),
+        F.concat(year.cast("string"), F.lit("-S"), semester.cast("string")).alias("semester_label"),
+        F.concat(year.cast("string"), F.lit("-Q"), F.quarter(d).cast("string")).alias("quarter_label"),
+        F.date_format(d, "yyyy-MM").alias("month_label"),
+        F.concat(year.cast("string"), F.lit("-W"), F.lpad(week.cast("string"), 2, "0")).alias("week_label"),
+        F.trunc(d, "year").alias("year_start"), F.make_date(year, F.lit(12), F.lit(31)).alias("year_end"),
+        sem_start.alias("semester_start"), F.date_sub(F.add_months(sem_start, 6), 1).alias("semester_end"),
+        F.trunc(d, "quarter").alias("quarter_start"),
+        F.date_sub(F.add_months(F.trunc(d, "quarter"), 3), 1).alias("quarter_end"),
+        F.trunc(d, "month").alias("month_start"), F.last_day(d).alias("month_end"),
+        week_start.alias("week_start"), F.date_add(week_start, 6).alias("week_end"),
+        (F.datediff(d, sem_start) + 1).alias("day_of_semester"),
+        F.dayofweek(d).isin(1, 7).alias("is_weekend"),
+        (((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)).alias("is_leap_year"))
+
+
+def attach_periods(df: DataFrame, date_col: str, fiscal_days: DataFrame, variant: str,
+                   client_col: str | None = None) -> DataFrame:
+    """Add fiscal year, period and label of ``date_col`` under fiscal variant ``variant``.
+
+    ``fiscal_days`` is a daily fiscal calendar (see :func:`fiscal_calendar`);
+    it is small (variants x days) and broadcast after a size check.
+    """
+    from strata.operators.joins import maybe_broadcast
+    cal = fiscal_days.where(F.col("periv") == variant).select(
+        F.col("mandt").alias("__mandt"), F.col("date").alias("__date"), "fiscal_year", "fiscal_period",
+        "fiscal_period_label")
+    cond = F.col(date_col) == F.col("__date")
+    if client_col:
+        cond = cond & (F.col(client_col) == F.col("__mandt"))
+    else:
+        cal = cal.dropDuplicates(["__date"])
+    return df.join(maybe_broadcast(cal), cond, "left").drop("__mandt", "__date")

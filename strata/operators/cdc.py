@@ -212,3 +212,54 @@ def upsert_touched(state: DataFrame | None, batch: DataFrame, keys: list[str],
     rest = state.join(touched, cond, "left_anti")
     merged = latest_per_key(old.unionByName(fresh), keys, order)
     return rest.unionByName(merged)
+
+
+def upsert_file_feed(target: DataFrame | None, rows: DataFrame, keys: list[str], file_col: str,
+                     account_pattern: str, stamp: str, event_time: str | None = None) -> DataFrame:
+    """Upsert rows landed from report or lookup files.
+
+    The account id is parsed from the file name with ``account_pattern``
+    (first group; no match gives NULL).  Report rows win by event time,
+    lookup rows by file name, then by load stamp.
+    """
+    acct = F.nullif(F.regexp_extract(F.col(file_col), account_pattern, 1), F.lit(""))
+    tagged = rows.withColumn("account_id", acct)
+    first = F.col(event_time) if event_time else F.col(file_col)
+    return upsert_latest(target, tagged, keys + ["account_id"], [first, F.col(stamp)])
+
+
+def scd2_merge(dim: DataFrame | None, snapshot: DataFrame, keys: list[str], tracked: list[str],
+               at) -> DataFrame:
+    """Merge a source snapshot into a type-2 dimension at time ``at``.
+
+    The dimension has ``keys``, ``tracked``, ``valid_from`` and ``valid_to``
+    (NULL = current).  Current rows whose key vanished or whose tracked values
+    changed (NULL equal to NULL) are closed at ``at``; changed and new keys
+    open a row from ``at``; closed history passes through untouched.
+    """
+    at_col = F.lit(at).cast("timestamp")
+    snap = snapshot.select(*keys, *tracked)
+    if dim is None:
+        return snap.select(*keys, *tracked, at_col.alias("valid_from"),
+                           F.lit(None).cast("timestamp").alias("valid_to"))
+    history = dim.where(F.col("valid_to").isNotNull())
+    current = dim.where(F.col("valid_to").isNull())
+    s = snap.select(*[F.col(k).alias(f"__s_{k}") for k in keys], *[F.col(t).alias(f"__s_{t}") for t in tracked])
+    cond = None
+    for k in keys:
+        c = current[k] == s[f"__s_{k}"]
+        cond = c if cond is None else cond & c
+    j = current.join(s, cond, "full")
+    same = None
+    for t in tracked:
+        c = F.col(t).eqNullSafe(F.col(f"__s_{t}"))
+        same = c if same is None else same & c
+    matched = F.col(keys[0]).isNotNull() & F.col(f"__s_{keys[0]}").isNotNull()
+    kept = j.where(matched & same).select(*keys, *tracked, "valid_from", "valid_to")
+    closed = j.where(F.col(keys[0]).isNotNull() & (~matched | ~same)).select(
+        *keys, *tracked, "valid_from", at_col.alias("valid_to"))
+    opened = j.where(F.col(f"__s_{keys[0]}").isNotNull() & (~matched | ~same)).select(
+        *[F.col(f"__s_{k}").alias(k) for k in keys], *[F.col(f"__s_{t}").alias(t) for t in tracked],
+        at_col.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"))
+    return history.select(*keys, *tracked, "valid_from", "valid_to").unionByName(kept) \
+        .unionByName(closed).unionByName(opened)

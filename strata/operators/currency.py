@@ -105,3 +105,25 @@ def convert(facts: DataFrame, daily: DataFrame, amount: str, currency: str, date
     if missing_col:
         result = result.withColumn(missing_col, rate.isNull())
     return result.drop("__mandt", "__rm", "__rf", "__rt", "__rd", "__rate")
+
+
+def dated_rates(rates: DataFrame, as_of: dt.date | str, years: int = 20,
+                corporate: str = "USD") -> DataFrame:
+    """Daily rates from dated conversion-rate records (iso_code, start_date, next_start_date, rate).
+
+    Each record covers its start day through the day before the next start
+    (every day, the last included).  Open-ended sentinel dates are clamped to
+    ``years`` before and after ``as_of``.  Output rows give the rate from the
+    corporate currency to each currency and back, per day.
+    """
+    a = dt.date.fromisoformat(str(as_of))
+    lo, hi = dt.date(a.year - years, a.month, 1), dt.date(a.year + years, a.month, 1)
+    start = F.greatest(F.col("start_date"), F.lit(lo))
+    end = F.least(F.coalesce(F.date_sub("next_start_date", 1), F.lit(hi)), F.lit(hi))
+    days = rates.select("iso_code", "conversion_rate",
+                        F.explode(F.when(start <= end, F.sequence(start, end))).alias("date"))
+    forward = days.select(F.lit(corporate).alias("fcurr"), F.col("iso_code").alias("tcurr"), "date",
+                          F.col("conversion_rate").cast("double").alias("rate"))
+    back = days.select(F.col("iso_code").alias("fcurr"), F.lit(corporate).alias("tcurr"), "date",
+                       F.try_divide(F.lit(1.0), F.col("conversion_rate").cast("double")).alias("rate"))
+    return forward.unionByName(back).where(F.col("fcurr") != F.col("tcurr"))

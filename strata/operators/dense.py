@@ -50,3 +50,28 @@ def densify_running(df: DataFrame, keys: list[str], period: str, last: int,
             out = out.withColumn(name, F.col(name) + F.coalesce(F.col(f"__seed_{name}"), F.lit(0)))
             out = out.drop(f"__seed_{name}")
     return out
+
+
+def carry_forward(df: DataFrame, keys: list[str], order: str, columns: list[str]) -> DataFrame:
+    """Fill NULLs in ``columns`` with the last known value per key along ``order``."""
+    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    out = df
+    for c in columns:
+        out = out.withColumn(c, F.last(c, ignorenulls=True).over(w))
+    return out
+
+
+def fill_prices(snapshots: DataFrame, current: DataFrame, historic: DataFrame, keys: list[str],
+                period: str, price: str) -> DataFrame:
+    """Attach a price to every snapshot period, carrying the last known price forward.
+
+    ``current`` and ``historic`` valuations (keys, period, price) are unioned
+    (current wins on the same period) and joined to the snapshots; periods
+    without a valuation take the latest earlier one.
+    """
+    vals = (historic.select(*keys, period, price, F.lit(0).alias("__src"))
+            .unionByName(current.select(*keys, period, price, F.lit(1).alias("__src"))))
+    vals = vals.groupBy(*keys, period).agg(F.max_by(price, "__src").alias(price))
+    grid = snapshots.select(*keys, period).distinct().unionByName(vals.select(*keys, period)).distinct()
+    filled = carry_forward(grid.join(vals, [*keys, period], "left"), keys, period, [price])
+    return snapshots.join(filled, [*keys, period], "left")

@@ -91,3 +91,30 @@ def ancestors_of(paths: DataFrame, scope: list[str], include_root: bool = False)
 def prune_subtree(paths: DataFrame, node: str) -> DataFrame:
     """Paths not passing through ``node`` (the node and its descendants removed)."""
     return paths.where(~F.array_contains("path", node))
+
+
+def prefix_hierarchy(codes: DataFrame, level_lengths: list[int], code: str = "code",
+                     text: str = "text") -> DataFrame:
+    """Levels, parent, text array and slash path of prefix-coded hierarchy codes.
+
+    A code of length ``level_lengths[i]`` is at level ``i + 1``; its parent is
+    its prefix one level up.  Every code is expanded to its prefixes (at most
+    one per level) and joined to the code texts on the prefix: an equi join
+    instead of a prefix-match join.
+    """
+    lengths = F.array(*[F.lit(n) for n in level_lengths])
+    prefixes = codes.select(code, F.posexplode(F.filter(lengths, lambda n: n <= F.length(F.col(code))))
+                            .alias("__lvl", "__len"))
+    prefixes = prefixes.withColumn("__prefix", F.substring(F.col(code), F.lit(1), F.col("__len")))
+    texts = codes.select(F.col(code).alias("__prefix"), F.col(text).alias("__text"))
+    joined = prefixes.join(texts, "__prefix", "left")
+    agg = joined.groupBy(code).agg(F.array_sort(F.collect_list(F.struct("__lvl", "__prefix", "__text")))
+                                   .alias("__path"))
+    n = len(level_lengths)
+    cols = [F.get(F.col("__path"), i)["__prefix"].alias(f"level{i + 1}") for i in range(n)]
+    return agg.select(
+        code, F.size("__path").alias("level"),
+        F.when(F.size("__path") > 1, F.get(F.col("__path"), F.size("__path") - 2)["__prefix"]).alias("parent"),
+        *cols,
+        F.transform("__path", lambda s: s["__text"]).alias("texts"),
+        F.array_join(F.transform("__path", lambda s: s["__prefix"]), "/").alias("path"))

@@ -180,12 +180,13 @@ def refresh_cross_media(spark: SparkSession, data_dir: str, target_root: str,
     takes freshly computed rows inside it; days of the window without fresh
     rows disappear.  Partitioned by day.
     """
+    from strata.sources.sinks import replace_slice
     table = VersionedTable(spark, target_root)
     start = as_of - dt.timedelta(days=lookback_days)
-    fresh = cross_media_daily(spark, data_dir).where(F.col("date_start") >= F.lit(start))
+    fresh = cross_media_daily(spark, data_dir)
+    window = F.col("date_start") >= F.lit(start)
     if table.current_version() is not None:
-        kept = table.read().where(F.col("date_start") < F.lit(start))
-        fresh = kept.unionByName(fresh.select(*kept.columns))
+        fresh = replace_slice(table.read(), fresh.select(*table.read().columns), window)
     return table.write(fresh, partition_by=["date_start"])
 
 
@@ -223,6 +224,32 @@ def campaign_insights_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_sort(F.collect_list(item)).alias("by_country"))
 
 
+def matching_batches(texts: DataFrame, mapped: DataFrame | None = None, size: int = 50,
+                     buckets: int = 64, categories: list[str] | None = None) -> DataFrame:
+    """Pack campaigns without a category mapping into JSON request batches of ``size``.
+
+    Campaigns are spread over hash buckets and numbered within each bucket,
+    so no global row numbering funnels all campaigns through one task.  Each
+    batch carries its campaigns (id and text) and, optionally, the category
+    list to choose from.
+    """
+    todo = texts if mapped is None else texts.join(mapped.select("campaign_id").distinct(),
+                                                   "campaign_id", "left_anti")
+    bucket = F.pmod(F.xxhash64("campaign_id"), F.lit(buckets))
+    w = Window.partitionBy("__bucket").orderBy("campaign_id")
+    numbered = todo.withColumn("__bucket", bucket).withColumn("__n", F.row_number().over(w) - 1)
+    batched = numbered.withColumn("batch", F.concat_ws("-", F.col("__bucket").cast("string"),
+                                                       F.floor(F.col("__n") / size).cast("string")))
+    body = F.struct(F.array_sort(F.collect_list(F.struct("campaign_id", "text"))).alias("campaigns"),
+                    F.array(*[F.lit(c) for c in (categories or [])]).alias("categories"))
+    return batched.groupBy("batch").agg(F.count(F.lit(1)).alias("n_campaigns"), F.to_json(body).alias("request"))
+
+
+def campaign_matching_batches(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
+    """Campaign texts packed into JSON batches for category matching."""
+    return matching_batches(campaign_texts(spark, data_dir), size=size)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _PAYLOAD_ORDER = ("account_id DESC NULLS LAST, campaign_id DESC NULLS LAST, adset_id DESC NULLS LAST, "

@@ -188,6 +188,30 @@ def payments_aging_daily(spark: SparkSession, data_dir: str, as_of=AS_OF) -> Dat
                  F.avg(F.when(~F.col("is_open"), F.datediff("augdt", "budat"))).alias("avg_days_to_payment")))
 
 
+def overdue_receivables_by_customer(spark: SparkSession, data_dir: str, as_of=AS_OF,
+                                    targets=tuple(TARGET_CURRENCIES)) -> DataFrame:
+    """Overdue and doubtful open receivables per company and customer in each target currency.
+
+    Lines are aged, summed per company, customer and currency first, then
+    converted at the ``as_of`` rate, so the rate join sees one row per
+    customer and currency.
+    """
+    aged = _receivable_lines(spark, data_dir, as_of)
+    per = aged.groupBy("mandt", "bukrs", "kunnr", "hwaer").agg(
+        F.sum("open_overdue").cast("decimal(38,2)").alias("overdue_local"),
+        F.sum(F.when(F.col("doubtful"), F.col("amount"))).cast("decimal(38,2)").alias("doubtful_local"),
+        F.count_if(F.col("open_overdue") != 0).alias("n_overdue_items"))
+    per = per.withColumn("__date", F.lit(as_of).cast("date")).withColumn("__one", F.lit(1.0))
+    conv = currency.convert(per, daily_fx_rates(spark, data_dir), "__one", "hwaer", "__date",
+                            list(targets), mandt="mandt", out="fx_rate")
+    return conv.select("bukrs", "kunnr", "hwaer", "target_currency", "n_overdue_items", "overdue_local",
+                       "doubtful_local",
+                       (F.col("overdue_local").cast("double") * F.col("fx_rate")).alias("overdue"),
+                       (F.coalesce(F.col("doubtful_local"), F.lit(0)).cast("double") * F.col("fx_rate"))
+                       .alias("doubtful"),
+                       "conversion_missing")
+
+
 # ---------------------------------------------------------------- payables
 
 def payables_turnover(spark: SparkSession, data_dir: str, start=SPAN_START,

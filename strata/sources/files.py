@@ -138,3 +138,26 @@ def primary_keys(dictionary: DataFrame) -> DataFrame:
     return keys.groupBy("tabname").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("position", "fieldname"))),
                     lambda s: s["fieldname"]).alias("key_columns"))
+
+
+def parse_api_extract(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Type a landed API payload whose values arrived as text.
+
+    ``types`` maps column -> ``json:<DDL schema>``, ``timestamp_offset``, or a
+    Spark type name.  Surrounding quotes are stripped; JSON is parsed with
+    its schema; offset stamps go to UTC; other values are cast leniently.
+    Unlisted columns pass unchanged.
+    """
+    from strata.functions.columns import offset_timestamp, strip_quotes
+    out = []
+    for c in df.columns:
+        t = types.get(c)
+        if t is None:
+            out.append(F.col(c))
+        elif t.startswith("json:"):
+            out.append(F.from_json(F.trim(F.col(c)), t[len("json:"):]).alias(c))
+        elif t == "timestamp_offset":
+            out.append(offset_timestamp(c).alias(c))
+        else:
+            out.append(F.nullif(strip_quotes(c), F.lit("")).try_cast(t).alias(c))
+    return df.select(*out)

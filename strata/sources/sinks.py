@@ -159,3 +159,14 @@ def require_empty(report: DataFrame, message: str) -> None:
     """Fail when ``report`` has any row (reads at most one row)."""
     if not report.isEmpty():
         raise LoadRejected(message)
+
+
+def replace_slice(target: DataFrame, fresh: DataFrame, in_slice) -> DataFrame:
+    """The target with the rows of a slice replaced by fresh rows.
+
+    ``in_slice`` is a predicate (a lookback window, one source system...);
+    rows where it is NULL count as outside the slice.  Write the result as a
+    new version so partitions that became empty disappear.
+    """
+    inside = F.coalesce(in_slice, F.lit(False))
+    return target.where(~inside).unionByName(fresh.where(inside), allowMissingColumns=True)
