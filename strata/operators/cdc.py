@@ -116,7 +116,7 @@ def validity_ranges(df: DataFrame, keys: list[str], start: str, as_of,
     """Give each record the range until the day before the next record's start.
 
     The last record of a group is valid until ``as_of``.  One sort per group
-    of ``keys``; groups are small reference series.
+    of ``keys``; groups are small rate or price series.
     """
     w = Window.partitionBy(*keys).orderBy(F.col(start))
     nxt = F.lead(F.col(start)).over(w)

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from strata.functions.columns import safe_div
 from strata.operators import cdc, currency
-from strata.plans.reference import daily_fx_rates
+from strata.plans.refdata import daily_fx_rates
 from strata.plans.settings import DEFAULT_CLIENT, TARGET_CURRENCIES
 from strata.sources.sinks import VersionedTable
 from strata.sources.tables import read_table
@@ -250,7 +250,7 @@ def campaign_matching_batches(spark: SparkSession, data_dir: str, size: int = 50
     return matching_batches(campaign_texts(spark, data_dir), size=size)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL of the same results (tests)
 
 _PAYLOAD_ORDER = ("account_id DESC NULLS LAST, campaign_id DESC NULLS LAST, adset_id DESC NULLS LAST, "
                   "campaign_name DESC NULLS LAST, publisher_platform DESC NULLS LAST, "
@@ -355,7 +355,7 @@ FROM c GROUP BY campaign_id, date_start
 
 
 def _cross_media_sql() -> str:
-    from strata.plans.reference import DAILY_FX_RATES_SQL
+    from strata.plans.refdata import DAILY_FX_RATES_SQL
     return f"""
 WITH d AS ({DAILY_FX_RATES_SQL}),
 u AS ({AD_INSIGHTS_UPSERT_LATEST_SQL}),

@@ -86,7 +86,7 @@ def reset_segment(id_map: DataFrame, segment: str) -> DataFrame:
     return id_map.where(~F.col("segment_name").eqNullSafe(F.lit(segment)))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL of the same results (tests)
 
 _KEY_SQL = """coalesce(
   lower(nullif(trim(name), '')) || lower(nullif(trim(email), '')),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import utc_date
 from strata.operators import cdc, currency
-from strata.plans.reference import daily_fx_rates
+from strata.plans.refdata import daily_fx_rates
 from strata.plans.settings import AS_OF, DEFAULT_CLIENT
 from strata.sources.tables import read_table
 
@@ -81,7 +81,7 @@ def merge_opportunity_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
     return cdc.merge_evolving(target, batch, "opportunity_id", skip=F.col("is_deleted"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL of the same results (tests)
 
 _RANK_SQL = ("CASE stage_name " + " ".join(f"WHEN '{s}' THEN {i}" for i, s in enumerate(STAGES, start=1))
              + " ELSE 0 END")
@@ -128,7 +128,7 @@ FROM o
 
 
 def _overview_sql() -> str:
-    from strata.plans.reference import DAILY_FX_RATES_SQL
+    from strata.plans.refdata import DAILY_FX_RATES_SQL
     return f"""
 WITH d AS ({DAILY_FX_RATES_SQL}),
 o AS ({OPPORTUNITIES_SNAPSHOT_SYNC_SQL}),

@@ -20,7 +20,7 @@ from strata.functions.terms import baseline_date, discount1_date, discount2_date
 from strata.operators import currency
 from strata.operators.dense import densify_running
 from strata.operators.joins import maybe_broadcast
-from strata.plans.reference import daily_fx_rates
+from strata.plans.refdata import daily_fx_rates
 from strata.plans.settings import AS_OF, SPAN_END, SPAN_START, TARGET_CURRENCIES
 from strata.session import run_dir
 from strata.sources.schemas import DDL
@@ -364,7 +364,7 @@ def profit_summary(spark: SparkSession, data_dir: str, ledger_id: str = "0L") ->
         .alias("net_profit"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL of the same results (tests)
 
 def _shift_sql(x: str, cur: str) -> str:
     return (f"CASE {cur} WHEN 'JPY' THEN CAST({x} * 100 AS DECIMAL(20,3)) "
@@ -539,7 +539,7 @@ FROM a
 
 
 def _convert_sql() -> str:
-    from strata.plans.reference import DAILY_FX_RATES_SQL
+    from strata.plans.refdata import DAILY_FX_RATES_SQL
     return f"""
 WITH d AS ({DAILY_FX_RATES_SQL}),
 l AS (SELECT {_KEY}, budat, hwaer, {_signed_sql(_shift_sql('dmbtr', 'hwaer'))} AS amount_local FROM journal_lines),

@@ -73,7 +73,7 @@ def cost_center_amounts(spark: SparkSession, data_dir: str, ledger_id: str = "0L
                  F.sum("n_lines").cast("bigint").alias("n_lines")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL of the same results (tests)
 
 _WALK_SQL = """
 WITH RECURSIVE e AS (

@@ -214,7 +214,7 @@ def stock_vs_demand(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFram
                        .alias("shortfall"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL of the same results (tests)
 
 _ANY_F = "coalesce(insmk, '') IN ('F', '')"
 _CATEGORY_SQL = f"""CASE

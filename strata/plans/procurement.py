@@ -111,7 +111,7 @@ def vendor_scorecard(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFra
         F.avg(F.col("cycle_days").cast("double")).alias("avg_lead_days"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL of the same results (tests)
 
 _FULFIL_SQL = """
 WITH i AS (SELECT DISTINCT * FROM po_lines),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import month_start, shift_decimals, sunday_week_start
 from strata.operators import cdc, currency
-from strata.plans.reference import daily_fx_rates
+from strata.plans.refdata import daily_fx_rates
 from strata.plans.settings import DEFAULT_CLIENT, TARGET_CURRENCIES
 from strata.session import run_dir
 from strata.sources.sinks import VersionedTable
@@ -172,7 +172,7 @@ GROUP BY mandt, vbeln
 
 
 def _orders_daily_sql() -> str:
-    from strata.plans.reference import DAILY_FX_RATES_SQL
+    from strata.plans.refdata import DAILY_FX_RATES_SQL
     return f"""
 WITH d AS ({DAILY_FX_RATES_SQL}),
 l AS ({SALES_ORDER_LINES_SQL}),

@@ -17,7 +17,7 @@ from strata.operators import hierarchy
 from strata.operators.dense import densify_running
 from strata.operators.joins import maybe_broadcast
 from strata.plans.finance import period_ledger
-from strata.plans.reference import period_fx_rates
+from strata.plans.refdata import period_fx_rates
 from strata.plans.settings import DEFAULT_CLIENT, SPAN_END, SPAN_START, TARGET_CURRENCIES
 from strata.sources.tables import read_table
 

@@ -22,7 +22,7 @@ def test_calendar_dim_attributes(spark):
 
 
 def test_attach_periods(spark, small_dir):
-    from strata.plans.reference import fiscal_calendar
+    from strata.plans.refdata import fiscal_calendar
     df = spark.createDataFrame([("100", dt.date(2024, 1, 15)), ("100", dt.date(2030, 1, 1))], "mandt string, d date")
     out = {r.d: r.fiscal_period for r in calendar.attach_periods(df, "d", fiscal_calendar(spark, small_dir),
                                                                  "V3", "mandt").collect()}

@@ -1,13 +1,13 @@
 import pytest
 
-from strata.plans import reference
+from strata.plans import refdata
 from tests.conftest import assert_same, duck
 
 CASES = [
-    (reference.fx_rate_validity, reference.FX_RATE_VALIDITY_SQL),
-    (reference.daily_fx_rates, reference.DAILY_FX_RATES_SQL),
-    (reference.period_fx_rates, reference.PERIOD_FX_RATES_SQL),
-    (reference.fiscal_calendar, reference.FISCAL_CALENDAR_SQL),
+    (refdata.fx_rate_validity, refdata.FX_RATE_VALIDITY_SQL),
+    (refdata.daily_fx_rates, refdata.DAILY_FX_RATES_SQL),
+    (refdata.period_fx_rates, refdata.PERIOD_FX_RATES_SQL),
+    (refdata.fiscal_calendar, refdata.FISCAL_CALENDAR_SQL),
 ]
 
 
@@ -20,7 +20,7 @@ def test_matches_sql(spark, request, folder, job, sql):
 
 def test_fiscal_calendar_cases(spark, small_dir):
     cal = {(r.periv, str(r.date)): (r.fiscal_year, r.fiscal_period)
-           for r in reference.fiscal_calendar(spark, small_dir).collect()}
+           for r in refdata.fiscal_calendar(spark, small_dir).collect()}
     assert not any(p == "C2" for p, _ in cal)
     # Calendar-month variant.
     assert cal[("K4", "2024-02-29")] == (2024, 2)
