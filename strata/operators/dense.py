@@ -2,10 +2,11 @@
 
 Snapshots and cumulative balances need a row for every period of every key
 from the key's first activity, idle periods included.  Instead of joining a
-key x period spine back to the facts, each fact row is expanded to itself
-plus the idle periods up to the key's next active period (found with
-``lead``), and running sums are taken over the same partitioning: one
-shuffle on the key, no join.  NULL key parts partition as values of their own.
+key x period spine back to the facts, running sums and the key's next active
+period (``lead``) are computed on the aggregated rows in one window, and each
+row is then expanded to itself plus the idle periods up to the next active
+one, carrying its balance: one shuffle on the key, one sort of the aggregated
+rows, no join.  NULL key parts partition as values of their own.
 """
 
 from __future__ import annotations
@@ -31,17 +32,20 @@ def densify_running(df: DataFrame, keys: list[str], period: str, last: int,
     values = list(running)
     base = df.select(*keys, period, *values)
     w = Window.partitionBy(*keys).orderBy(period)
-    nxt = F.coalesce(F.lead(period).over(w), F.lit(last + step))
-    expanded = base.withColumn("__next", nxt).withColumn(
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    # Running sums and the next active period come from one window over the
+    # aggregated rows; a balance stays constant across the idle periods that
+    # the expansion adds, so the expanded grid needs no second sort.
+    base = base.withColumn("__next", F.coalesce(F.lead(period).over(w), F.lit(last + step)))
+    for v, name in running.items():
+        base = base.withColumn(name, F.sum(v).over(run))
+    expanded = base.withColumn(
         "__p", F.explode(F.sequence(F.col(period), F.col("__next") - step, F.lit(step))))
-    filled = expanded.select(
+    out = expanded.select(
         *keys, F.col("__p").alias(period),
         *[F.when(F.col("__p") == F.col(period), F.col(v)).otherwise(F.lit(0).cast(
-            df.schema[v].dataType)).alias(v) for v in values])
-    run = Window.partitionBy(*keys).orderBy(period).rowsBetween(Window.unboundedPreceding, 0)
-    out = filled
-    for v, name in running.items():
-        out = out.withColumn(name, F.sum(v).over(run))
+            df.schema[v].dataType)).alias(v) for v in values],
+        *[F.col(name) for name in running.values()])
     if seed is not None:
         from strata.operators.joins import join_null_safe
         opening = seed.select(*keys, *[F.col(n).alias(f"__seed_{n}") for n in running.values()])
