@@ -660,3 +660,10 @@ def days_payable_outstanding(spark: SparkSession, data_dir: str, as_of=AS_OF, st
                       F.coalesce("cogs", F.lit(0).cast("decimal(38,2)")).alias("cogs"),
                       safe_div(F.col("cumulative_payables").cast("double") * days,
                                F.col("cogs").cast("double")).alias("days_payable_outstanding"))
+
+
+def check_journal_keys(spark: SparkSession, data_dir: str, report_root: str) -> None:
+    """Write the duplicate-key report as a new version; fail when it has any row."""
+    report = journal_key_check(spark, data_dir)
+    VersionedTable(spark, report_root).write(report)
+    require_empty(report, "journal lines: line keys repeat")

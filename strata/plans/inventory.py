@@ -435,3 +435,18 @@ def stock_by_type(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     both = on_hand.unionByName(on_order)
     return both.where(F.col("quantity").isNotNull()).select(
         "matnr", "werks", "stock_type", F.col("quantity").cast(D3).alias("quantity"))
+
+
+def write_monthly_totals(moves: DataFrame, path: str) -> None:
+    """Write monthly movement totals partitioned by month.
+
+    Only the months present in ``moves`` are replaced, so an incremental run
+    over the movements of some months leaves the other months as they were.
+    """
+    from strata.sources.sinks import write_partitioned
+    totals = (moves.withColumn("stock_category", stock_category())
+              .groupBy(*MONTH_KEY, F.trunc("budat_mkpf", "month").alias("month_start"))
+              .agg(F.sum(signed("menge")).cast(D3).alias("quantity"),
+                   F.sum(signed("dmbtr")).cast(D2).alias("amount"),
+                   F.count(F.lit(1)).alias("n_moves")))
+    write_partitioned(totals, path, ["month_start"])
