@@ -208,22 +208,51 @@ def reload_windows(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(
                     F.date_sub(asof, 1).alias("reload_to")))
 
 
-def campaign_insights_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Campaign per day with totals and a per-country breakdown array."""
-    rows = ad_insights_upsert_latest(spark, data_dir)
-    per_country = rows.groupBy("campaign_id", "date_start", "country").agg(
+LEVEL_KEYS = {"campaign": ["campaign_id"], "adset": ["campaign_id", "adset_id"],
+              "ad": ["campaign_id", "adset_id", "ad_id"]}
+
+
+def insights_daily(rows: DataFrame, level: str = "campaign") -> DataFrame:
+    """Report rows rolled up to campaign, ad set or ad per day with a per-country array.
+
+    Rows are summed per level, day and country first; the country array is
+    then built from those sums, so each day's group holds one element per
+    country and never the raw rows.
+    """
+    keys = LEVEL_KEYS[level]
+    per_country = rows.groupBy(*keys, "date_start", "country").agg(
         F.min("account_id").alias("account_id"),
         F.sum("impressions").alias("impressions"),
         F.sum(F.coalesce("clicks", F.lit(0))).alias("clicks"),
         F.sum("spend").alias("spend"), F.sum("reach").alias("reach"))
     item = F.struct("country", "impressions", "clicks", "spend")
-    return per_country.groupBy("campaign_id", "date_start").agg(
+    return per_country.groupBy(*keys, "date_start").agg(
         F.min("account_id").alias("account_id"),
         F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
         F.sum("spend").alias("spend"), F.sum("reach").alias("reach"),
         F.array_sort(F.collect_list(item)).alias("by_country"))
 
 
+def campaign_insights_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign per day with totals and a per-country breakdown array."""
+    return insights_daily(ad_insights_upsert_latest(spark, data_dir), "campaign")
+
+
+def changed_mappings(current: DataFrame, logged: DataFrame, key: str, value: str) -> DataFrame:
+    """Keys whose sorted set of mapped values differs from the last logged run.
+
+    ``logged`` holds earlier runs with a ``run`` column; only each key's last
+    run is compared.  Keys new in ``current`` or gone from it count as changed.
+    """
+    last_run = logged.groupBy(key).agg(F.max("run").alias("__run"))
+    last = (logged.join(last_run, [key]).where(F.col("run") == F.col("__run"))
+            .groupBy(key).agg(F.array_sort(F.collect_set(value)).alias("__old")))
+    now = current.groupBy(key).agg(F.array_sort(F.collect_set(value)).alias("__new"))
+    both = now.join(last, [key], "full")
+    return both.where(~F.col("__new").eqNullSafe(F.col("__old"))).select(
+        key, F.col("__old").alias("previous"), F.col("__new").alias("current"))
+
+
 def matching_batches(texts: DataFrame, mapped: DataFrame | None = None, size: int = 50,
                      buckets: int = 64, categories: list[str] | None = None) -> DataFrame:
     """Pack campaigns without a category mapping into JSON request batches of ``size``.

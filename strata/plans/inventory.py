@@ -450,3 +450,20 @@ def write_monthly_totals(moves: DataFrame, path: str) -> None:
                    F.sum(signed("dmbtr")).cast(D2).alias("amount"),
                    F.count(F.lit(1)).alias("n_moves")))
     write_partitioned(totals, path, ["month_start"])
+
+
+def stock_on_hand(extract: DataFrame, moves: DataFrame, as_of=AS_OF, days: int = 7) -> DataFrame:
+    """Stock per material and plant: an extract's totals plus recent unrestricted movements.
+
+    ``extract`` has (matnr, werks, quantity) as of ``days`` before ``as_of``;
+    signed unrestricted movements posted in the last ``days`` days are added.
+    """
+    asof = F.lit(as_of).cast("date")
+    recent = (moves.withColumn("stock_category", stock_category())
+              .where((F.col("stock_category") == "Unrestricted")
+                     & (F.col("budat_mkpf") > F.date_sub(asof, days)) & (F.col("budat_mkpf") <= asof))
+              .groupBy("matnr", "werks").agg(F.sum(signed("menge")).alias("recent")))
+    base = extract.groupBy("matnr", "werks").agg(F.sum("quantity").alias("base"))
+    z = F.lit(0).cast(D3)
+    return base.join(recent, ["matnr", "werks"], "full").select(
+        "matnr", "werks", (F.coalesce("base", z) + F.coalesce("recent", z)).cast(D3).alias("on_hand"))

@@ -116,3 +116,27 @@ def test_overdue_by_customer(spark, small_dir):
     same = out.where(F.col("hwaer") == F.col("target_currency"))
     assert same.where(F.abs(F.col("overdue") - F.col("overdue_local").cast("double")) > 1e-6).count() == 0
     assert out.count() == out.select("bukrs", "kunnr", "hwaer", "target_currency").distinct().count()
+
+
+def test_insights_levels(spark, small_dir):
+    rows = ads.ad_insights_upsert_latest(spark, small_dir)
+    camp = ads.insights_daily(rows, "campaign").agg(F.sum("impressions")).first()[0]
+    ad = ads.insights_daily(rows, "ad").agg(F.sum("impressions")).first()[0]
+    assert camp == ad == rows.agg(F.sum("impressions")).first()[0]
+
+
+def test_changed_mappings(spark):
+    cur = spark.createDataFrame([("g1", "a"), ("g1", "b"), ("g2", "c"), ("g4", "x")], "k string, v string")
+    log = spark.createDataFrame([(1, "g1", "a"), (2, "g1", "b"), (2, "g1", "a"), (2, "g2", "d"), (2, "g3", "e")],
+                                "run int, k string, v string")
+    got = {r.k for r in ads.changed_mappings(cur, log, "k", "v").collect()}
+    assert got == {"g2", "g3", "g4"}
+
+
+def test_stock_on_hand(spark, small_dir):
+    from strata.plans import inventory
+    moves = spark.read.parquet(f"{small_dir}/stock_moves.parquet")
+    extract = spark.createDataFrame([("X", "P", 5)], "matnr string, werks string, quantity int")
+    out = inventory.stock_on_hand(extract, moves)
+    assert out.where("matnr = 'X'").first().on_hand == 5
+    assert out.count() == out.select("matnr", "werks").distinct().count()
