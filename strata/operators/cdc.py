@@ -120,10 +120,8 @@ def validity_ranges(df: DataFrame, keys: list[str], start: str, as_of,
     """
     w = Window.partitionBy(*keys).orderBy(F.col(start))
     nxt = F.lead(F.col(start)).over(w)
-    return (df.withColumnRenamed(start, start_alias)
-              .withColumn(end_alias, F.coalesce(F.date_sub(nxt, 1), F.lit(as_of).cast("date")))
-            if start != start_alias else
-            df.withColumn(end_alias, F.coalesce(F.date_sub(nxt, 1), F.lit(as_of).cast("date"))))
+    ranged = df.withColumn(end_alias, F.coalesce(F.date_sub(nxt, 1), F.lit(as_of).cast("date")))
+    return ranged.withColumnRenamed(start, start_alias) if start != start_alias else ranged
 
 
 def sync_snapshot(target: DataFrame | None, extract: DataFrame, key: str, stamp: str,

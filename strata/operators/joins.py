@@ -53,3 +53,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str],
     if how in ("left_semi", "semi", "left_anti", "anti"):
         return out
     return out.select(*keep, *[left[c] for c in rest], *[r[c] for c in rest_r])
+
+
+def as_of_join(facts: DataFrame, dim: DataFrame, keys: list[str], fact_date: str,
+               valid_from: str = "valid_from", valid_to: str = "valid_to", how: str = "left") -> DataFrame:
+    """Attach the dimension row valid on each fact's date (keyed range join).
+
+    The join is an equi join on ``keys`` with the date range as an extra
+    condition, so rows meet only within their key; the dimension is
+    broadcast when its size is proven small.  A NULL ``valid_to`` is open.
+    """
+    d = dim.select(*[F.col(k).alias(f"__d_{k}") for k in keys],
+                   *[c for c in dim.columns if c not in keys])
+    d = maybe_broadcast(d)
+    cond = None
+    for k in keys:
+        c = facts[k] == d[f"__d_{k}"]
+        cond = c if cond is None else cond & c
+    cond = cond & (facts[fact_date] >= d[valid_from]) & (
+        d[valid_to].isNull() | (facts[fact_date] <= d[valid_to]))
+    out = facts.join(d, cond, how)
+    return out.drop(*[f"__d_{k}" for k in keys])
