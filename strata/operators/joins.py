@@ -20,9 +20,23 @@ def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when the side's size is proven small."""
-    return F.broadcast(df) if fits(df, max_rows) else df
+def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, cache: bool = False) -> DataFrame:
+    """Hint a broadcast only when the side's size is proven small.
+
+    With ``cache`` the side is persisted before it is counted, so the rows
+    computed for the check are the rows broadcast; worth it when the same
+    side is reused across many reports in one session (identical plans share
+    one cache entry).  For a single report recomputing a small side is
+    cheaper than building the cache.  A side that turns out too large is
+    released and left to the planner.
+    """
+    if cache:
+        df = df.persist()
+    if fits(df, max_rows):
+        return F.broadcast(df)
+    if cache:
+        df.unpersist()
+    return df
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
