@@ -104,3 +104,22 @@ def keywords_daily(stats: DataFrame) -> DataFrame:
     return stats.groupBy("date", "campaign_id", "ad_group_id", "keyword").agg(
         F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
         F.sum(micros_to_units("cost_micros")).alias("cost"))
+
+
+def sales_activities(events: DataFrame, tasks: DataFrame, as_of) -> DataFrame:
+    """One activity feed from events and tasks; an event's status follows its dates.
+
+    ``events``: (activity_id, owner_id, what_id, start_time, end_time,
+    subject); ``tasks``: (activity_id, owner_id, what_id, due_date, status,
+    subject).  Events are Completed once ended, In Progress while running,
+    otherwise Planned.
+    """
+    asof = F.lit(as_of).cast("timestamp")
+    ev = events.select(
+        "activity_id", "owner_id", "what_id", "subject", F.lit("event").alias("activity_type"),
+        F.col("start_time").alias("activity_time"),
+        F.when(F.col("end_time") < asof, "Completed").when(F.col("start_time") <= asof, "In Progress")
+        .otherwise("Planned").alias("status"))
+    tk = tasks.select("activity_id", "owner_id", "what_id", "subject", F.lit("task").alias("activity_type"),
+                      F.col("due_date").cast("timestamp").alias("activity_time"), "status")
+    return ev.unionByName(tk)
