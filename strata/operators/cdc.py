@@ -261,3 +261,20 @@ def scd2_merge(dim: DataFrame | None, snapshot: DataFrame, keys: list[str], trac
         at_col.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"))
     return history.select(*keys, *tracked, "valid_from", "valid_to").unionByName(kept) \
         .unionByName(closed).unionByName(opened)
+
+
+def upsert_max_stamp(target: DataFrame | None, log: DataFrame, keys: list[str], stamp: str) -> DataFrame:
+    """Land every row at its key's newest stamp (ties kept), then replace those keys in the target.
+
+    The replacement is unconditional: a landed key's rows replace the
+    target's rows for that key whatever their stamps.
+    """
+    landed = rows_at_max_stamp(log, keys, stamp)
+    if target is None:
+        return landed
+    touched = maybe_broadcast(landed.select(*[F.col(k).alias(f"__t_{k}") for k in keys]).distinct())
+    cond = None
+    for k in keys:
+        c = target[k].eqNullSafe(touched[f"__t_{k}"])
+        cond = c if cond is None else cond & c
+    return target.join(touched, cond, "left_anti").unionByName(landed)

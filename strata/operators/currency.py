@@ -127,3 +127,28 @@ def dated_rates(rates: DataFrame, as_of: dt.date | str, years: int = 20,
     back = days.select(F.col("iso_code").alias("fcurr"), F.lit(corporate).alias("tcurr"), "date",
                        F.try_divide(F.lit(1.0), F.col("conversion_rate").cast("double")).alias("rate"))
     return forward.unionByName(back).where(F.col("fcurr") != F.col("tcurr"))
+
+
+def currency_factors(factors: DataFrame, as_of: dt.date | str,
+                     decimals: dict[str, int] | None = None) -> DataFrame:
+    """Validity ranges and a decimal-adjusted conversion factor per currency pair.
+
+    ``factors`` has (mandt, kurst, fcurr, tcurr, gdatu, ffact, tfact).  A
+    factor is valid until the day before the pair's next record; the
+    adjusted factor is ``tfact / ffact * 10^(decimals(fcurr) - decimals(tcurr))``
+    with real powers of ten.
+    """
+    from strata.functions.columns import CURRENCY_DECIMALS
+    table = CURRENCY_DECIMALS if decimals is None else decimals
+
+    def dec(c):
+        expr = F.lit(2)
+        for code, d in sorted(table.items()):
+            expr = F.when(F.col(c) == code, F.lit(d)).otherwise(expr)
+        return expr
+
+    dated = factors.select(*PAIR, inverted_date("gdatu").alias("valid_from"), "ffact", "tfact")
+    ranged = validity_ranges(dated.where(F.col("valid_from").isNotNull()), PAIR, "valid_from", as_of)
+    adjusted = (F.try_divide(F.col("tfact").cast("double"), F.col("ffact").cast("double"))
+                * F.pow(F.lit(10.0), (dec("fcurr") - dec("tcurr")).cast("double")))
+    return ranged.withColumn("adjusted_factor", adjusted)

@@ -181,3 +181,21 @@ def production_orders(orders: DataFrame, statuses: DataFrame, status_texts: Data
     s = statuses.where(F.col("inact").isNull()).join(status_texts, "stat", "left")
     agg = s.groupBy("aufnr").agg(F.array_sort(F.collect_set("txt04")).alias("statuses"))
     return orders.join(agg, "aufnr", "left")
+
+
+def delivery_performance(deliveries_df: DataFrame, as_of) -> DataFrame:
+    """Per delivery line: three-valued on-time flag, days late and release status.
+
+    ``deliveries_df``: (delivery_id, line_id, target_date, actual_date,
+    released_flag).  On time is NULL while nothing shipped and the target
+    date is still ahead; days late count from the target to the actual date
+    (or to ``as_of`` while open).
+    """
+    from strata.functions.columns import on_time
+    asof = F.lit(as_of).cast("date")
+    late = F.greatest(F.datediff(F.coalesce("actual_date", asof), "target_date"), F.lit(0))
+    return deliveries_df.select(
+        "delivery_id", "line_id", "target_date", "actual_date",
+        on_time("actual_date", "target_date", as_of).alias("on_time"),
+        late.alias("days_late"),
+        F.when(F.col("released_flag") == "Y", "Released").otherwise("Not released").alias("release_status"))

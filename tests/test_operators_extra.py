@@ -140,3 +140,31 @@ def test_stock_on_hand(spark, small_dir):
     out = inventory.stock_on_hand(extract, moves)
     assert out.where("matnr = 'X'").first().on_hand == 5
     assert out.count() == out.select("matnr", "werks").distinct().count()
+
+
+def test_currency_factors_use_real_powers(spark):
+    rows = [("100", "M", "JPY", "EUR", "79759898", 100, 1), ("100", "M", "JPY", "EUR", "79749898", 1, 1)]
+    df = spark.createDataFrame(rows, "mandt string, kurst string, fcurr string, tcurr string, gdatu string, "
+                                     "ffact int, tfact int")
+    got = sorted((r.valid_from, r.valid_to, r.adjusted_factor)
+                 for r in currency.currency_factors(df, "2025-06-30").collect())
+    assert got == [(dt.date(2024, 1, 1), dt.date(2024, 12, 31), 0.0001), (dt.date(2025, 1, 1), dt.date(2025, 6, 30), 0.01)]
+
+
+def test_upsert_max_stamp(spark):
+    t = spark.createDataFrame([("a", None, 1, dt.datetime(2024, 1, 9)), ("b", "X", 1, dt.datetime(2024, 1, 1))],
+                              "k string, c string, v int, ts timestamp")
+    log = spark.createDataFrame([("a", None, 2, dt.datetime(2024, 1, 5)), ("a", None, 3, dt.datetime(2024, 1, 5)),
+                                 ("a", None, 4, dt.datetime(2024, 1, 4))], "k string, c string, v int, ts timestamp")
+    got = sorted((r.k, r.v) for r in cdc.upsert_max_stamp(t, log, ["k", "c"], "ts").collect())
+    assert got == [("a", 2), ("a", 3), ("b", 1)]
+
+
+def test_delivery_performance(spark):
+    from strata.plans import documents
+    rows = [("D", "1", dt.date(2024, 1, 5), dt.date(2024, 1, 4), "Y"), ("D", "2", dt.date(2024, 12, 30), None, "N"),
+            ("D", "3", dt.date(2024, 1, 5), None, "Y")]
+    df = spark.createDataFrame(rows, "delivery_id string, line_id string, target_date date, actual_date date, "
+                                     "released_flag string")
+    got = {r.line_id: (r.on_time, r.days_late) for r in documents.delivery_performance(df, "2024-06-30").collect()}
+    assert got == {"1": (True, 0), "2": (None, 0), "3": (False, 177)}
