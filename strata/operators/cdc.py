@@ -126,13 +126,14 @@ def validity_ranges(df: DataFrame, keys: list[str], start: str, as_of,
 
 def sync_snapshot(target: DataFrame | None, extract: DataFrame, key: str, stamp: str,
                   order: list[Column], deleted: str = "is_deleted",
-                  overlap_minutes: int = 10) -> DataFrame:
+                  overlap_minutes: int = 10, source_ids: DataFrame | None = None) -> DataFrame:
     """Keep a table in sync with a (partial) extract of the same object.
 
     Rows of the extract modified within ``overlap_minutes`` before the
     target's newest stamp, or later, replace the target's rows of those ids.
     Per id the greatest version by ``[stamp] + order`` wins; ids whose winner
-    is deleted are removed; ``deleted`` is not output.
+    is deleted are removed; ``deleted`` is not output.  With ``source_ids``
+    (every id the source still holds) ids absent from the source are removed.
     """
     if target is not None:
         high = target.agg(F.max(stamp)).first()[0]
@@ -141,10 +142,12 @@ def sync_snapshot(target: DataFrame | None, extract: DataFrame, key: str, stamp:
                 F.col(stamp) >= F.lit(high) - F.expr(f"INTERVAL {overlap_minutes} MINUTES"))
     winners = latest_per_key(extract, [key], [F.col(stamp), *order])
     live = winners.where(~F.coalesce(F.col(deleted), F.lit(False))).drop(deleted)
-    if target is None:
-        return live
-    touched = maybe_broadcast(winners.select(key))
-    return target.join(touched, [key], "left_anti").unionByName(live)
+    if target is not None:
+        touched = maybe_broadcast(winners.select(key))
+        live = target.join(touched, [key], "left_anti").unionByName(live)
+    if source_ids is not None:
+        live = live.join(source_ids.select(key).distinct(), [key], "left_semi")
+    return live
 
 
 def merge_evolving(target: DataFrame, batch: DataFrame, key: str,

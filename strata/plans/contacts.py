@@ -53,6 +53,17 @@ def mark_processed(contacts: DataFrame) -> DataFrame:
                            if c == "is_processed" else F.col(c) for c in contacts.columns])
 
 
+def write_identity_lookup(spark: SparkSession, data_dir: str, lookup_root: str, contacts_root: str) -> None:
+    """Write the identity lookup input and the contact table with used contacts marked processed.
+
+    Both are new versions; the contact version is written only after the
+    lookup version committed.
+    """
+    from strata.sources.sinks import VersionedTable
+    VersionedTable(spark, lookup_root).write(identity_keys(spark, data_dir))
+    VersionedTable(spark, contacts_root).write(mark_processed(_contacts(spark, data_dir)))
+
+
 # Column policy of the masked contact extract: output -> (mask, source).
 CONTACT_MASKS = {
     "email_hash": ("sha256", "email"),

@@ -145,11 +145,10 @@ def label_hierarchy(spark: SparkSession, data_dir: str, languages=("EN",)) -> Da
     sets = read_table(spark, data_dir, "cost_sets")
     texts = (sets.where(F.col("descript").isNotNull())
              .groupBy("setclass", "subclass", "setname").agg(F.min("descript").alias("text")))
-    langs = spark.createDataFrame([(lang,) for lang in languages], "language STRING")
     node_t = texts.select("setclass", "subclass", F.col("setname").alias("node"), F.col("text").alias("__nt"))
     parent_t = texts.select("setclass", "subclass", F.col("setname").alias("parent"),
                             F.col("text").alias("__pt"))
-    out = (flat.crossJoin(F.broadcast(langs))
+    out = (flat.withColumn("language", F.explode(F.array(*[F.lit(lang) for lang in languages])))
            .join(node_t, ["setclass", "subclass", "node"], "left")
            .join(parent_t, ["setclass", "subclass", "parent"], "left"))
     return out.select("setclass", "subclass", "root", "node", "parent", "level", "language",

@@ -66,3 +66,23 @@ def test_quarantine_and_flat_writes(spark, small_dir):
     assert spark.read.parquet(f"{base}/clean").count() + spark.read.parquet(f"{base}/held").count() == total
     web.write_flat_events(spark, small_dir, f"{base}/flat")
     assert spark.read.parquet(f"{base}/flat").count() == total
+
+
+def test_identity_lookup_and_processed_marks(spark, small_dir):
+    from strata.plans import contacts
+    base = tempfile.mkdtemp(prefix="strata-ids-")
+    contacts.write_identity_lookup(spark, small_dir, f"{base}/lookup", f"{base}/contacts")
+    marked = VersionedTable(spark, f"{base}/contacts").read()
+    keyed = contacts.keyed_contacts(read_table(spark, small_dir, "contacts")).select("id").distinct().count()
+    assert marked.where("is_processed").select("id").distinct().count() >= keyed
+    assert VersionedTable(spark, f"{base}/lookup").read().count() > 0
+
+
+def test_snapshot_sync_removes_absent_ids(spark, small_dir):
+    from strata.operators import cdc
+    from strata.plans import crm
+    ext = read_table(spark, small_dir, "opportunities")
+    synced = crm.opportunities_snapshot_sync(spark, small_dir)
+    keep = synced.select("opportunity_id").orderBy("opportunity_id").limit(3)
+    out = cdc.sync_snapshot(synced, ext, "opportunity_id", "system_modstamp", crm._tie_order(), source_ids=keep)
+    assert {r.opportunity_id for r in out.collect()} == {r.opportunity_id for r in keep.collect()}
