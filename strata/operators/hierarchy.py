@@ -1,9 +1,9 @@
 """Hierarchies: flattening parent/child edges, leaf ranges and ancestor closure.
 
 Hierarchy edges are small reference data, but the walk is still a Spark job:
-each level is one broadcast join of the frontier against the edges, and the
-frontier is checkpointed to the shared checkpoint folder so the plan does not
-grow with the depth.  The loop ends when a level adds no row; a path array
+each level is one broadcast join of the frontier against the edges, and
+every few levels the frontier is checkpointed to the shared checkpoint folder
+so the plan does not grow with the depth.  The loop ends when a level adds no row; a path array
 stops the walk at a node already on the current path, so cycles terminate.
 """
 
@@ -17,12 +17,14 @@ from strata.session import ensure_checkpoint_dir
 
 
 def hierarchy_paths(edges: DataFrame, scope: list[str], parent: str = "parent",
-                    child: str = "child") -> DataFrame:
+                    child: str = "child", checkpoint_every: int = 3) -> DataFrame:
     """Every path from a root: ``scope + [root, node, parent, level, path]``.
 
     ``edges`` holds ``scope`` columns plus ``parent`` and ``child``.  Roots are
     parents that are never a child within their scope.  A node reached by
-    several paths appears once per path.
+    several paths appears once per path.  Every ``checkpoint_every`` levels
+    the frontier is checkpointed, which bounds the plan of deep hierarchies
+    without paying a checkpoint for every level.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -34,15 +36,20 @@ def hierarchy_paths(edges: DataFrame, scope: list[str], parent: str = "parent",
                             F.array(F.col("__p")).alias("path"))
     e = maybe_broadcast(e)
     levels = [frontier.checkpoint()]
+    depth = 0
     while True:
-        step = (levels[-1].join(e, [*[levels[-1][s] == e[s] for s in scope],
-                                     levels[-1]["node"] == e["__p"]], "inner")
-                .where(~F.array_contains(levels[-1]["path"], e["__c"]))
-                .select(*[levels[-1][s] for s in scope], levels[-1]["root"],
-                        e["__c"].alias("node"), levels[-1]["node"].alias("parent"),
-                        (levels[-1]["level"] + 1).alias("level"),
-                        F.concat(levels[-1]["path"], F.array(e["__c"])).alias("path")))
-        step = step.checkpoint()
+        last = levels[-1].alias("f")
+        x = e.alias("x")
+        on = [F.col(f"f.{c}") == F.col(f"x.{c}") for c in scope] + [F.col("f.node") == F.col("x.__p")]
+        step = (last.join(x, on, "inner")
+                .where(~F.array_contains(F.col("f.path"), F.col("x.__c")))
+                .select(*[F.col(f"f.{c}").alias(c) for c in scope], F.col("f.root").alias("root"),
+                        F.col("x.__c").alias("node"), F.col("f.node").alias("parent"),
+                        (F.col("f.level") + 1).alias("level"),
+                        F.concat(F.col("f.path"), F.array(F.col("x.__c"))).alias("path")))
+        depth += 1
+        if depth % checkpoint_every == 0:
+            step = step.checkpoint()
         if step.isEmpty():
             break
         levels.append(step)
