@@ -86,3 +86,22 @@ def test_snapshot_sync_removes_absent_ids(spark, small_dir):
     keep = synced.select("opportunity_id").orderBy("opportunity_id").limit(3)
     out = cdc.sync_snapshot(synced, ext, "opportunity_id", "system_modstamp", crm._tie_order(), source_ids=keep)
     assert {r.opportunity_id for r in out.collect()} == {r.opportunity_id for r in keep.collect()}
+
+
+def test_merge_rerun_after_interrupted_write(spark, small_dir):
+    import datetime as dt
+    import os
+    from strata.operators import cdc
+    log = read_table(spark, small_dir, "order_item_log")
+    root = tempfile.mkdtemp(prefix="strata-merge-")
+    table = VersionedTable(spark, root)
+    cut = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    table.write(cdc.current_state(log.where(F.col("recordstamp") < F.lit(cut)), sales.ITEM_KEY))
+    # An interrupted merge: a version folder with part files but no commit marker.
+    os.makedirs(f"{root}/version-000002-deadbeef")
+    with open(f"{root}/version-000002-deadbeef/part-00000.parquet", "wb") as fh:
+        fh.write(b"not a parquet file")
+    assert table.current_version() == 1
+    sales.merge_order_items(spark, root, log)
+    assert table.current_version() == 3
+    assert rows_of(table.read()) == rows_of(sales.order_items_current_state(spark, small_dir))
