@@ -667,3 +667,70 @@ def check_journal_keys(spark: SparkSession, data_dir: str, report_root: str) ->
     report = journal_key_check(spark, data_dir)
     VersionedTable(spark, report_root).write(report)
     require_empty(report, "journal lines: line keys repeat")
+
+
+PAYABLES_SQL = f"""
+WITH k AS (
+  SELECT *, CASE WHEN d2 <> 0 OR d3 <> 0 THEN CAST(base + d1 AS DATE) ELSE net END AS disc1,
+         CAST(CASE WHEN shkzg = 'H' THEN dmbtr ELSE -dmbtr END AS DECIMAL(16,2)) AS payable,
+         CASE WHEN blart = 'KZ' AND rebzg IS NOT NULL THEN 1 ELSE 0 END AS is_partial
+  FROM ({_TERMS_SQL}) t WHERE koart = 'K')
+SELECT {_KEY}, lifnr, blart, budat, net AS net_due_date, augdt, hwaer, payable,
+       CAST(CASE WHEN {_AS_OF} > net THEN payable ELSE 0 END AS DECIMAL(16,2)) AS overdue,
+       CAST(CASE WHEN {_AS_OF} <= net THEN payable ELSE 0 END AS DECIMAL(16,2)) AS outstanding_not_overdue,
+       CASE WHEN budat < {_AS_OF} AND net < {_AS_OF} AND augdt IS NULL THEN payable ELSE 0 END
+         + CASE WHEN is_partial = 1 THEN payable ELSE 0 END AS overdue_on_past_date,
+       CAST(CASE WHEN is_partial = 1 THEN payable ELSE 0 END AS DECIMAL(16,2)) AS partial_payment,
+       CAST(CASE WHEN augdt > net THEN payable ELSE 0 END AS DECIMAL(16,2)) AS late_payment,
+       CAST(CASE WHEN net BETWEEN {_AS_OF} AND {_AS_OF} + 14 AND augdt IS NULL THEN payable ELSE 0 END
+            AS DECIMAL(16,2)) AS due_soon,
+       coalesce(zlspr IN ('A', 'B'), false) AS is_blocked,
+       CAST(CASE WHEN blart = 'KR' THEN dmbtr * coalesce(zbd1p, 0) * 0.01 ELSE 0 END AS DECIMAL(20,5)) AS target_discount,
+       CAST(CASE WHEN blart = 'KR' AND augdt IS NOT NULL AND augdt < disc1 THEN dmbtr * coalesce(zbd1p, 0) * 0.01
+                 ELSE 0 END AS DECIMAL(20,5)) AS discount_received,
+       CAST(CASE WHEN blart = 'KR' AND shkzg = 'H' THEN dmbtr ELSE 0 END AS DECIMAL(16,2)) AS purchase,
+       CAST(CASE WHEN blart = 'KG' THEN dmbtr ELSE 0 END AS DECIMAL(16,2)) AS vendor_return
+FROM k
+"""
+
+PAYABLES_OVERVIEW_SQL = f"""
+SELECT bukrs, hwaer, year(budat) AS fiscal_year, month(budat) AS fiscal_period,
+       CAST(-sum(payable) AS DECIMAL(38,2)) AS payable, CAST(-sum(overdue) AS DECIMAL(38,2)) AS overdue,
+       CAST(-sum(outstanding_not_overdue) AS DECIMAL(38,2)) AS outstanding_not_overdue,
+       CAST(-sum(overdue_on_past_date) AS DECIMAL(38,2)) AS overdue_on_past_date,
+       CAST(-sum(late_payment) AS DECIMAL(38,2)) AS late_payment, CAST(-sum(due_soon) AS DECIMAL(38,2)) AS due_soon,
+       count(*) AS n_items, count(*) FILTER (WHERE is_blocked) AS n_blocked,
+       CAST(sum(discount_received) AS DECIMAL(38,5)) AS discount_received,
+       CAST(sum(target_discount) AS DECIMAL(38,5)) AS target_discount,
+       CASE WHEN sum(target_discount) <> 0
+            THEN CAST(sum(discount_received) AS DOUBLE) / CAST(sum(target_discount) AS DOUBLE) END AS discount_ratio
+FROM ({PAYABLES_SQL}) p GROUP BY bukrs, hwaer, year(budat), month(budat)
+"""
+
+
+def _overdue_by_customer_sql() -> str:
+    from strata.plans.refdata import DAILY_FX_RATES_SQL
+    return f"""
+WITH d AS ({DAILY_FX_RATES_SQL}),
+r AS ({RECEIVABLES_AGING_SQL}),
+a AS (SELECT mandt, bukrs, kunnr, hwaer FROM (SELECT DISTINCT * FROM journal_lines) j),
+c AS (
+  SELECT r.mandt, r.bukrs, r.kunnr, x.hwaer,
+         CAST(sum(open_overdue) AS DECIMAL(38,2)) AS overdue_local,
+         CAST(sum(CASE WHEN doubtful THEN amount END) AS DECIMAL(38,2)) AS doubtful_local,
+         count(*) FILTER (WHERE open_overdue <> 0) AS n_overdue_items
+  FROM r JOIN (SELECT DISTINCT mandt, bukrs, gjahr, belnr, buzei, hwaer FROM journal_lines) x
+    USING (mandt, bukrs, gjahr, belnr, buzei)
+  GROUP BY r.mandt, r.bukrs, r.kunnr, x.hwaer),
+t AS (SELECT unnest(['EUR', 'USD']) AS target_currency),
+j AS (SELECT c.*, t.target_currency, CASE WHEN c.hwaer = t.target_currency THEN 1.0 ELSE d.rate END AS rate
+      FROM c CROSS JOIN t LEFT JOIN d ON d.kurst = 'M' AND d.mandt = c.mandt AND d.fcurr = c.hwaer
+        AND d.tcurr = t.target_currency AND d.date = {_AS_OF} AND d.fcurr <> d.tcurr)
+SELECT bukrs, kunnr, hwaer, target_currency, n_overdue_items, overdue_local, doubtful_local,
+       CAST(overdue_local AS DOUBLE) * rate AS overdue, CAST(coalesce(doubtful_local, 0) AS DOUBLE) * rate AS doubtful,
+       rate IS NULL AS conversion_missing
+FROM j
+"""
+
+
+OVERDUE_RECEIVABLES_BY_CUSTOMER_SQL = _overdue_by_customer_sql()

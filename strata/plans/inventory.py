@@ -467,3 +467,21 @@ def stock_on_hand(extract: DataFrame, moves: DataFrame, as_of=AS_OF, days: int =
     z = F.lit(0).cast(D3)
     return base.join(recent, ["matnr", "werks"], "full").select(
         "matnr", "werks", (F.coalesce("base", z) + F.coalesce("recent", z)).cast(D3).alias("on_hand"))
+
+
+CONVERT_UNITS_SQL = """
+WITH u(unit, dimension, num, den, ex, off) AS (VALUES
+  ('EA', 'COUNT', 1, 1, 0, 0.0), ('PC', 'COUNT', 1, 1, 0, 0.0), ('DZ', 'COUNT', 12, 1, 0, 0.0),
+  ('KG', 'MASS', 1, 1, 0, 0.0), ('G', 'MASS', 1, 1, -3, 0.0), ('T', 'MASS', 1, 1, 3, 0.0),
+  ('LB', 'MASS', 45359237, 1, -8, 0.0),
+  ('M3', 'VOLUME', 1, 1, 0, 0.0), ('L', 'VOLUME', 1, 1, -3, 0.0), ('ML', 'VOLUME', 1, 1, -6, 0.0),
+  ('M', 'LENGTH', 1, 1, 0, 0.0), ('CM', 'LENGTH', 1, 1, -2, 0.0), ('KM', 'LENGTH', 1, 1, 3, 0.0),
+  ('FT', 'LENGTH', 3048, 1, -4, 0.0), ('K', 'TEMPERATURE', 1, 1, 0, 0.0), ('CEL', 'TEMPERATURE', 1, 1, 0, 273.15)),
+m AS (SELECT mandt, mblnr, mjahr, zeile, matnr, werks, meins, menge, unnest(['G', 'LB', 'ML', 'CM', 'DZ']) AS target_unit
+      FROM stock_moves)
+SELECT m.*, CASE WHEN f.dimension = t.dimension THEN
+         ((CAST(menge AS DOUBLE) * f.num / f.den * pow(10.0, f.ex) + f.off) - t.off) * t.den / t.num / pow(10.0, t.ex)
+       END AS converted_quantity,
+       CASE WHEN f.dimension = t.dimension THEN 'OK' ELSE 'ERROR' END AS conversion_status
+FROM m LEFT JOIN u f ON f.unit = m.meins LEFT JOIN u t ON t.unit = m.target_unit
+"""

@@ -154,3 +154,20 @@ def label_hierarchy(spark: SparkSession, data_dir: str, languages=("EN",)) -> Da
     return out.select("setclass", "subclass", "root", "node", "parent", "level", "language",
                       F.coalesce("__nt", "node").alias("node_text"),
                       F.when(F.col("parent").isNotNull(), F.coalesce("__pt", "parent")).alias("parent_text"))
+
+
+def _label_sql() -> str:
+    from strata.plans.hierarchy import _WALK_SQL
+    return _WALK_SQL + """,
+texts AS (SELECT setclass, subclass, setname, min(descript) AS text FROM cost_sets
+          WHERE descript IS NOT NULL GROUP BY setclass, subclass, setname),
+h AS (SELECT DISTINCT setclass, subclass, root, node, parent, level FROM walk)
+SELECT h.setclass, h.subclass, root, node, parent, level, 'EN' AS language, coalesce(nt.text, node) AS node_text,
+       CASE WHEN parent IS NOT NULL THEN coalesce(pt.text, parent) END AS parent_text
+FROM h
+LEFT JOIN texts nt ON nt.setclass = h.setclass AND nt.subclass = h.subclass AND nt.setname = h.node
+LEFT JOIN texts pt ON pt.setclass = h.setclass AND pt.subclass = h.subclass AND pt.setname = h.parent
+"""
+
+
+LABEL_HIERARCHY_SQL = _label_sql()
