@@ -734,3 +734,24 @@ FROM j
 
 
 OVERDUE_RECEIVABLES_BY_CUSTOMER_SQL = _overdue_by_customer_sql()
+
+
+DAYS_PAYABLE_OUTSTANDING_SQL = f"""
+WITH p AS (SELECT bukrs, hwaer, year(budat) * 12 + month(budat) - 1 AS m,
+                  CAST(sum(overdue_on_past_date) AS DECIMAL(38,2)) AS v
+           FROM ({PAYABLES_SQL}) x GROUP BY bukrs, hwaer, year(budat) * 12 + month(budat) - 1),
+q AS (SELECT * FROM p WHERE m BETWEEN 2023 * 12 AND 2024 * 12 + 11),
+k AS (SELECT bukrs, hwaer, min(m) AS m0 FROM q GROUP BY bukrs, hwaer),
+g AS (SELECT k.bukrs, k.hwaer, s.generate_series AS m FROM k, generate_series(k.m0, 2024 * 12 + 11) s),
+f AS (SELECT g.*, coalesce(q.v, 0) AS v FROM g LEFT JOIN q ON q.bukrs = g.bukrs AND q.hwaer = g.hwaer AND q.m = g.m),
+r AS (SELECT *, sum(v) OVER (PARTITION BY bukrs, hwaer ORDER BY m ROWS UNBOUNDED PRECEDING) AS cum FROM f),
+c AS (SELECT bukrs, hwaer, fiscal_year * 12 + fiscal_period - 1 AS m, CAST(sum(amount) AS DECIMAL(38,2)) AS cogs
+      FROM ({PERIOD_LEDGER_SQL}) l WHERE starts_with(hkont, '00050') GROUP BY ALL),
+o AS (SELECT r.*, c.cogs, make_date(CAST(r.m // 12 AS INTEGER), CAST(r.m % 12 + 1 AS INTEGER), 1) AS month_start
+      FROM r LEFT JOIN c ON c.bukrs = r.bukrs AND c.hwaer = r.hwaer AND c.m = r.m)
+SELECT bukrs, hwaer, month_start, CAST(v AS DECIMAL(38,2)) AS overdue_and_partial,
+       CAST(cum AS DECIMAL(38,2)) AS cumulative_payables, CAST(coalesce(cogs, 0) AS DECIMAL(38,2)) AS cogs,
+       CASE WHEN cogs <> 0 THEN CAST(cum AS DOUBLE) * day(last_day(month_start)) / CAST(cogs AS DOUBLE) END
+         AS days_payable_outstanding
+FROM o
+"""

@@ -485,3 +485,21 @@ SELECT m.*, CASE WHEN f.dimension = t.dimension THEN
        CASE WHEN f.dimension = t.dimension THEN 'OK' ELSE 'ERROR' END AS conversion_status
 FROM m LEFT JOIN u f ON f.unit = m.meins LEFT JOIN u t ON t.unit = m.target_unit
 """
+
+
+def _stock_by_type_sql() -> str:
+    from strata.plans.procurement import PO_FULFILLMENT_SQL
+    cases = " ".join(f"WHEN '{cat}' THEN '{name}'" for name, cat in STOCK_TYPE_COLUMNS.items())
+    return f"""
+WITH s AS (SELECT matnr, werks, CASE stock_category {cases} END AS stock_type, sum(stock_quantity) AS q
+           FROM ({STOCK_MONTHLY_SNAPSHOTS_SQL}) x WHERE month_start = DATE '2024-12-01'
+           GROUP BY matnr, werks, stock_category)
+SELECT matnr, werks, stock_type, CAST(q AS DECIMAL(38,3)) AS quantity FROM s
+WHERE stock_type IS NOT NULL AND q IS NOT NULL
+UNION ALL
+SELECT matnr, werks, 'on_order', CAST(sum(open) AS DECIMAL(38,3)) FROM ({PO_FULFILLMENT_SQL}) f
+GROUP BY matnr, werks HAVING sum(open) IS NOT NULL
+"""
+
+
+STOCK_BY_TYPE_SQL = _stock_by_type_sql()

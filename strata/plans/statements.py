@@ -171,3 +171,59 @@ LEFT JOIN texts pt ON pt.setclass = h.setclass AND pt.subclass = h.subclass AND
 
 
 LABEL_HIERARCHY_SQL = _label_sql()
+
+
+def _version_values() -> str:
+    def lit(v):
+        return "NULL" if v is None else f"'{v}'"
+    return ", ".join(f"('FSV1', {', '.join(lit(x) for x in row)})" for row in STATEMENT_VERSION)
+
+
+_STATEMENT_WALK_SQL = f"""
+WITH RECURSIVE v(version, node, parent, statement, valfrom, valto) AS (VALUES {_version_values()}),
+e AS (SELECT version, parent, node AS child FROM v WHERE parent IS NOT NULL),
+roots AS (SELECT DISTINCT version, parent AS root FROM e
+          WHERE NOT EXISTS (SELECT 1 FROM e e2 WHERE e2.version = e.version AND e2.child = e.parent)),
+walk(version, root, node, level, path) AS (
+  SELECT version, root, root, 0, [root] FROM roots
+  UNION ALL
+  SELECT w.version, w.root, e.child, w.level + 1, list_append(w.path, e.child)
+  FROM walk w JOIN e ON e.version = w.version AND e.parent = w.node
+  WHERE NOT list_contains(w.path, e.child)),
+acc AS (SELECT DISTINCT hkont FROM journal_lines),
+leaf AS (SELECT v.version, v.node AS leaf, acc.hkont FROM v JOIN acc ON acc.hkont BETWEEN v.valfrom AND v.valto),
+anc AS (
+  SELECT DISTINCT w.version, w.root, leaf.hkont, u.node, u.level, v.statement
+  FROM walk w JOIN leaf ON leaf.version = w.version AND leaf.leaf = w.node,
+  LATERAL (SELECT unnest(w.path) AS node, generate_subscripts(w.path, 1) - 1 AS level) u
+  JOIN v ON v.version = w.version AND v.node = u.node
+  WHERE u.level > 0)
+"""
+
+STATEMENT_HIERARCHY_SQL = _STATEMENT_WALK_SQL + "SELECT version, root, hkont, node, level, statement FROM anc"
+
+
+def _financial_statement_sql() -> str:
+    from strata.plans.finance import PERIOD_LEDGER_SQL
+    keys = "node, level, statement, bukrs, hwaer"
+    cond = " AND ".join(f"p.{c} IS NOT DISTINCT FROM g.{c}" for c in keys.split(", "))
+    return _STATEMENT_WALK_SQL + f""",
+pl AS (SELECT bukrs, hwaer, hkont, fiscal_year * 12 + fiscal_period - 1 AS m, sum(amount) AS amount
+       FROM ({PERIOD_LEDGER_SQL}) l GROUP BY ALL),
+p AS (SELECT a.node, a.level, a.statement, pl.bukrs, pl.hwaer, pl.m, CAST(sum(pl.amount) AS DECIMAL(38,2)) AS amount
+      FROM pl JOIN (SELECT DISTINCT hkont, node, level, statement FROM anc) a ON a.hkont = pl.hkont
+      WHERE pl.m BETWEEN 2023 * 12 AND 2024 * 12 + 11
+      GROUP BY a.node, a.level, a.statement, pl.bukrs, pl.hwaer, pl.m),
+k AS (SELECT {keys}, min(m) AS m0 FROM p GROUP BY {keys}),
+g AS (SELECT k.node, k.level, k.statement, k.bukrs, k.hwaer, s.generate_series AS m
+      FROM k, generate_series(k.m0, 2024 * 12 + 11) s),
+f AS (SELECT g.*, coalesce(p.amount, 0) AS amount FROM g LEFT JOIN p ON {cond} AND p.m = g.m)
+SELECT {keys}, CAST(m // 12 AS INTEGER) AS fiscal_year, CAST(m % 12 + 1 AS INTEGER) AS fiscal_period,
+       CAST(amount AS DECIMAL(38,2)) AS amount,
+       CAST(sum(amount) OVER (PARTITION BY {keys} ORDER BY m ROWS UNBOUNDED PRECEDING) AS DECIMAL(38,2))
+         AS cumulative_amount
+FROM f
+"""
+
+
+FINANCIAL_STATEMENT_SQL = _financial_statement_sql()
