@@ -53,3 +53,11 @@ def test_union_shards_tags_origin_and_stamp(spark):
     got = sorted((r.v, r.w, r.origin, r.recordstamp) for r in files.union_shards(spark, root).collect())
     assert got == [(1, None, "p1", dt.datetime(2024, 1, 2)), (2, "x", "p2", dt.datetime(2024, 1, 3))]
     assert os.path.isdir(root)
+
+
+def test_command_line_runner_writes_a_version(spark, small_dir):
+    from strata.__main__ import main
+    from strata.sources.sinks import VersionedTable
+    out = tempfile.mkdtemp(prefix="strata-cli-") + "/table"
+    assert main(["finance.due_dates", small_dir, out]) == 0
+    assert VersionedTable(spark, out).read().count() > 0
