@@ -103,3 +103,13 @@ def test_propensity_ranks_buyers_higher(spark, mid_dir):
     others = scored[~scored.purchased]["propensity"].mean()
     assert scored.propensity.between(0, 1).all()
     assert buyers > others
+
+
+def test_dense_ids_are_contiguous_and_stable(spark):
+    from strata.operators.ids import dense_ids
+    df = spark.createDataFrame([(f"u{i % 997}",) for i in range(5000)], "u string").repartition(7)
+    ids = dense_ids(df, "u", "id")
+    first = {r.u: r.id for r in ids.collect()}
+    again = {r.u: r.id for r in ids.collect()}
+    assert first == again
+    assert sorted(first.values()) == list(range(997))
