@@ -13,13 +13,17 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs assume.  Dates and timestamps are UTC; AQE re-plans joins
 # at run time (broadcasting small shuffle outputs, splitting skewed partitions
-# and coalescing small ones).
+# and coalescing small ones).  Set spark.sql.shuffle.partitions generously for
+# large inputs (input bytes / 128 MB is a good start): AQE coalesces what is
+# too many, but cannot split what is too few except for skewed joins.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
