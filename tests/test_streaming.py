@@ -101,3 +101,18 @@ def test_daily_stream_restart_counts_once(spark, small_dir):
     want = daily.with_arrival_check(checked.dropDuplicates()).groupBy("event_day", "event_name").agg(
         F.count(F.lit(1)).alias("n_events"), F.count_distinct("user_pseudo_id").alias("users"))
     assert rows_of(got) == rows_of(want)
+
+
+def test_ad_upsert_stream_in_any_split(spark, small_dir):
+    rows = read_table(spark, small_dir, "ad_insights")
+    landing = tempfile.mkdtemp(prefix="strata-landing-")
+    folder = f"{landing}/ad_insights.parquet"
+    os.makedirs(folder)
+    work = tempfile.mkdtemp(prefix="strata-ads-")
+    # Later loads land first: the upsert must not depend on arrival order.
+    rows.where(F.col("recordstamp") >= "2024-07-01").repartition(2).write.mode("append").parquet(folder)
+    upserts.run_ad_upsert_stream(spark, landing, f"{work}/t", f"{work}/ck", max_files_per_trigger=1)
+    rows.where(F.col("recordstamp") < "2024-07-01").repartition(3).write.mode("append").parquet(folder)
+    upserts.run_ad_upsert_stream(spark, landing, f"{work}/t", f"{work}/ck", max_files_per_trigger=1)
+    got = VersionedTable(spark, f"{work}/t").read()
+    assert rows_of(got.select(*rows.columns)) == rows_of(ads.ad_insights_upsert_latest(spark, small_dir))
