@@ -168,3 +168,23 @@ def test_delivery_performance(spark):
                                      "released_flag string")
     got = {r.line_id: (r.on_time, r.days_late) for r in documents.delivery_performance(df, "2024-06-30").collect()}
     assert got == {"1": (True, 0), "2": (None, 0), "3": (False, 177)}
+
+
+def test_holiday_dim(spark):
+    # Made-up holiday rows supplied by the caller.
+    rows = [("DE", dt.date(2024, 12, 25), "Christmas Day"), ("US", dt.date(2024, 7, 4), "Independence Day")]
+    df = spark.createDataFrame(rows, "country string, date date, name string")
+    got = {r.country: r for r in calendar.holiday_dim(df).collect()}
+    assert got["DE"].weekday == "Wednesday" and got["DE"].quarter == 4 and got["DE"].iso_week == 52
+    assert got["US"].year == 2024 and not got["US"].is_weekend
+
+
+def test_mask_rules(spark):
+    from strata.operators.governance import mask_columns
+    # Made-up contact values.
+    df = spark.createDataFrame([("ann@example.test", "ABCDEFG", dt.date(1990, 5, 17), "x")],
+                               "email string, code string, born date, keep string")
+    out = mask_columns(df, {"email_m": ("email", "email"), "code4": ("first4", "code"),
+                            "born_y": ("year", "born"), "blank": ("default", "keep")}).first()
+    assert out.email_m == "*****@example.test" and out.code4 == "ABCD"
+    assert out.born_y == dt.date(1990, 1, 1) and out.blank == "" and out.keep == "x"
