@@ -170,3 +170,35 @@ def replace_slice(target: DataFrame, fresh: DataFrame, in_slice) -> DataFrame:
     """
     inside = F.coalesce(in_slice, F.lit(False))
     return target.where(~inside).unionByName(fresh.where(inside), allowMissingColumns=True)
+
+
+def partition_value(column: str, grain: str | int):
+    """Derived partition value: a time grain (hour, day, month, year) or an integer range width."""
+    c = F.col(column)
+    if isinstance(grain, int):
+        return (F.floor(c / F.lit(grain)) * F.lit(grain)).cast("bigint")
+    if grain == "hour":
+        return F.date_trunc("hour", c)
+    if grain == "day":
+        return F.to_date(c)
+    if grain in ("month", "year"):
+        return F.trunc(F.to_date(c), grain)
+    raise ValueError(f"unknown partition grain {grain}")
+
+
+def materialize(df: DataFrame, root: str, partition: str | None = None, grain: str | int | None = None,
+                cluster: list[str] | None = None) -> int:
+    """Full refresh of a table as a new atomic version.
+
+    ``partition`` with ``grain`` adds a derived partition column
+    ``<partition>_<grain>`` (time grain or integer range); ``cluster`` sorts
+    rows within each file so readers can skip row groups.  Returns the
+    version number.
+    """
+    parts = None
+    if partition is not None:
+        name = f"{partition}_{grain}" if grain is not None else partition
+        if grain is not None:
+            df = df.withColumn(name, partition_value(partition, grain))
+        parts = [name]
+    return VersionedTable(df.sparkSession, root).write(df, partition_by=parts, sort_within=cluster)

@@ -105,3 +105,17 @@ def test_merge_rerun_after_interrupted_write(spark, small_dir):
     sales.merge_order_items(spark, root, log)
     assert table.current_version() == 3
     assert rows_of(table.read()) == rows_of(sales.order_items_current_state(spark, small_dir))
+
+
+def test_materialize_with_derived_partitions(spark, small_dir):
+    from strata.sources.sinks import materialize
+    base = tempfile.mkdtemp(prefix="strata-mat-")
+    lines = read_table(spark, small_dir, "journal_lines")
+    v = materialize(lines, f"{base}/by_month", partition="budat", grain="month", cluster=["bukrs", "belnr"])
+    out = VersionedTable(spark, f"{base}/by_month").read()
+    assert v == 1 and out.count() == lines.count()
+    assert out.where(F.col("budat_month") != F.trunc("budat", "month")).count() == 0
+    moves = read_table(spark, small_dir, "stock_moves").withColumn("doc", F.col("mblnr").cast("bigint"))
+    materialize(moves, f"{base}/by_range", partition="doc", grain=1000)
+    ranged = VersionedTable(spark, f"{base}/by_range").read()
+    assert ranged.where(F.col("doc_1000") != F.floor(F.col("doc") / 1000) * 1000).count() == 0
