@@ -59,7 +59,7 @@ def _phrases(part: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _spread(size: int):
-    """One row for each phrase that stands for a window, with its document."""
+    """One row for each document and phrase that stands for a window in it, with the number of places."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
@@ -67,8 +67,12 @@ def _spread(size: int):
                 _, phrases, _, picked = _phrases(part, size)
                 used = np.unique(picked)
                 rows = np.searchsorted(part.first, used, side="right") - 1 + part.row
-                yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(signed(phrases[used]))],
-                                                 names=["doc_id", "phrase"])
+                order = np.lexsort((phrases[used], rows))
+                rows, keys = rows[order], phrases[used][order]
+                new = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]) | (keys[1:] != keys[:-1]))[:len(rows)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[rows[new]]), pa.array(signed(keys[new])), pa.array(np.diff(np.append(new, len(rows))), pa.int32())],
+                    names=["doc_id", "phrase", "places"])
     return spread
 
 
@@ -153,19 +157,20 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFrame
     if window_words <= PHRASE_WORDS:
         raise ValueError(f"a window needs more than {PHRASE_WORDS} words")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    phrases = docs.mapInArrow(_spread(window_words), "doc_id long, phrase long")
-    recurring = phrases.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").select("phrase")
-    by_doc = (phrases.distinct().join(recurring, "phrase", "left_semi")
+    phrases = docs.mapInArrow(_spread(window_words), "doc_id long, phrase long, places int")
+    recurring = phrases.groupBy("phrase").agg(F.sum("places").alias("n")).where("n > 1").select("phrase")
+    by_doc = (phrases.select("doc_id", "phrase").join(recurring, "phrase", "left_semi")
               .groupBy("doc_id").agg(F.collect_list("phrase").alias("phrases")))
     runs = docs.join(by_doc, "doc_id").select("doc_id", "text", "phrases").mapInArrow(_locate(window_words), _RUNS)
 
     # Runs with equal words are one row; only the others are compared window by window.
     spans = runs.groupBy("phrase", "span").agg(F.count("*").alias("copies"), F.first("windows").alias("windows"))
-    each = spans.select("phrase", "span", "copies", F.posexplode("windows").alias("at", "window"))
-    shared = each.groupBy("phrase", "window").agg(F.sum("copies").alias("n")).where("n > 1").select("phrase", "window")
-    single = (each.where("copies = 1").join(shared, ["phrase", "window"], "left_semi")
+    each = spans.select("phrase", "span", "copies", F.posexplode("windows").alias("at", "window")).select(
+        "phrase", "span", "copies", "at", F.xxhash64("phrase", "window").alias("words"))
+    shared = each.groupBy("words").agg(F.sum("copies").alias("n")).where("n > 1").select("words")
+    single = (each.where("copies = 1").join(shared, "words", "left_semi")
               .groupBy("phrase", "span").agg(F.collect_list("at").alias("at")))
-    whole = spans.where("copies > 1").select("phrase", "span", F.array(F.lit(-1)).alias("at"))
+    whole = each.where("copies > 1 and at = 0").select("phrase", "span", F.array(F.lit(-1)).alias("at"))
     marks = runs.select("doc_id", "phrase", "span", "start", F.size("windows").alias("n")).join(
         whole.union(single), ["phrase", "span"])
     marks = marks.select("doc_id", F.expr(
