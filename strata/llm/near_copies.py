@@ -7,10 +7,9 @@ smallest value counts.  Documents that agree in a whole band of coordinates
 are compared on their full sets.
 
 Equal sets are one class, compared once.  Within a band, every class is first
-compared with the band's smallest one only, so that a large group of copies
-yields one pair per member.  Then members that are still in different groups
-are compared with each other, which finds the links that no smallest member
-shows.
+compared with one member only, so that a large group of copies yields one pair
+per member.  Then members that are still in different groups are compared with
+each other, which finds the links that the first comparison cannot show.
 """
 
 from __future__ import annotations
@@ -106,6 +105,33 @@ def _sketched(ids: pa.Array, pending: list, bands: int, rows: int) -> pa.RecordB
         names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
 
+# Bits of the sketch that rules out pairs within a band, as 64-bit numbers, and how many of them differ
+# at most: 4.5 standard deviations over what is expected of the least similar links.
+_WORDS = 16
+
+
+def _most_differing(percent: int) -> int:
+    bits, odds = 64 * _WORDS, (1 - percent / 100) / 2
+    return int(bits * odds + 4.5 * (bits * odds * (1 - odds)) ** 0.5)
+
+
+def _bits(size: int):
+    """One bit of each of many coordinates: the more similar two sets are, the fewer bits differ."""
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, found = [], []
+            for row, own in shingle_sets(batch.column("text"), size):
+                if len(own):
+                    low = signatures(own, np.array([0, len(own)]), 64 * _WORDS)[:, 0] & 1
+                    rows.append(row)
+                    found.append(np.packbits(low.astype(np.uint8)).view(np.int64))
+            values = pa.array(np.concatenate(found) if found else np.zeros(0, np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(rows, pa.int64())),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * _WORDS, pa.int32()), values)], names=["a", "bits"])
+    return bits
+
+
 def _confirm(size: int, percent: int):
     """Keep the pairs whose full sets have ``percent`` of their union in common."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +180,9 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     banded = stored(full.join(firsts, "doc_id", "left_semi")
                     .select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band")), "near_copy_bands")
 
-    leaders = (banded.groupBy("band").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count("*").alias("size"))
+    # Bands take turns in what makes a member the first, so that a large group is compared with several members.
+    order = F.xxhash64("doc_id", F.pmod("band", F.lit(4))).alias("order")
+    leaders = (banded.groupBy("band").agg(F.min(F.struct(order, "doc_id", "n")).alias("first"), F.count("*").alias("size"))
                .where("size > 1").select("band", F.col("first.doc_id").alias("b"), F.col("first.n").alias("n_b")))
     near = F.expr(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
     shared = stored(banded.join(leaders, "band").select("band", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), "b", "n_b"),
@@ -167,8 +195,14 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
               .withColumn("component", F.coalesce("component", "a")))
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = stored(placed.join(split.select("band"), "band", "left_semi"), "near_copy_split")
-    other = placed.select("band", F.col("a").alias("b"), F.col("n_a").alias("n_b"), F.col("component").alias("other"))
-    across = (placed.join(other, "band").where("a > b and component <> other").where(near).select("a", "b").distinct()
+    ids = stored(placed.select(F.col("a").alias("doc_id")).distinct(), "near_copy_split_ids")
+    sketched = stored(with_ids(docs, ids, "doc_id").mapInArrow(_bits(shingle_words), "a long, bits array<long>"), "near_copy_bits")
+    placed = placed.join(sketched, "a").select("band", "a", "n_a", "component", *[F.col("bits")[i].alias(f"x{i}") for i in range(_WORDS)])
+    other = placed.select("band", F.col("a").alias("b"), F.col("n_a").alias("n_b"), F.col("component").alias("other"),
+                          *[F.col(f"x{i}").alias(f"y{i}") for i in range(_WORDS)])
+    differing = F.expr(" + ".join(f"bit_count(x{i} ^ y{i})" for i in range(_WORDS)))
+    across = (placed.join(other, "band").where("a > b and component <> other").where(near)
+              .where(differing <= _most_differing(percent)).select("a", "b").distinct()
               .join(to_first.distinct(), ["a", "b"], "left_anti"))
     more = _linked(across, docs, shingle_words, percent)
 

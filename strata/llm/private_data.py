@@ -151,17 +151,17 @@ def mask_private_data(docs: DataFrame) -> DataFrame:
     Overlapping spans are replaced as one, by the kind that begins first.  All
     columns stay; ``n_chars`` is counted anew if there is one.
     """
-    spans = find_private_data(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("__id"), "spans")
-    ends = F.aggregate("spans", F.struct(F.lit("").alias("out"), F.lit(0).alias("done")), lambda done, s: F.when(
+    spans = find_private_data(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("__id"), F.col("spans").alias("__spans"))
+    ends = F.aggregate("__spans", F.struct(F.lit("").alias("out"), F.lit(0).alias("done")), lambda done, s: F.when(
         s["start"] < done["done"], F.struct(done["out"].alias("out"), F.greatest(done["done"], s["end"]).alias("done"))).otherwise(
         F.struct(F.concat(done["out"], F.substring(F.col("text"), done["done"] + 1, s["start"] - done["done"]), F.lit("<"), s["kind"],
                           F.lit(">")).alias("out"), s["end"].alias("done"))))
-    joined = docs.join(spans, docs["doc_id"] == spans["__id"], "left").withColumn("__masked", F.when(F.col("spans").isNotNull(), ends))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.concat(
+    joined = docs.join(spans, docs["doc_id"] == spans["__id"], "left").withColumn("__masked", F.when(F.col("__spans").isNotNull(), ends))
+    text = F.when(F.col("__spans").isNull(), F.col("text")).otherwise(F.concat(
         "__masked.out", F.expr("substring(text, __masked.done + 1)")))
     masked = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(
+        masked = masked.withColumn("n_chars", F.when(F.col("__spans").isNull(), F.col("n_chars")).otherwise(
             F.char_length("text")).cast(docs.schema["n_chars"].dataType))
     return masked.select(*docs.columns)
 
