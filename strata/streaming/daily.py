@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import utc_date_of_micros
 from strata.session import run_dir
 from strata.sources.schemas import schema
-from strata.sources.sinks import AppendLog, VersionedTable
+from strata.sources.sinks import AppendLog
 from strata.streaming.common import run_until_caught_up, stream_table
 
 LOOKBACK_DAYS = 3
@@ -35,39 +35,36 @@ def daily_metrics(user_days: DataFrame) -> DataFrame:
 
 def run_daily_stream(spark: SparkSession, data_dir: str, root: str, lookback_days: int = LOOKBACK_DAYS,
                      max_files_per_trigger: int | None = None) -> None:
-    """Fold landed events into per-day, event and user counts; count late rows aside.
+    """Log on-time events per day and visitor as they land; count late rows aside.
 
-    On-time rows are de-duplicated by the stream with a watermark on event
-    time, so de-duplication state is bounded: a row can only be on time
-    within ``lookback_days + 1`` days of its event.  The watermark delay is
-    larger than that, so no on-time row is ever dropped by it.
+    Whether a row is on time depends on the row alone, so files may land in any
+    order.  Each batch appends its distinct rows as digests and touches nothing
+    written before; repeats across batches fall together when the log is read.
     """
     declared = schema("web_events").fieldNames()
-    user_days = VersionedTable(spark, f"{root}/user_days")
+    seen = AppendLog(spark, f"{root}/on_time")
     late = AppendLog(spark, f"{root}/late")
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        if user_days.has_version(batch_id):
-            return
-        fresh = batch.groupBy("event_day", "event_name", "user_pseudo_id").agg(F.count(F.lit(1)).alias("n"))
-        if user_days.current_version() is not None:
-            fresh = user_days.read().unionByName(fresh).groupBy("event_day", "event_name", "user_pseudo_id") \
-                .agg(F.sum("n").alias("n"))
-        user_days.write(fresh, number=batch_id)
+    def log(batch: DataFrame, batch_id: int) -> None:
+        seen.append(batch_id, batch.select("event_day", "event_name", "user_pseudo_id",
+                                           F.xxhash64(*declared).alias("row_digest")).distinct())
 
     def count_late(batch: DataFrame, batch_id: int) -> None:
         late.append(batch_id, batch.groupBy("event_day", "event_name").agg(F.count(F.lit(1)).alias("n_late")))
 
     checked = with_arrival_check(stream_table(spark, data_dir, "web_events", max_files_per_trigger),
                                  lookback_days)
-    on_time = (checked.where(F.col("on_time"))
-               .withWatermark("event_time", f"{lookback_days + 4} days")
-               .dropDuplicates([*declared, "event_time"]))
-    run_until_caught_up(on_time.writeStream.foreachBatch(fold), f"{root}/checkpoint")
+    run_until_caught_up(checked.where(F.col("on_time")).writeStream.foreachBatch(log), f"{root}/checkpoint")
     run_until_caught_up(checked.where(~F.col("on_time")).writeStream.foreachBatch(count_late),
                         f"{root}/late_checkpoint")
 
 
+def user_days(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct on-time events per day, event name and visitor, logged so far."""
+    return (AppendLog(spark, f"{root}/on_time").read().distinct()
+            .groupBy("event_day", "event_name", "user_pseudo_id").agg(F.count(F.lit(1)).alias("n")))
+
+
 def late_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows dropped as too late, per event day and name."""
     return AppendLog(spark, f"{root}/late").read().groupBy("event_day", "event_name").agg(
@@ -78,7 +75,7 @@ def stream_web_events_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily event counts and distinct users from the event stream, late rows excluded."""
     root = run_dir(spark, "web_daily_stream")
     run_daily_stream(spark, data_dir, root)
-    return daily_metrics(VersionedTable(spark, f"{root}/user_days").read())
+    return daily_metrics(user_days(spark, root))
 
 
 STREAM_WEB_EVENTS_DAILY_SQL = """

@@ -85,18 +85,20 @@ def test_file_missing_a_column_is_rejected(spark, small_dir):
     assert rejected.select("missing").distinct().first()[0] == "traffic_source"
 
 
-def test_daily_stream_restart_counts_once(spark, small_dir):
+def test_daily_stream_counts_files_in_any_order_once(spark, small_dir):
     events = read_table(spark, small_dir, "web_events")
     landing = tempfile.mkdtemp(prefix="strata-landing-")
     folder = f"{landing}/web_events.parquet"
     os.makedirs(folder)
     cut = events.approxQuantile("event_timestamp", [0.5], 0.0)[0]
     work = tempfile.mkdtemp(prefix="strata-daily-")
-    events.where(F.col("event_timestamp") < cut).repartition(2).write.mode("append").parquet(folder)
-    daily.run_daily_stream(spark, landing, work, max_files_per_trigger=1)
+    # Newer events land first, then the older ones and some of the newer ones again.
     events.where(F.col("event_timestamp") >= cut).repartition(2).write.mode("append").parquet(folder)
     daily.run_daily_stream(spark, landing, work, max_files_per_trigger=1)
-    got = daily.daily_metrics(VersionedTable(spark, f"{work}/user_days").read())
+    events.where(F.col("event_timestamp") < cut).repartition(2).write.mode("append").parquet(folder)
+    events.where(F.col("event_timestamp") >= cut).limit(50).write.mode("append").parquet(folder)
+    daily.run_daily_stream(spark, landing, work, max_files_per_trigger=1)
+    got = daily.daily_metrics(daily.user_days(spark, work))
     checked = daily.with_arrival_check(events).where(F.col("on_time")).drop("on_time", "event_time", "event_day")
     want = daily.with_arrival_check(checked.dropDuplicates()).groupBy("event_day", "event_name").agg(
         F.count(F.lit(1)).alias("n_events"), F.count_distinct("user_pseudo_id").alias("users"))
