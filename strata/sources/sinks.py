@@ -52,7 +52,7 @@ class VersionedTable:
         for name in _children(self.spark, self.root):
             if not name.startswith(_PREFIX):
                 continue
-            number = int(name[len(_PREFIX):len(_PREFIX) + 6])
+            number = int(name[len(_PREFIX):].split("-")[0])
             path = f"{self.root}/{name}"
             if committed and not path_exists(self.spark, f"{path}/_SUCCESS"):
                 continue

@@ -119,3 +119,10 @@ def test_materialize_with_derived_partitions(spark, small_dir):
     materialize(moves, f"{base}/by_range", partition="doc", grain=1000)
     ranged = VersionedTable(spark, f"{base}/by_range").read()
     assert ranged.where(F.col("doc_1000") != F.floor(F.col("doc") / 1000) * 1000).count() == 0
+
+
+def test_versions_beyond_six_digits(spark):
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="strata-versions-"))
+    table.write(spark.range(1), number=999_999)
+    table.write(spark.range(2), number=1_000_000)
+    assert table.current_version() == 1_000_000 and table.read().count() == 2
