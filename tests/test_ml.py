@@ -113,3 +113,11 @@ def test_dense_ids_are_contiguous_and_stable(spark):
     again = {r.u: r.id for r in ids.collect()}
     assert first == again
     assert sorted(first.values()) == list(range(997))
+
+
+def test_recommended_pages_were_never_viewed(spark, small_dir):
+    events = spark.read.parquet(f"{small_dir}/web_events.parquet").where("event_name = 'page_view'")
+    page = F.expr("filter(event_params, p -> p.key = 'page_location')[0].value.string_value")
+    viewed = events.select("user_pseudo_id", page.alias("page_location")).distinct()
+    recommended = ml.page_recommendations(spark, small_dir)
+    assert recommended.count() > 0 and recommended.join(viewed, ["user_pseudo_id", "page_location"]).count() == 0
