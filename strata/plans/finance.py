@@ -194,7 +194,8 @@ def overdue_receivables_by_customer(spark: SparkSession, data_dir: str, as_of=AS
 
     Lines are aged, summed per company, customer and currency first, then
     converted at the ``as_of`` rate, so the rate join sees one row per
-    customer and currency.
+    customer and currency.  Local amounts are given as stored; converted ones
+    are corrected for the currency's decimals.
     """
     aged = _receivable_lines(spark, data_dir, as_of)
     per = aged.groupBy("mandt", "bukrs", "kunnr", "hwaer").agg(
@@ -206,8 +207,10 @@ def overdue_receivables_by_customer(spark: SparkSession, data_dir: str, as_of=AS
                             list(targets), mandt="mandt", out="fx_rate")
     return conv.select("bukrs", "kunnr", "hwaer", "target_currency", "n_overdue_items", "overdue_local",
                        "doubtful_local",
-                       (F.col("overdue_local").cast("double") * F.col("fx_rate")).alias("overdue"),
-                       (F.coalesce(F.col("doubtful_local"), F.lit(0)).cast("double") * F.col("fx_rate"))
+                       (shift_decimals("overdue_local", "hwaer", precision=38).cast("double") * F.col("fx_rate"))
+                       .alias("overdue"),
+                       (F.coalesce(shift_decimals("doubtful_local", "hwaer", precision=38), F.lit(0)).cast("double")
+                        * F.col("fx_rate"))
                        .alias("doubtful"),
                        "conversion_missing")
 
@@ -646,9 +649,10 @@ def days_payable_outstanding(spark: SparkSession, data_dir: str, as_of=AS_OF, st
     idx = F.year("budat") * 12 + F.month("budat") - 1
     monthly = (p.groupBy("bukrs", "hwaer", idx.alias("__m"))
                .agg(F.sum("overdue_on_past_date").cast("decimal(38,2)").alias("overdue_and_partial"))
-               .where(F.col("__m").between(lo, hi)))
+               .where(F.col("__m") <= hi))
+    # Earlier postings count in the running sum, as an opening balance.
     dense = densify_running(monthly, ["bukrs", "hwaer"], "__m", hi,
-                            {"overdue_and_partial": "cumulative_payables"})
+                            {"overdue_and_partial": "cumulative_payables"}).where(F.col("__m") >= lo)
     cogs = (period_ledger(spark, data_dir).where(F.col("hkont").startswith(PROFIT_CLASSES["cogs"]))
             .groupBy("bukrs", "hwaer", (F.col("fiscal_year") * 12 + F.col("fiscal_period") - 1).alias("__m"))
             .agg(F.sum("amount").cast("decimal(38,2)").alias("cogs")))
@@ -727,7 +731,8 @@ j AS (SELECT c.*, t.target_currency, CASE WHEN c.hwaer = t.target_currency THEN
       FROM c CROSS JOIN t LEFT JOIN d ON d.kurst = 'M' AND d.mandt = c.mandt AND d.fcurr = c.hwaer
         AND d.tcurr = t.target_currency AND d.date = {_AS_OF} AND d.fcurr <> d.tcurr)
 SELECT bukrs, kunnr, hwaer, target_currency, n_overdue_items, overdue_local, doubtful_local,
-       CAST(overdue_local AS DOUBLE) * rate AS overdue, CAST(coalesce(doubtful_local, 0) AS DOUBLE) * rate AS doubtful,
+       CAST({_shift_sql("overdue_local", "hwaer")} AS DOUBLE) * rate AS overdue,
+       CAST(coalesce({_shift_sql("doubtful_local", "hwaer")}, 0) AS DOUBLE) * rate AS doubtful,
        rate IS NULL AS conversion_missing
 FROM j
 """

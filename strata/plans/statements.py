@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.columns import shift_decimals
 from strata.operators import hierarchy
 from strata.operators.dense import densify_running
 from strata.operators.joins import maybe_broadcast
@@ -93,9 +94,10 @@ def financial_statement(spark: SparkSession, data_dir: str, start=SPAN_START, en
                 .agg(F.sum("amount").cast("decimal(38,2)").alias("amount")))
     s, e = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
     lo, hi = s.year * 12 + s.month - 1, e.year * 12 + e.month - 1
-    dense = densify_running(per_node.where(F.col("__m").between(lo, hi)),
+    # Earlier postings count in the cumulative amount, as an opening balance.
+    dense = densify_running(per_node.where(F.col("__m") <= hi),
                             ["node", "level", "statement", "bukrs", "hwaer"], "__m", hi,
-                            {"amount": "cumulative_amount"})
+                            {"amount": "cumulative_amount"}).where(F.col("__m") >= lo)
     return dense.select("node", "level", "statement", "bukrs", "hwaer",
                         (F.col("__m") / 12).cast("int").alias("fiscal_year"),
                         (F.col("__m") % 12 + 1).cast("int").alias("fiscal_period"),
@@ -114,7 +116,9 @@ def balance_sheet_and_pnl(spark: SparkSession, data_dir: str, targets=tuple(TARG
     """Statement nodes per language, each period converted at its closing rate, then accumulated.
 
     Converting each period at its own closing rate and summing afterwards is
-    what keeps a balance sheet additive across periods.
+    what keeps a balance sheet additive across periods.  Converted amounts are
+    corrected for the currency's decimals.  ``conversion_missing`` stays set from
+    the first period whose amount has no rate, since later totals lack it.
     """
     fs = financial_statement(spark, data_dir)
     rates = period_fx_rates(spark, data_dir).where(F.col("mandt") == client).select(
@@ -123,15 +127,16 @@ def balance_sheet_and_pnl(spark: SparkSession, data_dir: str, targets=tuple(TARG
     fanned = fs.withColumn("target_currency", F.explode(F.array(*[F.lit(t) for t in targets])))
     conv = fanned.join(maybe_broadcast(rates), ["hwaer", "target_currency", "fiscal_year", "fiscal_period"], "left")
     rate = F.when(F.col("hwaer") == F.col("target_currency"), F.lit(1.0)).otherwise(F.col("closing_rate"))
-    conv = conv.withColumn("converted", F.col("amount").cast("double") * rate)
+    conv = conv.withColumn("converted", shift_decimals("amount", "hwaer", precision=38).cast("double") * rate)
     from pyspark.sql.window import Window
     w = (Window.partitionBy("node", "bukrs", "hwaer", "target_currency")
          .orderBy("fiscal_year", "fiscal_period").rowsBetween(Window.unboundedPreceding, 0))
     conv = conv.withColumn("cumulative_converted", F.sum("converted").over(w))
+    conv = conv.withColumn("conversion_missing", F.max(rate.isNull() & (F.col("amount") != 0)).over(w))
     labelled = conv.join(F.broadcast(_texts(spark)), "node", "left")
     return labelled.select("language", "node", "node_text", "level", "statement", "bukrs", "hwaer",
                            "fiscal_year", "fiscal_period", "target_currency", "amount", "converted",
-                           "cumulative_converted", rate.isNull().alias("conversion_missing"))
+                           "cumulative_converted", "conversion_missing")
 
 
 def label_hierarchy(spark: SparkSession, data_dir: str, languages=("EN",)) -> DataFrame:

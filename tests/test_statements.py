@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from strata.plans import finance, statements
+from strata.plans import finance, refdata, statements
 from tests.conftest import rows_of
 
 
@@ -51,3 +51,11 @@ def test_payables_measures(spark, small_dir):
     assert float(ov) == -float(p.payable.astype(float).sum())
     dpo = finance.days_payable_outstanding(spark, small_dir)
     assert dpo.count() == dpo.select("bukrs", "hwaer", "month_start").distinct().count()
+
+
+def test_balance_sheet_corrects_decimals_before_converting(spark, small_dir):
+    yen = statements.balance_sheet_and_pnl(spark, small_dir).where("hwaer = 'JPY' and target_currency = 'EUR' and amount <> 0")
+    rates = refdata.period_fx_rates(spark, small_dir).where("mandt = '100' and fcurr = 'JPY' and tcurr = 'EUR'")
+    both = yen.join(rates, (yen.fiscal_year == rates.year) & (yen.fiscal_period == rates.month))
+    rows = both.select("amount", "closing_rate", "converted").where("closing_rate is not null").collect()
+    assert all(abs(r.converted - float(r.amount) * 100 * r.closing_rate) <= 1e-6 * abs(r.converted) for r in rows)
