@@ -152,7 +152,7 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFrame
     ``kept_text`` (remaining words joined by one blank) and ``kept_sha256``.
 
     The plan reads the texts' one exchange by ``doc_id`` twice: to locate the
-    phrases and to remove the words.
+    phrases and to remove the words; both are left joins, so that it is the same exchange.
     """
     if window_words <= PHRASE_WORDS:
         raise ValueError(f"a window needs more than {PHRASE_WORDS} words")
@@ -161,7 +161,7 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFrame
     recurring = phrases.groupBy("phrase").agg(F.sum("places").alias("n")).where("n > 1").select("phrase")
     by_doc = (phrases.select("doc_id", "phrase").join(recurring, "phrase", "left_semi")
               .groupBy("doc_id").agg(F.collect_list("phrase").alias("phrases")))
-    runs = docs.join(by_doc, "doc_id").select("doc_id", "text", "phrases").mapInArrow(_locate(window_words), _RUNS)
+    runs = docs.join(by_doc, "doc_id", "left").select("doc_id", "text", "phrases").mapInArrow(_locate(window_words), _RUNS)
 
     # Runs with equal words are one row; only the others are compared window by window.
     spans = runs.groupBy("phrase", "span").agg(F.count("*").alias("copies"), F.first("windows").alias("windows"))
