@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.languages import held_out
+from strata.llm.work import stored
 from strata.llm.words import _LOWER, CHUNK_BYTES, chunks, edges, signed, span_hashes, text_buffer
 from strata.sources.tables import read_table
 
@@ -94,21 +95,24 @@ def fit_non_negative(rows: np.ndarray, found: np.ndarray, toxic: np.ndarray, fea
     return w, float(bias)
 
 
-def train_toxicity(docs: DataFrame, sample: int = 3000, features: int = 2000) -> ToxicityModel:
-    """Learn from ``docs`` (``doc_id``, ``text``, ``toxic``), where ``toxic`` = 1 is confirmed.
+def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 3000, features: int = 2000) -> ToxicityModel:
+    """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``), where 1 is confirmed toxic.
 
-    About ``sample`` confirmed rows and twice as many of all rows, as unlabelled
-    ones, are used, chosen by a hash of ``doc_id``.  The prior is the toxic share of the rows with a label.
-    Features are the ``features`` word beginnings that mark confirmed texts
-    most clearly.  Without confirmed rows every score is 0.
+    About ``sample`` confirmed texts and twice as many of all texts, as unlabelled
+    ones, are used, chosen by a hash of ``doc_id``.  The prior is the toxic share
+    of the texts with a label.  Features are the ``features`` word beginnings that
+    mark confirmed texts most clearly.  Without confirmed texts every score is 0.
     """
-    counts = docs.agg(F.count("*").alias("rows"), F.count("toxic").alias("marked"), F.count_if(F.col("toxic") == 1).alias("toxic")).first()
+    marked = labels.where("toxic is not null").select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
+    counts = marked.agg(F.count("*").alias("marked"), F.count_if(F.col("toxic") == 1).alias("toxic")).first()
     nothing = ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), -30.0)
     if not counts["toxic"]:
         return nothing
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    confirmed = docs.where((F.col("toxic") == 1) & (draw < sample / counts["toxic"])).select("text", F.lit(True).alias("toxic"))
-    chosen = confirmed.union(docs.where(draw < 2 * sample / counts["rows"]).select("text", F.lit(False)))
+    # About ``sample`` ids, sent to all tasks so that no text is shuffled.
+    confirmed = marked.where((F.col("toxic") == 1) & (draw < sample / counts["toxic"])).select("doc_id")
+    chosen = stored(docs.join(F.broadcast(confirmed), "doc_id", "left_semi").select("text", F.lit(True).alias("toxic")).union(
+        docs.where(draw < 2 * sample / docs.count()).select("text", F.lit(False))), "toxicity_sample")
     sizes = {r["toxic"]: r["n"] for r in chosen.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return nothing
@@ -157,8 +161,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def scored_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score`` of ``docs``, learnt from the ``labels`` of those that are not held out."""
-    marked = docs.where(~held_out()).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id", "left")
-    return score_toxicity(docs, train_toxicity(marked))
+    return score_toxicity(docs, train_toxicity(docs.where(~held_out()).select("doc_id", "text"), labels))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

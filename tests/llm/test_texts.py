@@ -119,9 +119,9 @@ def test_toxicity_on_held_out_rows(spark):
             words[rng.randrange(40)] = rng.choice(["grumblehead", "grumbler", "snotfink"])
         rows.append((i, " ".join(words), int(toxic) if i % 5 else None, int(toxic)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, truth int")
-    scores = score_toxicity(docs.where("doc_id >= 400"), train_toxicity(docs.where("doc_id < 400"))).join(docs, "doc_id").collect()
+    scores = score_toxicity(docs.where("doc_id >= 400"), train_toxicity(docs.where("doc_id < 400"), docs)).join(docs, "doc_id").collect()
     assert np.mean([(r["score"] >= 0.3) == (r["truth"] == 1) for r in scores]) > 0.97
-    none = score_toxicity(_docs(spark, ODD), train_toxicity(docs.where("toxic = 0")))
+    none = score_toxicity(_docs(spark, ODD), train_toxicity(docs, docs.where("toxic = 0")))
     assert none.where("score < 0.3").count() == len(ODD)
 
 
