@@ -9,7 +9,8 @@ are compared on their full sets.
 Equal sets are one class, compared once.  Within a band, every class is first
 compared with one member only, so that a large group of copies yields one pair
 per member.  Then members that are still in different groups are compared with
-each other, which finds the links that the first comparison cannot show.
+each other, which finds the links that the first comparison cannot show: the
+likely links first, since every link found saves the comparisons within its group.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.work import components, stored, with_ids
@@ -105,14 +106,15 @@ def _sketched(ids: pa.Array, pending: list, bands: int, rows: int) -> pa.RecordB
         names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
 
-# Bits of the sketch that rules out pairs within a band, as 64-bit numbers, and how many of them differ
-# at most: 4.5 standard deviations over what is expected of the least similar links.
+# Bits of the sketch that orders and rules out pairs within a band, as 64-bit numbers.
 _WORDS = 16
+# Differing bits of likely links and of all links, in standard deviations over what the least similar links expect.
+_LIKELY, _ALL = 1.0, 4.5
 
 
-def _most_differing(percent: int) -> int:
+def _most_differing(percent: int, deviations: float) -> int:
     bits, odds = 64 * _WORDS, (1 - percent / 100) / 2
-    return int(bits * odds + 4.5 * (bits * odds * (1 - odds)) ** 0.5)
+    return int(bits * odds + deviations * (bits * odds * (1 - odds)) ** 0.5)
 
 
 def _bits(size: int):
@@ -156,6 +158,27 @@ def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
     return stored(both.mapInArrow(_confirm(size, percent), "a long, b long"), "near_copy_links")
 
 
+def _split_bands(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the bands that hold more than one group, each with its ``component``."""
+    placed = (shared.select("band", "a", "n_a").join(groups.withColumnRenamed("id", "a"), "a", "left")
+              .withColumn("component", F.coalesce("component", "a")))
+    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return stored(placed.join(split.select("band"), "band", "left_semi"), "near_copy_split")
+
+
+def _across(placed: DataFrame, sketched: DataFrame, near: Column, above: int, most: int) -> DataFrame:
+    """Pairs of different groups in one band whose sketches differ in more than ``above`` and up to ``most`` bits.
+
+    Each pair comes once, from the smallest band that it shares.
+    """
+    one = placed.join(sketched, "a").select("band", "a", "n_a", "component", "bands", *[F.col("bits")[i].alias(f"x{i}") for i in range(_WORDS)])
+    two = one.select("band", F.col("a").alias("b"), F.col("n_a").alias("n_b"), F.col("component").alias("other"),
+                     F.col("bands").alias("other_bands"), *[F.col(f"x{i}").alias(f"y{i}") for i in range(_WORDS)])
+    differing = F.expr(" + ".join(f"bit_count(x{i} ^ y{i})" for i in range(_WORDS)))
+    return (one.join(two, "band").where("a > b and component <> other").where(near).where(differing.between(above + 1, most))
+            .where("band = array_min(array_intersect(bands, other_bands))").select("a", "b"))
+
+
 def near_copy_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                      bands: int = 24, rows: int = 5) -> DataFrame:
     """Group documents linked by near-equal sets of ``shingle_words``-word runs.
@@ -190,24 +213,20 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     to_first = shared.where("a <> b").where(near).select("a", "b")
     links = _linked(to_first, docs, shingle_words, percent)
 
-    groups = components(links)
-    placed = (shared.select("band", "a", "n_a").join(groups.withColumnRenamed("id", "a"), "a", "left")
-              .withColumn("component", F.coalesce("component", "a")))
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = stored(placed.join(split.select("band"), "band", "left_semi"), "near_copy_split")
+    placed = _split_bands(shared, components(links))
     ids = stored(placed.select(F.col("a").alias("doc_id")).distinct(), "near_copy_split_ids")
-    sketched = stored(with_ids(docs, ids, "doc_id").mapInArrow(_bits(shingle_words), "a long, bits array<long>"), "near_copy_bits")
-    placed = placed.join(sketched, "a").select("band", "a", "n_a", "component", *[F.col("bits")[i].alias(f"x{i}") for i in range(_WORDS)])
-    other = placed.select("band", F.col("a").alias("b"), F.col("n_a").alias("n_b"), F.col("component").alias("other"),
-                          *[F.col(f"x{i}").alias(f"y{i}") for i in range(_WORDS)])
-    differing = F.expr(" + ".join(f"bit_count(x{i} ^ y{i})" for i in range(_WORDS)))
-    across = (placed.join(other, "band").where("a > b and component <> other").where(near)
-              .where(differing <= _most_differing(percent)).select("a", "b").distinct()
-              .join(to_first.distinct(), ["a", "b"], "left_anti"))
-    more = _linked(across, docs, shingle_words, percent)
+    sketched = stored(with_ids(docs, ids, "doc_id").mapInArrow(_bits(shingle_words), "a long, bits array<long>")
+                      .join(sketches.select(F.col("doc_id").alias("a"), "bands"), "a"), "near_copy_bits")
+    above = -1
+    for deviations in (_LIKELY, _ALL):
+        most = _most_differing(percent, deviations)
+        across = _across(placed, sketched, near, above, most).join(to_first.distinct(), ["a", "b"], "left_anti")
+        links = links.union(_linked(across, docs, shingle_words, percent))
+        if deviations < _ALL:
+            placed, above = _split_bands(shared, components(links)), most
 
     within = members.where("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
-    groups = components(links.union(more).union(within)).withColumnRenamed("id", "doc_id")
+    groups = components(links.union(within)).withColumnRenamed("id", "doc_id")
     return (sketches.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.expr("doc_id = component_id")))
