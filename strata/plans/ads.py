@@ -254,17 +254,18 @@ def changed_mappings(current: DataFrame, logged: DataFrame, key: str, value: str
 
 
 def matching_batches(texts: DataFrame, mapped: DataFrame | None = None, size: int = 50,
-                     buckets: int = 64, categories: list[str] | None = None) -> DataFrame:
+                     bucket_rows: int = 100_000, categories: list[str] | None = None) -> DataFrame:
     """Pack campaigns without a category mapping into JSON request batches of ``size``.
 
-    Campaigns are spread over hash buckets and numbered within each bucket,
-    so no global row numbering funnels all campaigns through one task.  Each
-    batch carries its campaigns (id and text) and, optionally, the category
-    list to choose from.
+    Campaigns are spread over hash buckets of about ``bucket_rows`` rows and
+    numbered within each bucket, so no global row numbering funnels all
+    campaigns through one task and only the last batch of a bucket is not
+    full.  Each batch carries its campaigns (id and text) and, optionally, the
+    category list to choose from.
     """
     todo = texts if mapped is None else texts.join(mapped.select("campaign_id").distinct(),
                                                    "campaign_id", "left_anti")
-    bucket = F.pmod(F.xxhash64("campaign_id"), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64("campaign_id"), F.lit(todo.count() // bucket_rows + 1))
     w = Window.partitionBy("__bucket").orderBy("campaign_id")
     numbered = todo.withColumn("__bucket", bucket).withColumn("__n", F.row_number().over(w) - 1)
     batched = numbered.withColumn("batch", F.concat_ws("-", F.col("__bucket").cast("string"),

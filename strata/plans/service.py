@@ -17,15 +17,18 @@ ORDER, DELIVERIES, INVOICE = "C", ("J", "T"), "M"
 def document_flow(links: DataFrame) -> DataFrame:
     """Order -> delivery -> invoice chains from document links.
 
-    ``links`` holds (vbelv, vbtyp_v, vbeln, vbtyp_n, rfmng): preceding
-    document and category, subsequent document and category, quantity.
+    ``links`` holds (vbelv, posnv, vbtyp_v, vbeln, posnn, vbtyp_n, rfmng):
+    preceding document, item and category, subsequent ones, and quantity.
+    Documents are chained item by item, since one delivery can hold several.
     Requiring the invoice makes the chain an inner join.
     """
     deliveries = links.where((F.col("vbtyp_v") == ORDER) & F.col("vbtyp_n").isin(*DELIVERIES)).select(
-        F.col("vbelv").alias("order"), F.col("vbeln").alias("delivery"), F.col("rfmng").alias("delivered"))
+        F.col("vbelv").alias("order"), F.col("posnv").alias("order_item"), F.col("vbeln").alias("delivery"),
+        F.col("posnn").alias("delivery_item"), F.col("rfmng").alias("delivered"))
     invoices = links.where((F.col("vbtyp_v").isin(*DELIVERIES)) & (F.col("vbtyp_n") == INVOICE)).select(
-        F.col("vbelv").alias("delivery"), F.col("vbeln").alias("invoice"), F.col("rfmng").alias("billed"))
-    return deliveries.join(invoices, "delivery", "inner")
+        F.col("vbelv").alias("delivery"), F.col("posnv").alias("delivery_item"), F.col("vbeln").alias("invoice"),
+        F.col("posnn").alias("invoice_item"), F.col("rfmng").alias("billed"))
+    return deliveries.join(invoices, ["delivery", "delivery_item"], "inner")
 
 
 def sales_fulfillment(orders: DataFrame, flow: DataFrame) -> DataFrame:
@@ -34,8 +37,8 @@ def sales_fulfillment(orders: DataFrame, flow: DataFrame) -> DataFrame:
     ``orders`` has (order, ordered).  Deliveries and invoices are summed per
     order before the join so that one order with many documents is one row.
     """
-    per_delivery = flow.groupBy("order", "delivery").agg(F.max("delivered").alias("delivered"),
-                                                         F.sum("billed").alias("billed"))
+    per_delivery = flow.groupBy("order", "order_item", "delivery", "delivery_item").agg(
+        F.max("delivered").alias("delivered"), F.sum("billed").alias("billed"))
     per_order = per_delivery.groupBy("order").agg(F.sum("delivered").alias("delivered"),
                                                   F.sum("billed").alias("billed"))
     z = F.lit(0)

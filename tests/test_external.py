@@ -50,9 +50,9 @@ def test_weather_daily_fill_and_weekly(spark):
 
 
 def test_documents_and_fulfilment(spark):
-    links = spark.createDataFrame([("O1", "C", "D1", "J", 5.0), ("D1", "J", "I1", "M", 5.0),
-                                   ("O1", "C", "D2", "J", 3.0), ("D2", "J", "I2", "M", 1.0)],
-                                  "vbelv string, vbtyp_v string, vbeln string, vbtyp_n string, rfmng double")
+    links = spark.createDataFrame([("O1", 1, "C", "D1", 1, "J", 5.0), ("D1", 1, "J", "I1", 1, "M", 5.0),
+                                   ("O1", 2, "C", "D1", 2, "J", 3.0), ("D1", 2, "J", "I1", 2, "M", 1.0)],
+                                  "vbelv string, posnv int, vbtyp_v string, vbeln string, posnn int, vbtyp_n string, rfmng double")
     flow = service.document_flow(links)
     orders = spark.createDataFrame([("O1", 10.0), ("O2", 4.0)], "order string, ordered double")
     got = {r.order: (r.delivered, r.billed, r.pending_delivery, r.pending_billing)

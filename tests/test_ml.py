@@ -1,5 +1,8 @@
+import datetime as dt
+
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -68,7 +71,8 @@ def test_recommendations_shape(spark, small_dir):
     assert overlap == 0
 
 
-def test_match_categories_brute_force(spark, small_dir):
+@pytest.mark.parametrize("block_rows", [10_000, 2])
+def test_match_categories_brute_force(spark, small_dir, block_rows):
     emb = [(r.vec_id, np.array(r.embedding, dtype=float), r.label)
            for r in spark.read.parquet(f"{small_dir}/embeddings.parquet").collect()]
     labels = sorted({e[2] for e in emb})
@@ -77,7 +81,8 @@ def test_match_categories_brute_force(spark, small_dir):
     items = {i: v / np.linalg.norm(v) for i, v, _ in emb}
     first = ml.match_items(
         spark.createDataFrame([(int(i), v.tolist()) for i, v in items.items()], "item_id bigint, vec array<double>"),
-        spark.createDataFrame([(str(k), v.tolist()) for k, v in cent.items()], "category string, vec array<double>"))
+        spark.createDataFrame([(str(k), v.tolist()) for k, v in cent.items()], "category string, vec array<double>"),
+        block_rows=block_rows)
     got = {}
     for r in first.collect():
         got.setdefault(r.item_id, []).append((r.category, r.weight))
@@ -97,12 +102,17 @@ def test_match_categories_weights_sum_to_one(spark, small_dir):
     assert sums and all(abs(r.s - 1) < 1e-9 for r in sums)
 
 
-def test_propensity_ranks_buyers_higher(spark, mid_dir):
-    scored = ml.purchase_propensity(spark, mid_dir).toPandas()
-    buyers = scored[scored.purchased]["propensity"].mean()
-    others = scored[~scored.purchased]["propensity"].mean()
-    assert scored.propensity.between(0, 1).all()
-    assert buyers > others
+def test_propensity_ranks_later_buyers_among_unseen_visitors(spark, mid_dir):
+    examples = ml.propensity_examples(flatten_web_events(spark, mid_dir), dt.date(2024, 1, 1), 366)
+    held_out = F.crc32(F.col("user_pseudo_id").cast("binary")) % 2 == 0
+    scored = ml.fit_propensity(examples.where(~held_out)).transform(examples.where(held_out))
+    assert BinaryClassificationEvaluator(labelCol="purchased").evaluate(scored) > 0.55
+
+
+def test_propensity_scores_every_visitor_once(spark, small_dir):
+    scored = [r.propensity for r in ml.purchase_propensity(spark, small_dir).collect()]
+    visitors = flatten_web_events(spark, small_dir).select("user_pseudo_id").where("user_pseudo_id is not null").distinct()
+    assert len(scored) == visitors.count() and all(0 <= p <= 1 for p in scored)
 
 
 def test_dense_ids_are_contiguous_and_stable(spark):

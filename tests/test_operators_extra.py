@@ -106,7 +106,7 @@ def test_api_extract_parsing(spark):
 
 def test_matching_batches(spark, small_dir):
     texts = ads.campaign_texts(spark, small_dir)
-    out = ads.matching_batches(texts, size=3, buckets=4).collect()
+    out = ads.matching_batches(texts, size=3, bucket_rows=4).collect()
     assert sum(r.n_campaigns for r in out) == texts.count()
     assert all(r.n_campaigns <= 3 for r in out)
 
