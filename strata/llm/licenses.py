@@ -2,20 +2,26 @@
 
 Documents are cut into lines, paragraphs and whole texts.  A part is compared
 only with templates of a size that could still reach the threshold, and only
-through the bigrams it shares with them.  Most texts are put aside earlier: they
-hold none of the telling words without which no template can be matched.
+through the bigrams it shares with them.  Notices inside longer parts or across
+several are found as passages: stretches of words that begin and end with
+bigrams of a template.  Most texts are put aside earlier: they hold none of the
+telling words without which no template can be matched.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from strata.sources.tables import read_table
 
+_LINE, _PARAGRAPH = r"\n", r"\n[ \t\r]*\n"
+_PASSAGE = "doc_id long, unit string, part int, license string, template int, dice double, line int, paragraph int"
+
 _AS_IS = (
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO '
     "THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE "
@@ -70,11 +76,14 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def _pairs(words: Column) -> Column:
+    return F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)),
+                      lambda a, b: F.concat_ws(" ", a, b))
+
+
 def _bigrams(words: Column) -> Column:
     """Distinct pairs of neighbouring words; a single word stands alone."""
-    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)),
-                       lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.when(F.size(words) > 1, pairs).otherwise(words))
+    return F.array_distinct(F.when(F.size(words) > 1, _pairs(words)).otherwise(words))
 
 
 def telling_words(bigrams: list[list[str]], threshold: float) -> list[str]:
@@ -97,6 +106,72 @@ def telling_words(bigrams: list[list[str]], threshold: float) -> list[str]:
     return sorted(chosen)
 
 
+def _part_of(word: Column, pattern: str) -> Column:
+    """Number of the part of ``text`` that holds its ``word``-th word, counted from 0."""
+    def step(at: Column, body: Column) -> Column:
+        left = at["left"] - F.size(_words(body))
+        return F.when(at["left"] < 0, at).otherwise(F.struct(left.alias("left"), (at["part"] + (left >= 0).cast("int")).alias("part")))
+
+    return F.aggregate(F.split("text", pattern), F.struct(word.alias("left"), F.lit(0).alias("part")), step)["part"]
+
+
+def _passages(texts: DataFrame, known: list[Row], threshold: float) -> DataFrame:
+    """The stretches of words most similar to a template, wherever they begin and end.
+
+    A stretch only gains by taking in a neighbouring bigram of the template, so
+    those from the first of a run of such bigrams to the last of the same or a
+    later run are compared.  Bigrams that are not the template's count each time.
+    Of overlapping passages the one with most bigrams in common stays.
+    """
+    known = [r for r in known if r["pairs"] > 0]
+    if not known:
+        return texts.sparkSession.createDataFrame([], _PASSAGE)
+    templates = F.array(*[F.struct(
+        F.lit(r["license"]).alias("license"), F.lit(r["template"]).alias("template"), F.lit(r["size"]).alias("size"),
+        F.lit(math.ceil(r["size"] * threshold / (2 - threshold) - 1e-9)).alias("need"),
+        F.lit(int(r["pairs"] * (2 - threshold) / threshold)).alias("reach"),
+        F.array(*map(F.lit, r["bigrams"])).alias("bigrams")) for r in known])
+    every = sorted({b for r in known for b in r["bigrams"]})
+    hits = texts.select("doc_id", "text", F.filter(
+        F.transform(_pairs(_words(F.col("text"))), lambda b, i: F.struct(i.alias("at"), b.alias("bigram"))),
+        lambda h: h["bigram"].isin(every)).alias("hits"))
+    likely = hits.select("doc_id", "text", "hits", F.explode(F.filter(
+        templates, lambda t: F.size(F.array_intersect(F.col("hits.bigram"), t["bigrams"])) >= t["need"])).alias("t"))
+    own = likely.select("doc_id", "text", "t", F.filter("hits", lambda h: F.array_contains("t.bigrams", h["bigram"])).alias("own"))
+
+    def at(i: Column) -> Column:
+        return F.get(F.col("own.at"), i)
+
+    places = F.sequence(F.lit(0), F.size("own") - 1)
+    runs = own.select("doc_id", "text", "t", "own", F.filter(places, lambda i: (i == 0) | (at(i - 1) < at(i) - 1)).alias("firsts"),
+                      F.filter(places, lambda i: (i == F.size("own") - 1) | (at(i + 1) > at(i) + 1)).alias("lasts"))
+
+    def compared(first: Column, last: Column) -> Column:
+        both = F.size(F.array_distinct(F.slice(F.col("own.bigram"), first + 1, last - first + 1)))
+        foreign = at(last) - at(first) - (last - first)
+        return F.struct((2 * both / (both + foreign + F.col("t.size"))).alias("dice"), both.alias("both"),
+                        at(first).alias("first"), (at(last) + 1).alias("last"))
+
+    def best(first: Column, run: Column) -> Column:
+        ends = F.filter(F.slice("lasts", run + 1, F.col("t.reach")), lambda last: (
+            last - first + 1 >= F.col("t.need")) & (at(last) - at(first) < F.col("t.reach")))
+        return F.when(at(first + F.col("t.need") - 1) - at(first) < F.col("t.reach"),
+                      F.array_max(F.transform(ends, lambda last: compared(first, last))))
+
+    found = runs.select("doc_id", "text", "t.license", "t.template", F.explode(F.filter(
+        F.transform("firsts", best), lambda p: p["dice"] >= threshold)).alias("p"))
+    lines, paragraphs = (F.when(_part_of(F.col("p.first"), x) == _part_of(F.col("p.last"), x), _part_of(F.col("p.first"), x))
+                         for x in (_LINE, _PARAGRAPH))
+    ranked = found.select("doc_id", F.struct(
+        -F.col("p.both"), -F.col("p.dice"), "template", "license", F.col("p.first").alias("first"), F.col("p.last").alias("last"),
+        F.col("p.dice").alias("dice"), lines.alias("line"), paragraphs.alias("paragraph")).alias("p"))
+    listed = ranked.groupBy("doc_id").agg(F.array_sort(F.collect_list("p")).alias("all"))
+    apart = F.aggregate("all", F.slice("all", 1, 0), lambda kept, p: F.when(
+        F.exists(kept, lambda k: (k["first"] <= p["last"]) & (p["first"] <= k["last"])), kept).otherwise(F.concat(kept, F.array(p))))
+    return listed.select("doc_id", F.explode(apart).alias("p")).select(
+        "doc_id", F.lit("passage").alias("unit"), F.col("p.first").alias("part"), "p.license", "p.template", "p.dice", "p.line", "p.paragraph")
+
+
 def scan_licenses(docs: DataFrame, templates: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Parts of documents whose wording is that of a licence template.
 
@@ -106,12 +181,16 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, threshold: float = 0.8)
     Returns ``doc_id``, ``unit`` (``line``, ``paragraph``, ``text``), ``part``,
     ``license``, ``template`` and ``dice``, the share of bigrams in common, for
     the most similar template of each part at ``threshold`` or more; of equally
-    similar ones the smallest number.  Null and empty texts match nothing.
+    similar ones the smallest number.  A notice that is no such part, but lies in
+    a longer one or runs over several, is a ``passage``, and ``part`` the number of
+    its first word.  Null and empty texts match nothing.
     """
     bounds = (threshold / (2 - threshold), (2 - threshold) / threshold)
-    known = templates.select("license", "template", _bigrams(_words(F.col("text"))).alias("bigrams")).select(
-        "license", "template", F.size("bigrams").alias("size"), "bigrams")
-    wording = [r["bigrams"] for r in known.select("bigrams").where("size > 0").collect()]
+    known = templates.select("license", "template", _words(F.col("text")).alias("words")).select(
+        "license", "template", (F.size("words") - 1).alias("pairs"), _bigrams(F.col("words")).alias("bigrams")).select(
+        "license", "template", "pairs", F.size("bigrams").alias("size"), "bigrams")
+    notices = known.where("size > 0").collect()
+    wording = [r["bigrams"] for r in notices]
     least, most = min(map(len, wording), default=1), max(map(len, wording), default=0)
     telling = "(?<![a-z0-9])(?:" + "|".join(map(re.escape, telling_words(wording, threshold))) + ")"
 
@@ -120,9 +199,10 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, threshold: float = 0.8)
             F.lit(unit).alias("unit"), i.alias("part"), body.alias("body")))
         return F.filter(each, lambda p: p["body"].rlike(several)) if several else each
 
-    units = docs.where(F.lower("text").rlike(telling)).select("doc_id", F.explode(F.concat(
-        parts("line", r"\n", None), parts("paragraph", r"\n[ \t\r]*\n", r"\S[^\n]*\n"),
-        parts("text", r"\z", r"\n[ \t\r]*\n"))).alias("p")).where(
+    texts = docs.where(F.lower("text").rlike(telling))
+    units = texts.select("doc_id", F.explode(F.concat(
+        parts("line", _LINE, None), parts("paragraph", _PARAGRAPH, r"\S[^\n]*\n"),
+        parts("text", r"\z", _PARAGRAPH))).alias("p")).where(
         F.lower("p.body").rlike(telling)).select("doc_id", "p.unit", "p.part", _words(F.col("p.body")).alias("words"))
     # A part has at least as many words as distinct bigrams, so short ones go before bigrams are built.
     sized = (units.where(F.size("words") >= F.lit(least * bounds[0])).select("doc_id", "unit", "part", _bigrams(F.col("words")).alias("bigrams"))
@@ -132,9 +212,17 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, threshold: float = 0.8)
     shared = (ours.join(F.broadcast(theirs), "bigram")
               .where(F.col("n").between(F.col("size") * bounds[0], F.col("size") * bounds[1]))
               .groupBy("doc_id", "unit", "part", "n", "license", "template", "size").agg(F.count("*").alias("both")))
-    return (shared.withColumn("dice", 2 * F.col("both") / (F.col("n") + F.col("size"))).where(F.col("dice") >= threshold)
-            .groupBy("doc_id", "unit", "part").agg(F.max(F.struct("dice", (-F.col("template")).alias("order"), "license")).alias("best"))
-            .select("doc_id", "unit", "part", "best.license", (-F.col("best.order")).alias("template"), "best.dice"))
+    whole = (shared.withColumn("dice", 2 * F.col("both") / (F.col("n") + F.col("size"))).where(F.col("dice") >= threshold)
+             .groupBy("doc_id", "unit", "part").agg(F.max(F.struct("dice", (-F.col("template")).alias("order"), "license")).alias("best"))
+             .select("doc_id", "unit", "part", "best.license", (-F.col("best.order")).alias("template"), "best.dice",
+                     F.lit(None).cast("int").alias("line"), F.lit(None).cast("int").alias("paragraph")))
+    # A passage within a part of the same licence is that part's notice.
+    found = whole.union(_passages(texts.select("doc_id", "text"), notices, threshold)).groupBy("doc_id", "license").agg(
+        F.collect_list(F.struct("unit", "part", "template", "dice", "line", "paragraph")).alias("all"))
+    return found.select("doc_id", "license", F.explode(F.filter("all", lambda p: (p["unit"] != "passage") | ~F.exists("all", lambda o: F.coalesce(
+        (o["unit"] == "text") | (o["unit"] == "line") & (o["part"] == p["line"])
+        | (o["unit"] == "paragraph") & (o["part"] == p["paragraph"]), F.lit(False))))).alias("p")).select(
+        "doc_id", "p.unit", "p.part", "license", "p.template", "p.dice")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

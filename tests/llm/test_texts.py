@@ -61,6 +61,18 @@ def test_licences(spark):
     assert got == {(0, "line", "MIT"), (1, "paragraph", "MIT"), (1, "text", "MIT")}
 
 
+def test_licences_within_longer_texts(spark):
+    mit = next(t for n, t in TEMPLATES if n == "MIT" and len(t) > 500)
+    blocks = mit.replace("conditions: ", "conditions:\n\n").replace("Software. THE", "Software.\n\nTHE")
+    prose = "This little tool for counting birds was written over many long winters"
+    texts = [f"# Birds\n\n{prose}.\n\n{blocks}\n\n" + " ".join(f"bird {i}" for i in range(200)),
+             f"{prose} and is released under the MIT License. {prose}.",
+             f"Released under the MIT License.\n{prose}; parts are released under the MIT License, too.",
+             f"{prose} and released under the bridge, the license of the software is not known.", *ODD]
+    got = sorted((r["doc_id"], r["unit"], r["part"], r["license"]) for r in scan_licenses(_docs(spark, texts), license_templates(spark)).collect())
+    assert got == [(0, "passage", 13, "MIT"), (1, "passage", 14, "MIT"), (2, "line", 0, "MIT"), (2, "passage", 19, "MIT")]
+
+
 def _plain_spans(text):
     kinds = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
