@@ -27,7 +27,7 @@ from strata.sources.tables import read_table
 # Words of the phrase that stands for a window.
 PHRASE_WORDS = 8
 _LOW = np.uint64((1 << 24) - 1)
-_RUNS = "doc_id long, phrase long, span long, start int, windows array<int>"
+_RUNS = "doc_id long, phrase long, span long, start int, windows array<long>"
 
 
 def _codes(hashes: np.ndarray) -> str:
@@ -106,11 +106,10 @@ def _locate(size: int):
                 spans = span_hashes(hashes, begins[first], begins[last - 1] + size)
                 lead = (picked - begins)[first].astype(np.uint64)
                 rows = np.searchsorted(part.first, begins[first], side="right") - 1
-                short = (contents >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[rows + part.row]), pa.array(signed(phrases[picked[first]])),
                      pa.array(signed(spans ^ lead)), pa.array((begins[first] - part.first[rows]).astype(np.int32)),
-                     pa.ListArray.from_arrays(pa.array(np.append(first, len(begins)), pa.int32()), pa.array(short))],
+                     pa.ListArray.from_arrays(pa.array(np.append(first, len(begins)), pa.int32()), pa.array(signed(contents)))],
                     names=["doc_id", "phrase", "span", "start", "windows"])
     return locate
 
@@ -165,8 +164,7 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFrame
 
     # Runs with equal words are one row; only the others are compared window by window.
     spans = runs.groupBy("phrase", "span").agg(F.count("*").alias("copies"), F.first("windows").alias("windows"))
-    each = spans.select("phrase", "span", "copies", F.posexplode("windows").alias("at", "window")).select(
-        "phrase", "span", "copies", "at", F.xxhash64("phrase", "window").alias("words"))
+    each = spans.select("phrase", "span", "copies", F.posexplode("windows").alias("at", "words"))
     shared = each.groupBy("words").agg(F.sum("copies").alias("n")).where("n > 1").select("words")
     single = (each.where("copies = 1").join(shared, "words", "left_semi")
               .groupBy("phrase", "span").agg(F.collect_list("at").alias("at")))

@@ -67,6 +67,13 @@ def test_repeated_passages_match_brute_force(spark, size):
     assert {tuple(r) for r in got} == want
 
 
+def test_passages_that_agree_in_half_their_hash_stay(spark):
+    phrase = " ".join(f"p0{k}" for k in range(8))
+    texts = [f"{phrase} t85622", f"{phrase} t41376"]  # the upper 32 bits of their hashes are equal
+    got = drop_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 9).collect()
+    assert {r["doc_id"]: r["kept_text"] for r in got} == dict(enumerate(texts))
+
+
 @pytest.mark.parametrize("shard_size", [20, 1000])
 def test_near_vectors_match_brute_force(spark, shard_size):
     rng = np.random.default_rng(5)
