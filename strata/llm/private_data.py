@@ -29,8 +29,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-# Identifier-like: letters and digits, eight or more, three digits at least.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z0-9]*[0-9])[A-Za-z0-9]{8,64}(?![A-Za-z0-9])")
+# Letters and digits, also in groups, with a digit.  Only the start of a run of groups can begin a match.
+_GROUPS = re.compile(r"(?<![A-Za-z0-9])(?<![A-Za-z0-9][./-])(?=[A-Za-z]*+(?:[./-][A-Za-z]++)*+[./-]?[0-9])"
+                     r"[A-Za-z0-9]++(?:[./-][A-Za-z0-9]++)*+")
+# What may stand between the parts of one identifier besides that.
+_BETWEEN = re.compile(r"\)?[\x20./-]?\(?")
 _BEFORE = 2
 _SPAN = "struct<start: int, end: int, kind: string>"
 _FOUND = "struct<start: int, end: int, pattern: string, instance: string, seed: boolean>"
@@ -79,6 +82,37 @@ def _pattern(text: str, start: int) -> str:
     return _DIGIT.sub("0", " ".join(before[-_BEFORE:]))
 
 
+def _candidates(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int, str]]:
+    """Start, end and digest of all that could be an identifier: three digits or more, outside the ``taken`` spans.
+
+    Parts of two characters or more may belong together over a blank or bracket.
+    Where an identifier begins among them is open, so each part begins a candidate.
+    """
+    runs, known, low = [], iter(taken), (0, 0)
+    for m in _GROUPS.finditer(text):
+        start, end = m.span()
+        while low and low[1] <= start:
+            low = next(known, None)
+        if low and end > low[0]:
+            continue
+        last = runs[-1][-1] if runs else None
+        if (last and start - last[1] <= 3 and min(end - start, last[1] - last[0]) > 1 and _BETWEEN.fullmatch(text, last[1], start)
+                and not (low and low[0] < start)):
+            runs[-1].append((start, end))
+        else:
+            runs.append([(start, end)])
+    found = []
+    for run in runs:
+        stop, digits, digest = run[-1][1], 0, b""
+        for start, end in reversed(run):
+            digits += sum(map(str.isdigit, text[start:end]))
+            digest = hashlib.blake2b(text[start:end].encode() + b" " + digest, digest_size=12).digest()
+            if digits >= 3:
+                opened = text[start - 1:start] == "(" and text[end:end + 1] == ")"
+                found.append((start - opened, max(stop, end + opened), digest.hex()))
+    return found
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("doc_id", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))),
                         ("found", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("pattern", pa.string()),
@@ -89,17 +123,11 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = text.as_py() or ""
             base = base_spans(text)
             spans.append([{"start": s, "end": e, "kind": k} for s, k, e in base])
-            seen = [(s, e, True) for s, _, e in base]
+            seen = [(s, e, hashlib.blake2b(text[s:e].encode(), digest_size=12).hexdigest(), True) for s, _, e in base]
             if _DIGIT.search(text):
-                taken = iter(sorted((s, e) for s, _, e in base))
-                low = next(taken, None)
-                for m in _CANDIDATE.finditer(text):
-                    while low and low[1] <= m.start():
-                        low = next(taken, None)
-                    if (not low or m.end() <= low[0]) and sum(map(str.isdigit, m[0])) >= 3:
-                        seen.append((m.start(), m.end(), False))
-            found.append([{"start": s, "end": e, "pattern": _pattern(text, s), "seed": seed,
-                           "instance": hashlib.blake2b(text[s:e].encode(), digest_size=12).hexdigest()} for s, e, seed in seen])
+                seen += [(*c, False) for c in _candidates(text, sorted((s, e) for s, _, e in base))]
+            found.append([{"start": s, "end": e, "pattern": _pattern(text, s), "seed": seed, "instance": instance}
+                          for s, e, instance, seed in seen])
         yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(spans, schema.field(1).type),
                                           pa.array(found, schema.field(2).type)], schema=schema)
 
@@ -136,7 +164,8 @@ def find_private_data(docs: DataFrame, rounds: int = 3, least: float = 0.5, supp
         _scan, f"doc_id long, spans array<{_SPAN}>, found array<{_FOUND}>"), "private_spans")
     found = scanned.select("doc_id", F.explode("found").alias("f")).select("doc_id", "f.*")
     patterns = confident_patterns(found.select("pattern", "instance", "seed"), rounds, least, support)
-    more = (found.where("not seed").join(patterns, "pattern", "left_semi")
+    # Candidates with the same end are parts of one; the longest that a pattern introduces counts.
+    more = (found.where("not seed").join(patterns, "pattern", "left_semi").groupBy("doc_id", "end").agg(F.min("start").alias("start"))
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", F.lit("id").alias("kind"))).alias("ids")))
     joined = scanned.select("doc_id", F.col("spans").alias("base")).join(more, "doc_id", "left")
     return joined.select("doc_id", "base", F.when(F.col("ids").isNull(), F.col("base")).otherwise(

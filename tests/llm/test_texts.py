@@ -108,6 +108,17 @@ def test_context_finds_unseen_identifiers(spark):
     assert [masked[i] for i in range(14, len(texts))] == ODD
 
 
+def test_context_finds_grouped_and_short_identifiers(spark):
+    # Invented addresses and numbers.
+    ids = ["555-123-4567", "(743) 555-3824", "123-45-6789", "1234 5678 90", "AB-1234", "K7712", "12/345/678", "9" * 70]
+    texts = [f"you can reach me at user{i}@mail.example now" for i in range(12)]
+    other = str.maketrans("0123456789", "1234567890")
+    texts += [f"you can reach me at {x} now" for x in ids] + [f"the shelf holds {x.translate(other)} now" for x in ids] + ["12 345 " * 20_000 + "a.b--" * 20_000]
+    rows = {r["doc_id"]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"]] for r in find_private_data(_docs(spark, texts)).collect()}
+    assert [rows[12 + i] for i in range(len(ids))] == [[x] for x in ids]
+    assert not any(rows[12 + len(ids) + i] for i in range(len(ids) + 1))
+
+
 def test_languages_on_held_out_rows(spark):
     rng = random.Random(2)
     stems = {"aa": ["tho", "ing", "wha", "ked"], "bb": ["ción", "que", "los", "ado"], "cc": ["sch", "ung", "ein", "zu"]}
