@@ -1,9 +1,10 @@
 """Benchmark items leaked into documents, re-parameterised copies included.
 
 Both sides are brought to a canonical template: numbers, names and units become
-typed placeholders.  Windows of a template are looked up in every document; a
-document that holds most windows of an item is aligned with it, and the values
-in its slots must map onto the item's values consistently.
+typed placeholders, a name of several words one.  Windows of the words and of the
+template are looked up in every document; a document that holds most windows of
+an item, or a long unbroken run of them, is aligned with it, and the values in
+its slots must map onto the item's values consistently.
 """
 
 from __future__ import annotations
@@ -44,12 +45,20 @@ _UNIT_HASHES = np.sort(_hash_words(UNITS))
 
 @dataclass
 class Canonical:
-    """Tokens of consecutive texts: ``plain`` word hashes, ``typed`` ones with slots replaced, and each text's first."""
+    """Tokens of consecutive texts: ``plain`` word hashes, ``typed`` ones with slots replaced, and each text's first.
+
+    In ``merged`` neighbouring names are one slot; ``values`` are the hashes of
+    its tokens' words, ``owner`` the merged token of each plain one.
+    """
 
     row: int
     plain: np.ndarray
     typed: np.ndarray
     first: np.ndarray
+    merged: np.ndarray
+    values: np.ndarray
+    owner: np.ndarray
+    merged_first: np.ndarray
 
 
 def canonical(column: pa.Array) -> Iterator[Canonical]:
@@ -75,20 +84,36 @@ def canonical(column: pa.Array) -> Iterator[Canonical]:
             after = np.append(False, number[:-1])
             typed[after & (_UNIT_HASHES[np.minimum(np.searchsorted(_UNIT_HASHES, plain), len(UNITS) - 1)] == plain)] = _UNIT
             typed[number] = _NUMBER
-        yield Canonical(low, plain, typed, np.searchsorted(starts, own))
+        first = np.searchsorted(starts, own)
+        head = np.ones(len(starts), dtype=bool)
+        head[1:] = (typed[1:] != _NAME) | (typed[:-1] != _NAME)
+        head[first[first < len(starts)]] = True
+        heads = np.flatnonzero(head)
+        stops = ends[np.append(heads[1:], len(starts)) - 1] if len(heads) else heads
+        yield Canonical(low, plain, typed, first, typed[heads], span_hashes(_LOWER[part], starts[heads], stops),
+                        np.cumsum(head) - 1, np.searchsorted(heads, first))
 
 
 @dataclass
-class Items:
-    """Benchmark items with their template windows, as sorted hashes with the item and place of each."""
+class Windows:
+    """Sorted hashes of item windows with the item, the number of the window in it and the token it begins at."""
 
-    ids: np.ndarray
-    plain: list[np.ndarray]
-    typed: list[np.ndarray]
-    counts: np.ndarray
     keys: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    begin: np.ndarray
+
+
+@dataclass
+class Items:
+    """Benchmark items: for plain and for merged tokens the values, the templates and the windows."""
+
+    ids: np.ndarray
+    values: tuple[list[np.ndarray], list[np.ndarray]]
+    typed: tuple[list[np.ndarray], list[np.ndarray]]
+    counts: np.ndarray
+    windows: tuple[Windows, Windows]
+    widths: list[int]
 
 
 def _window_keys(tokens: np.ndarray, begins: np.ndarray, size: int) -> np.ndarray:
@@ -101,7 +126,8 @@ def compile_items(ids: list[int], texts: list[str | None], size: int) -> Items:
     Windows in which slots outnumber words say too little and are left out,
     unless the item has no others.
     """
-    plain, typed, keys, items, places, counts = [], [], [], [], [], []
+    values, typed, counts, widths = ([], []), ([], []), [], {size}
+    found: tuple[list, list] = ([], [])
     for part in canonical(pa.array(texts, pa.string())):
         for a, b in zip(part.first[:-1], part.first[1:]):
             p, t = part.plain[a:b], part.typed[a:b]
@@ -110,16 +136,27 @@ def compile_items(ids: list[int], texts: list[str | None], size: int) -> Items:
             slots = np.append(0, np.cumsum(t <= _UNIT))
             telling = begins[2 * (slots[begins + width] - slots[begins]) < width] if width else begins
             begins = telling if len(telling) else begins
-            plain.append(p)
-            typed.append(t)
+            m = slice(part.owner[a], part.owner[b - 1] + 1) if width else slice(0, 0)
+            merged, short = part.merged[m], min(size, m.stop - m.start)
+            # A name at the end may leave fewer merged tokens than a window has; the last window stands for those.
+            at = np.minimum(part.owner[begins + a] - m.start, len(merged) - short) if width else begins
+            filled = np.append(0, np.cumsum(merged <= _UNIT))
+            says = (2 * (filled[at + short] - filled[at]) < short) | (not len(telling) and len(merged) == len(p))
+            for kind, tokens, own, to, places in ((0, p, begins, width, np.arange(len(begins))), (1, merged, at[says], short, np.flatnonzero(says))):
+                found[kind].append((_window_keys(tokens, own, to), np.full(len(own), len(counts)), places, own))
+                if len(own):
+                    widths.add(to)
+            values[0].append(p)
+            values[1].append(part.values[m])
+            typed[0].append(t)
+            typed[1].append(merged)
             counts.append(len(begins))
-            for tokens in (p, t):
-                keys.append(_window_keys(tokens, begins, width))
-                items.append(np.full(len(begins), len(plain) - 1))
-                places.append(begins)
-    keys, items, places = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (keys, items, places))
-    order = np.argsort(keys, kind="stable")
-    return Items(np.array(ids, dtype=np.int64), plain, typed, np.array(counts), keys[order], items[order], places[order])
+    tables = []
+    for rows in found:
+        columns = [np.concatenate(x) for x in zip(*rows)] if rows else [np.zeros(0, np.int64)] * 4
+        order = np.argsort(columns[0], kind="stable")
+        tables.append(Windows(*[x[order] for x in columns]))
+    return Items(np.array(ids, dtype=np.int64), values, typed, np.array(counts), (tables[0], tables[1]), sorted(widths))
 
 
 def _consistent(known: np.ndarray, own: np.ndarray, typed: np.ndarray) -> float:
@@ -134,41 +171,57 @@ def _consistent(known: np.ndarray, own: np.ndarray, typed: np.ndarray) -> float:
     return sum(best.values()) / len(slots)
 
 
-def _matches(items: Items, part: Canonical, size: int, coverage: float, consistency: float) -> Iterator[tuple[int, int, float, float]]:
+def _longest_run(places: set[int]) -> int:
+    """Most consecutive numbers."""
+    best = 0
+    for low in places:
+        if low - 1 not in places:
+            high = low
+            while high in places:
+                high += 1
+            best = max(best, high - low)
+    return best
+
+
+def _matches(items: Items, part: Canonical, size: int, coverage: float, consistency: float, run: int) -> Iterator[tuple[int, int, float, float]]:
     """Row, item number, share of windows found and slot consistency of each leak."""
-    found: dict[tuple[int, int], dict[int, int]] = defaultdict(dict)
-    short = sorted({len(p) for p in items.plain if 0 < len(p) < size})
-    for width in [*short, size]:
-        begins = windows(part.first, width)
-        for tokens in (part.plain, part.typed):
+    # By row and item: the windows found, by kind of token and by how far the item is shifted.
+    found: dict[tuple[int, int], dict[tuple[int, int], set[int]]] = defaultdict(lambda: defaultdict(set))
+    streams = ((part.plain, part.first), (part.merged, part.merged_first))
+    for kind, (tokens, first) in enumerate(streams):
+        known = items.windows[kind]
+        for width in items.widths if len(known.keys) else ():
+            begins = windows(first, width)
             keys = _window_keys(tokens, begins, width)
-            low = np.searchsorted(items.keys, keys)
-            hit = np.flatnonzero(items.keys[np.minimum(low, len(items.keys) - 1)] == keys)
-            for i, k in zip(hit.tolist(), low[hit].tolist()):
-                row = int(np.searchsorted(part.first, begins[i], side="right")) - 1
-                while k < len(items.keys) and items.keys[k] == keys[i]:
-                    found[row, int(items.item[k])].setdefault(int(items.place[k]), int(begins[i]))
+            low = np.searchsorted(known.keys, keys)
+            hit = np.flatnonzero(known.keys[np.minimum(low, len(known.keys) - 1)] == keys)
+            rows = np.searchsorted(first, begins[hit], side="right") - 1
+            for i, k, row in zip(hit.tolist(), low[hit].tolist(), rows.tolist()):
+                while k < len(known.keys) and known.keys[k] == keys[i]:
+                    found[row, int(known.item[k])][kind, int(begins[i] - known.begin[k])].add(int(known.place[k]))
                     k += 1
-    for (row, item), places in found.items():
-        share = len(places) / items.counts[item]
-        if share < coverage:
+    for (row, item), shifts in found.items():
+        share = len(set().union(*shifts.values())) / items.counts[item]
+        if share < coverage and max(map(_longest_run, shifts.values())) < run - size + 1:
             continue
         # The item lies in the document where most windows put its start.
-        shift = Counter(at - place for place, at in places.items()).most_common(1)[0][0]
-        low, high = max(shift, part.first[row]), min(shift + len(items.plain[item]), part.first[row + 1])
-        same = _consistent(items.plain[item][low - shift:high - shift], part.plain[low:high], items.typed[item][low - shift:high - shift])
+        kind, shift = max(shifts, key=lambda x: len(shifts[x]))
+        values, typed, first = items.values[kind][item], items.typed[kind][item], streams[kind][1]
+        own = part.values if kind else part.plain
+        low, high = max(shift, first[row]), min(shift + len(values), first[row + 1])
+        same = _consistent(values[low - shift:high - shift], own[low:high], typed[low - shift:high - shift])
         if same >= consistency:
             yield row + part.row, item, share, same
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 5, coverage: float = 0.8, consistency: float = 0.8,
-               block_items: int = 20_000) -> DataFrame:
+               block_items: int = 20_000, run: int = 13) -> DataFrame:
     """Documents that hold a benchmark item, literally or with other numbers, names and units.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``.  A leak holds at least ``coverage`` of the item's windows of
-    ``window`` tokens, and at least ``consistency`` of its slots map one value to
-    one value.  Returns ``doc_id``, ``item_id``, ``coverage`` and ``consistency``, a
+    ``window`` tokens or ``run`` tokens of it without a break, and at least
+    ``consistency`` of its slots map one value to one value.  Returns ``doc_id``, ``item_id``, ``coverage`` and ``consistency``, a
     row for each pair; repeated items each count.  Null, empty and blank texts
     neither leak nor are leaked.  The items are looked up in blocks of
     ``block_items``, so that what each task holds is bounded.
@@ -184,9 +237,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 5, coverage:
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, leaks = batch.column("doc_id").to_pylist(), []
-                if len(shared.value.keys):
+                if len(shared.value.windows[0].keys):
                     for part in canonical(batch.column("text")):
-                        leaks += _matches(shared.value, part, window, coverage, consistency)
+                        leaks += _matches(shared.value, part, window, coverage, consistency, run)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([ids[x[0]] for x in leaks], pa.int64()), pa.array([int(shared.value.ids[x[1]]) for x in leaks], pa.int64()),
                      pa.array([float(x[2]) for x in leaks], pa.float64()), pa.array([float(x[3]) for x in leaks], pa.float64())],

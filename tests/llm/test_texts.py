@@ -159,6 +159,17 @@ def test_leaks_with_other_values(spark):
     assert find_leaks(_docs(spark, texts), benchmark, block_items=1).count() == 3
 
 
+def test_leaks_with_longer_names_and_in_part(spark):
+    item = ("every week Alice sells some of the fresh eggs from her farm and then Robert carries all the others "
+            "to a shop in town where they cost 3 dollars each")
+    renamed = item.replace("Alice", "Mary Ann").replace("Robert", "John Paul Smith")
+    quote = " ".join(item.split()[:19])
+    texts = ["so " + renamed + " then", "they say " + quote + " but nothing else", "they say " + " ".join(item.split()[:8]) + " but not more",
+             "Mary Ann Smith Went To Town", *ODD]
+    benchmark = spark.createDataFrame([(5, item), (6, "ALICE BUYS EGGS AND SELLS THEM")], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in find_leaks(_docs(spark, texts), benchmark).collect()} == {(0, 5), (1, 5)}
+
+
 def test_shards_are_even_and_numbered(spark):
     rng = random.Random(8)
     rows = [(i, "same text" if i % 3 == 0 else None if i % 50 == 1 else "é" * rng.randrange(1, 400), f"s{i % 7 if i % 2 else 0}",
