@@ -110,6 +110,12 @@ def on_time(actual: str | Column, target: str | Column, as_of) -> Column:
             .otherwise(F.lit(False)))
 
 
+def all_true(flag: str | Column) -> Column:
+    """Aggregate of a three-valued flag: FALSE if any is, else NULL if any is, else TRUE."""
+    f = col(flag)
+    return F.when(F.count_if(~f) > 0, F.lit(False)).when(F.count_if(f.isNull()) == 0, F.lit(True))
+
+
 def strip_quotes(c: str | Column) -> Column:
     """Trim blanks and one layer of surrounding double quotes from landed text."""
     return F.btrim(F.trim(col(c)), F.lit('"'))

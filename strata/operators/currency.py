@@ -107,6 +107,23 @@ def convert(facts: DataFrame, daily: DataFrame, amount: str, currency: str, date
     return result.drop("__mandt", "__rm", "__rf", "__rt", "__rd", "__rate")
 
 
+def rates_by_currency(daily: DataFrame, targets: list[str], client: str, kurst: str = "M") -> DataFrame:
+    """One row per currency ``fcurr`` and ``date``, with ``rates``: the rate into each target by its code.
+
+    A report that needs every target joins this once and sums all targets in
+    one pass, instead of multiplying its rows by the targets.
+    """
+    quoted = daily.where((F.col("mandt") == client) & (F.col("kurst") == kurst) & F.col("tcurr").isin(targets))
+    return quoted.groupBy("fcurr", "date").agg(F.map_from_entries(F.collect_set(F.struct("tcurr", "rate"))).alias("rates"))
+
+
+def rate_into(target: str, currency: str | Column, rates: str | Column = "rates") -> Column:
+    """The rate from ``currency`` into ``target``: 1 for the same currency, NULL without a quote."""
+    c = F.col(currency) if isinstance(currency, str) else currency
+    r = F.col(rates) if isinstance(rates, str) else rates
+    return F.when(c == target, F.lit(1.0)).otherwise(F.try_element_at(r, F.lit(target)))
+
+
 def dated_rates(rates: DataFrame, as_of: dt.date | str, years: int = 20,
                 corporate: str = "USD") -> DataFrame:
     """Daily rates from dated conversion-rate records (iso_code, start_date, next_start_date, rate).

@@ -215,6 +215,37 @@ def overdue_receivables_by_customer(spark: SparkSession, data_dir: str, as_of=AS
                        "conversion_missing")
 
 
+INVOICE_TYPE, PAYMENT_TYPE = "RV", "DZ"
+
+
+def applied_payments(lines: DataFrame) -> DataFrame:
+    """Per payment document: cash received, and the customer invoices that it cleared.
+
+    ``lines`` are customer lines with a signed ``amount``.  Payment lines carry
+    the payment's number as their own, invoice lines as the clearing document,
+    so both meet under one key in a single aggregation and neither multiplies
+    the other.  Clearing documents that are no payments drop out.
+    """
+    paid, cleared = F.col("blart") == PAYMENT_TYPE, F.col("blart") == INVOICE_TYPE
+    total = "decimal(38,3)"
+    per_payment = lines.where(paid | (cleared & F.col("augbl").isNotNull())).groupBy(
+        "mandt", "bukrs", F.when(paid, F.col("belnr")).otherwise(F.col("augbl")).alias("belnr"), "hwaer").agg(
+        F.count_if(paid).alias("n_payment_lines"), F.sum(F.when(paid, -F.col("amount"))).cast(total).alias("received"),
+        F.count_distinct(F.when(cleared, F.struct("gjahr", "belnr"))).alias("n_invoices"),
+        F.coalesce(F.sum(F.when(cleared, F.col("amount"))), F.lit(0)).cast(total).alias("applied"),
+        F.min(F.when(cleared, F.col("budat"))).alias("first_invoice_date"))
+    return per_payment.where("n_payment_lines > 0").select(
+        "mandt", "bukrs", "belnr", "hwaer", "received", "n_invoices", "applied",
+        (F.col("received") - F.col("applied")).cast(total).alias("unapplied"), "first_invoice_date")
+
+
+def applied_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received, applied and unapplied cash per customer payment."""
+    lines = _lines(spark, data_dir).where((F.col("koart") == "D") & F.col("blart").isin(INVOICE_TYPE, PAYMENT_TYPE)).select(
+        *LINE_KEY, "blart", "hwaer", "budat", "augbl", signed(shift_decimals("dmbtr", "hwaer")).alias("amount"))
+    return applied_payments(lines.distinct())
+
+
 # ---------------------------------------------------------------- payables
 
 def payables_turnover(spark: SparkSession, data_dir: str, start=SPAN_START,
@@ -464,6 +495,17 @@ FROM ({_RECEIVABLES_SQL}) r WHERE shkzg = 'S'
 GROUP BY bukrs, kunnr, budat
 """
 
+APPLIED_RECEIVABLES_SQL = f"""
+WITH l AS (SELECT *, {_signed_sql(_shift_sql('dmbtr', 'hwaer'))} AS amount
+           FROM (SELECT DISTINCT * FROM journal_lines) d WHERE koart = 'D'),
+p AS (SELECT mandt, bukrs, belnr, hwaer, -sum(amount) AS received FROM l WHERE blart = 'DZ' GROUP BY ALL),
+i AS (SELECT mandt, bukrs, augbl, hwaer, count(DISTINCT (gjahr, belnr)) AS n, sum(amount) AS applied, min(budat) AS first
+      FROM l WHERE blart = 'RV' GROUP BY ALL)
+SELECT p.*, coalesce(n, 0) AS n_invoices, coalesce(applied, 0) AS applied, received - coalesce(applied, 0) AS unapplied,
+       first AS first_invoice_date
+FROM p LEFT JOIN i ON i.mandt = p.mandt AND i.bukrs = p.bukrs AND i.augbl = p.belnr AND i.hwaer = p.hwaer
+"""
+
 PAYABLES_TURNOVER_SQL = """
 WITH inv AS (SELECT DISTINCT * FROM journal_lines WHERE koart = 'K' AND blart = 'KR' AND shkzg = 'H'),
 comp AS (SELECT DISTINCT bukrs, hwaer FROM journal_lines),
@@ -637,11 +679,12 @@ def payables_overview(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFr
 
 
 def days_payable_outstanding(spark: SparkSession, data_dir: str, as_of=AS_OF, start=SPAN_START,
-                             end=SPAN_END) -> DataFrame:
+                             end=SPAN_END, ledger_id: str = "0L") -> DataFrame:
     """Cumulative overdue and partially paid payables x days in the month over cost of goods sold.
 
     Both sides are monthly aggregates per company; the running sum runs over
-    a dense month grid so idle months carry the balance.
+    a dense month grid so idle months carry the balance.  Goods sold are
+    taken from one ledger, since parallel ledgers repeat the same postings.
     """
     p = payables(spark, data_dir, as_of)
     start_d, end_d = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
@@ -653,7 +696,7 @@ def days_payable_outstanding(spark: SparkSession, data_dir: str, as_of=AS_OF, st
     # Earlier postings count in the running sum, as an opening balance.
     dense = densify_running(monthly, ["bukrs", "hwaer"], "__m", hi,
                             {"overdue_and_partial": "cumulative_payables"}).where(F.col("__m") >= lo)
-    cogs = (period_ledger(spark, data_dir).where(F.col("hkont").startswith(PROFIT_CLASSES["cogs"]))
+    cogs = (period_ledger(spark, data_dir).where((F.col("rldnr") == ledger_id) & F.col("hkont").startswith(PROFIT_CLASSES["cogs"]))
             .groupBy("bukrs", "hwaer", (F.col("fiscal_year") * 12 + F.col("fiscal_period") - 1).alias("__m"))
             .agg(F.sum("amount").cast("decimal(38,2)").alias("cogs")))
     month = F.make_date((F.col("__m") / 12).cast("int"), (F.col("__m") % 12 + 1).cast("int"), F.lit(1))
@@ -751,7 +794,7 @@ g AS (SELECT k.bukrs, k.hwaer, s.generate_series AS m FROM k, generate_series(k.
 f AS (SELECT g.*, coalesce(q.v, 0) AS v FROM g LEFT JOIN q ON q.bukrs = g.bukrs AND q.hwaer = g.hwaer AND q.m = g.m),
 r AS (SELECT *, sum(v) OVER (PARTITION BY bukrs, hwaer ORDER BY m ROWS UNBOUNDED PRECEDING) AS cum FROM f),
 c AS (SELECT bukrs, hwaer, fiscal_year * 12 + fiscal_period - 1 AS m, CAST(sum(amount) AS DECIMAL(38,2)) AS cogs
-      FROM ({PERIOD_LEDGER_SQL}) l WHERE starts_with(hkont, '00050') GROUP BY ALL),
+      FROM ({PERIOD_LEDGER_SQL}) l WHERE rldnr = '0L' AND starts_with(hkont, '00050') GROUP BY ALL),
 o AS (SELECT r.*, c.cogs, make_date(CAST(r.m // 12 AS INTEGER), CAST(r.m % 12 + 1 AS INTEGER), 1) AS month_start
       FROM r LEFT JOIN c ON c.bukrs = r.bukrs AND c.hwaer = r.hwaer AND c.m = r.m)
 SELECT bukrs, hwaer, month_start, CAST(v AS DECIMAL(38,2)) AS overdue_and_partial,

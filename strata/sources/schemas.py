@@ -65,6 +65,22 @@ DDL = {
     "contacts": (
         "id STRING, segment_name STRING, source_system_name STRING, name STRING, email STRING, "
         "phone_number STRING, postal_code STRING, is_processed BOOLEAN"),
+    "sales_documents": (
+        "mandt STRING, vbeln STRING, posnr STRING, vbtyp STRING, vgbel STRING, vgpos STRING, matnr STRING, "
+        "werks STRING, lfimg DECIMAL(13,3), lfdat DATE, wadat_ist DATE, podat DATE, lifsk STRING, aubel STRING, "
+        "aupos STRING, kunag STRING, fkdat DATE, fkimg DECIMAL(13,3), kzwi1 DECIMAL(15,2), netwr DECIMAL(15,2), "
+        "mwsbp DECIMAL(13,2), waerk STRING, fksto BOOLEAN"),
+    "materials": (
+        "matnr STRING, mtart STRING, prodh STRING, meins STRING, mhdhb INT, "
+        "prices ARRAY<STRUCT<werks: STRING, month_start: DATE, stprs: DECIMAL(11,2), verpr: DECIMAL(11,2), peinh: INT>>"),
+    "coded_objects": (
+        "object_type STRING, object_key STRING, parent STRING, stufe STRING, acct_from STRING, acct_to STRING, "
+        "alpha3 STRING, region STRING, texts ARRAY<STRUCT<langu: STRING, descript: STRING>>"),
+    "crm_records": (
+        "record_id STRING, record_type STRING, owner_id STRING, lead_source STRING, country STRING, "
+        "created_date TIMESTAMP, is_converted BOOLEAN, converted_date DATE, converted_opportunity_id STRING, "
+        "priority STRING, status STRING, is_closed BOOLEAN, closed_date TIMESTAMP, who_id STRING, what_id STRING, "
+        "subject STRING, activity_date DATE, end_date DATE"),
 }
 
 

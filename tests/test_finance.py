@@ -1,3 +1,6 @@
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
 from strata.plans import finance
@@ -13,6 +16,7 @@ CASES = [
     (finance.due_dates, finance.DUE_DATES_SQL),
     (finance.open_and_cleared_items, finance.OPEN_AND_CLEARED_ITEMS_SQL),
     (finance.receivables_aging, finance.RECEIVABLES_AGING_SQL),
+    (finance.applied_receivables, finance.APPLIED_RECEIVABLES_SQL),
     (finance.payments_aging_daily, finance.PAYMENTS_AGING_DAILY_SQL),
     (finance.payables_turnover, finance.PAYABLES_TURNOVER_SQL),
     (finance.cash_discount_utilization, finance.CASH_DISCOUNT_UTILIZATION_SQL),
@@ -27,3 +31,22 @@ CASES = [
 def test_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_payments_and_the_invoices_they_clear(spark):
+    """One payment clears two invoices, one nothing; an invoice cleared by a credit memo is in neither."""
+    day = dt.date(2024, 1, 1)
+    rows = [("P1", "DZ", -90, None), ("P1", "DZ", -30, None), ("I1", "RV", 50, "P1"), ("I1", "RV", 20, "P1"), ("I2", "RV", 30, "P1"),
+            ("P2", "DZ", -5, "P2"), ("I3", "RV", 7, "C1"), ("I4", "RV", 9, None)]
+    lines = spark.createDataFrame(
+        [("100", "1000", "2024", b, t, "EUR", day + dt.timedelta(i), c, Decimal(a)) for i, (b, t, a, c) in enumerate(rows)],
+        "mandt string, bukrs string, gjahr string, belnr string, blart string, hwaer string, budat date, augbl string, amount decimal(20,3)")
+    got = {r.belnr: (r.received, r.n_invoices, r.applied, r.unapplied, r.first_invoice_date) for r in finance.applied_payments(lines).collect()}
+    assert got == {"P1": (120, 2, 100, 20, dt.date(2024, 1, 3)), "P2": (5, 0, 0, 5, None)}
+
+
+def test_days_payable_take_goods_sold_from_one_ledger(spark, small_dir):
+    leading = finance.days_payable_outstanding(spark, small_dir)
+    other = finance.days_payable_outstanding(spark, small_dir, ledger_id="2L")
+    cost = lambda df: {(r.bukrs, r.hwaer, r.month_start): r.cogs for r in df.collect()}
+    assert any(cost(leading).values()) and cost(leading) != cost(other)
