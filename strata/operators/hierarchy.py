@@ -125,3 +125,33 @@ def prefix_hierarchy(codes: DataFrame, level_lengths: list[int], code: str = "co
         *cols,
         F.transform("__path", lambda s: s["__text"]).alias("texts"),
         F.array_join(F.transform("__path", lambda s: s["__prefix"]), "/").alias("path"))
+
+
+def nearest_prefixes(codes: DataFrame, code: str) -> DataFrame:
+    """For each code its ``parent`` and ``path``, from which other codes it starts with.
+
+    The parent is the longest such code, NULL for a top one; ``path`` lists all
+    of them from the shortest to the code itself.  Levels may be missing and
+    codes of one level may differ in length.  Codes meet their prefixes in an
+    equi join, one row per character at most.
+    """
+    own = codes.select(code).where(F.length(code) > 0).distinct()
+    prefixes = own.select(code, F.explode(F.transform(F.sequence(F.lit(1), F.length(code)), lambda n: F.substring(F.col(code), F.lit(1), n)))
+                          .alias("__prefix"))
+    found = prefixes.join(maybe_broadcast(own.select(F.col(code).alias("__prefix"))), "__prefix")
+    paths = found.groupBy(code).agg(F.array_sort(F.collect_list("__prefix")).alias("path"))
+    return paths.select(code, F.get("path", F.size("path") - 2).alias("parent"), "path")
+
+
+def interval_owner(values: DataFrame, value: str, ranges: DataFrame, low: str = "valfrom", high: str = "valto", digits: int = 5) -> DataFrame:
+    """Join each value with the range that holds it; values in no range keep NULLs.
+
+    Codes are zero-padded numbers of one length.  A range is listed under every
+    leading ``digits`` it touches, so that values find it by an equi join instead
+    of being compared with all ranges.
+    """
+    lead = lambda c: F.expr(f"try_cast(substring({c}, 1, {digits}) AS INT)")
+    listed = ranges.withColumn("__lead", F.explode(F.sequence(lead(low), lead(high))))
+    found = (values.withColumn("__lead", lead(value)).join(maybe_broadcast(listed), "__lead")
+             .where(F.col(value).between(F.col(low), F.col(high))).drop("__lead", low, high))
+    return values.join(found, value, "left")

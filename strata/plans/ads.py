@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from strata.functions.columns import safe_div
 from strata.operators import cdc, currency
+from strata.operators.joins import maybe_broadcast
 from strata.plans.refdata import daily_fx_rates
 from strata.plans.settings import DEFAULT_CLIENT, TARGET_CURRENCIES
-from strata.sources.sinks import VersionedTable
+from strata.sources.sinks import path_exists, replace_range, write_partitioned
 from strata.sources.tables import read_table
 
 REPORT_KEY = ["ad_id", "date_start", "country"]
@@ -172,22 +173,17 @@ def cross_media_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_media_metrics(ad_insights_upsert_latest(spark, data_dir), daily_fx_rates(spark, data_dir))
 
 
-def refresh_cross_media(spark: SparkSession, data_dir: str, target_root: str,
-                        as_of: dt.date, lookback_days: int = 28) -> int:
-    """Rewrite the last ``lookback_days`` days of the metrics table.
+def refresh_cross_media(spark: SparkSession, data_dir: str, path: str, as_of: dt.date, lookback_days: int = 28) -> None:
+    """Rewrite the last ``lookback_days`` days, ``as_of`` included, of the metrics table at ``path``.
 
-    The new version keeps the previous version's rows before the window and
-    takes freshly computed rows inside it; days of the window without fresh
-    rows disappear.  Partitioned by day.
+    The table is partitioned by day.  Earlier days keep their files; days of the
+    window without fresh rows become empty.  The first run writes all days up to ``as_of``.
     """
-    from strata.sources.sinks import replace_slice
-    table = VersionedTable(spark, target_root)
-    start = as_of - dt.timedelta(days=lookback_days)
-    fresh = cross_media_daily(spark, data_dir)
-    window = F.col("date_start") >= F.lit(start)
-    if table.current_version() is not None:
-        fresh = replace_slice(table.read(), fresh.select(*table.read().columns), window)
-    return table.write(fresh, partition_by=["date_start"])
+    metrics = cross_media_daily(spark, data_dir)
+    if path_exists(spark, path):
+        replace_range(metrics, path, "date_start", as_of - dt.timedelta(days=lookback_days - 1), as_of)
+    else:
+        write_partitioned(metrics.where(F.col("date_start") <= F.lit(as_of)).repartition("date_start"), path, ["date_start"])
 
 
 def campaign_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,6 +234,78 @@ def campaign_insights_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights_daily(ad_insights_upsert_latest(spark, data_dir), "campaign")
 
 
+# What a day's report rows can be broken down by.
+BREAKDOWNS = {"platform": "publisher_platform", "country": "country", "account": "account_id", "campaign": "campaign_id"}
+PURCHASE = "onsite_conversion.purchase"
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def action_value(actions: str, action_type: str) -> Column:
+    """Sum of an action type's values in one row's JSON array; missing ones and texts that are no number count 0."""
+    of_type = F.filter(F.from_json(actions, ACTION_SCHEMA), lambda a: a["action_type"] == action_type)
+    value = lambda a: F.when(a["value"].rlike(_NUMBER), F.coalesce(a["value"].try_cast("double"), F.lit(0.0))).otherwise(F.lit(0.0))
+    return F.coalesce(F.aggregate(of_type, F.lit(0.0), lambda total, a: total + value(a)), F.lit(0.0))
+
+
+def insights_breakdowns(rows: DataFrame, rates: DataFrame, breakdowns: list[str], targets=tuple(TARGET_CURRENCIES)) -> DataFrame:
+    """Delivery, spend, purchases and cost ratios per day, for several breakdowns at once.
+
+    ``rates`` has the rates of each currency and day by target.  Rows are first
+    summed per day, campaign and the breakdowns' columns together; one
+    ``GROUPING SETS`` aggregation then gives every breakdown from these sums, so
+    that the report rows are read and shuffled once.  Returns ``breakdown``, its
+    ``member`` as text, and the measures per day and target currency.  Spend
+    without a rate is left out and sets ``incomplete_conversion``.
+    """
+    columns = [BREAKDOWNS[b] for b in breakdowns]
+    keys = list(dict.fromkeys(["campaign_id", *columns]))
+    sums = rows.groupBy("date_start", "account_currency", *keys).agg(
+        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"), F.sum("spend").alias("spend"),
+        F.sum(action_value("actions", PURCHASE)).alias("purchases"))
+    priced = sums.join(maybe_broadcast(rates), (F.col("account_currency") == F.col("fcurr")) & (F.col("date_start") == F.col("date")), "left")
+    # The campaign is counted in every set, so it needs a column that no set leaves out.
+    priced = priced.withColumn("counted_campaign", F.col("campaign_id"))
+
+    def spend(target: str) -> Column:
+        rate = currency.rate_into(target, "account_currency")
+        return F.struct(F.lit(target).alias("target_currency"), F.sum(F.col("spend") * rate).alias("spend"),
+                        F.bool_or(rate.isNull()).alias("incomplete_conversion"))
+
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    grouped = priced.groupingSets([["date_start", c] for c in columns], "date_start", *columns).agg(
+        F.grouping_id().alias("left_out"), F.count_distinct("counted_campaign").alias("n_campaigns"), total("impressions"), total("clicks"),
+        total("purchases"), F.array(*[spend(t) for t in targets]).alias("spends"))
+    # Bits of the grouping id say which columns a set leaves out, the last column lowest.
+    n = len(columns)
+    kept = [F.col("left_out") == (1 << n) - 1 - (1 << (n - 1 - i)) for i in range(n)]
+    name, member = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for breakdown, column, is_kept in zip(breakdowns, columns, kept):
+        name = F.when(is_kept, F.lit(breakdown)).otherwise(name)
+        member = F.when(is_kept, F.col(column).cast("string")).otherwise(member)
+    per_target = grouped.select(name.alias("breakdown"), member.alias("member"), "date_start", "n_campaigns", "impressions", "clicks",
+                                "purchases", F.inline("spends"))
+    impressions = F.col("impressions").cast("double")
+    return per_target.select(
+        "breakdown", "member", "date_start", "target_currency", "n_campaigns", "impressions", "clicks", "purchases", "spend",
+        safe_div(F.col("clicks").cast("double"), impressions).alias("ctr"), safe_div(F.col("spend") * 1000, impressions).alias("cpm"),
+        safe_div("spend", "purchases").alias("cost_per_purchase"), "incomplete_conversion")
+
+
+def _breakdowns(spark: SparkSession, data_dir: str, breakdowns: list[str]) -> DataFrame:
+    rates = currency.rates_by_currency(daily_fx_rates(spark, data_dir), list(TARGET_CURRENCIES), DEFAULT_CLIENT)
+    return insights_breakdowns(ad_insights_upsert_latest(spark, data_dir), rates, breakdowns)
+
+
+def platform_insights_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publisher platforms compared per day and target currency."""
+    return _breakdowns(spark, data_dir, ["platform"]).drop("breakdown").withColumnRenamed("member", "publisher_platform")
+
+
+def ad_insights_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily delivery, spend and cost ratios by platform, country, account and campaign, from one aggregation."""
+    return _breakdowns(spark, data_dir, list(BREAKDOWNS))
+
+
 def changed_mappings(current: DataFrame, logged: DataFrame, key: str, value: str) -> DataFrame:
     """Keys whose sorted set of mapped values differs from the last logged run.
 
@@ -403,3 +471,25 @@ FROM j GROUP BY date_start, campaign_id, country, target_currency
 
 
 CROSS_MEDIA_DAILY_SQL = _cross_media_sql()
+
+
+def _platform_insights_sql() -> str:
+    from strata.plans.refdata import DAILY_FX_RATES_SQL
+    return f"""
+WITH r AS (SELECT fcurr, tcurr, date, rate FROM ({DAILY_FX_RATES_SQL}) d WHERE mandt = '100' AND kurst = 'M' AND fcurr <> tcurr),
+i AS (SELECT *, coalesce(list_sum(list_transform(
+          list_filter(CAST(from_json(coalesce(actions, '[]'), '["JSON"]') AS JSON[]), lambda a: a->>'action_type' = 'onsite_conversion.purchase'),
+          lambda a: coalesce(TRY_CAST(a->>'value' AS DOUBLE), 0))), 0) AS bought
+      FROM ({AD_INSIGHTS_UPSERT_LATEST_SQL}) x),
+p AS (SELECT i.*, t, CASE WHEN account_currency = t THEN 1.0 ELSE rate END AS fx
+      FROM i CROSS JOIN (VALUES ('EUR'), ('USD')) c(t) LEFT JOIN r ON fcurr = account_currency AND tcurr = t AND date = date_start),
+s AS (SELECT publisher_platform, date_start, t AS target_currency, count(DISTINCT campaign_id) AS n_campaigns, sum(impressions) AS impressions,
+             coalesce(sum(clicks), 0) AS clicks, sum(bought) AS purchases, sum(spend * fx) AS spend, bool_or(fx IS NULL) AS incomplete
+      FROM p GROUP BY ALL)
+SELECT publisher_platform, date_start, target_currency, n_campaigns, impressions, clicks, purchases, spend,
+       clicks / nullif(impressions, 0) AS ctr, 1000 * spend / nullif(impressions, 0) AS cpm, spend / nullif(purchases, 0) AS cost_per_purchase, incomplete
+FROM s
+"""
+
+
+PLATFORM_INSIGHTS_DAILY_SQL = _platform_insights_sql()

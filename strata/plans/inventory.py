@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import monday_week_start, signed
+from strata.functions.columns import monday_week_start, safe_div, signed
 from strata.operators.dense import densify_running
-from strata.operators.stock import stock_category
+from strata.operators.joins import maybe_broadcast
+from strata.operators.stock import remaining_layers, stock_category, total_until
 from strata.plans.settings import AS_OF, SPAN_END, SPAN_START
 from strata.sources.tables import read_table
 
@@ -180,7 +181,7 @@ def slow_moving_stock(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFr
     prev = dt.date(a.year if a.month > 1 else a.year - 1, a.month - 1 if a.month > 1 else 12, 1)
     first = dt.date(prev.year - 1 if prev.month < 12 else prev.year, (prev.month % 12) + 1, 1)
     pos = stock_position(spark, data_dir)
-    types = read_table(spark, data_dir, "stock_moves").select("matnr", "werks", "mtart").distinct()
+    types = read_table(spark, data_dir, "stock_moves").groupBy("matnr", "werks").agg(F.min("mtart").alias("mtart"))
     agg = pos.groupBy("matnr", "werks").agg(
         F.max(F.when(F.col("month_start") == F.lit(prev), 1)).alias("__has"),
         F.sum(F.when(F.col("month_start") == F.lit(prev), F.col("on_hand"))).cast(D3).alias("on_hand"),
@@ -320,7 +321,7 @@ WITH a AS (
               AS DECIMAL(38,3)) AS consumption_12m,
          count(*) FILTER (WHERE month_start = DATE '2024-11-01') AS has
   FROM ({STOCK_POSITION_SQL}) p GROUP BY matnr, werks),
-t AS (SELECT DISTINCT matnr, werks, mtart FROM stock_moves),
+t AS (SELECT matnr, werks, min(mtart) AS mtart FROM stock_moves GROUP BY matnr, werks),
 r AS (SELECT a.matnr, a.werks, t.mtart, on_hand, consumption_12m,
              CASE WHEN on_hand > 0 THEN 100.0 * CAST(consumption_12m AS DOUBLE) / CAST(on_hand AS DOUBLE) END AS ratio,
              CASE t.mtart WHEN 'FERT' THEN 50.0 WHEN 'HALB' THEN 60.0 WHEN 'ROH' THEN 60.0 END AS thr
@@ -360,51 +361,81 @@ def convert_stock_units(spark: SparkSession, data_dir: str, targets=REPORT_UNITS
     return convert_units(fanned, "menge", "meins", "target_unit")
 
 
-STANDARD_COST_TYPES = ("FERT", "HALB")
-MOVING_AVERAGE_TYPES = ("ROH", "HIBE")
+# Price that values a material type: standard cost or moving average; other types are worth nothing.
+VALUATION = {"FERT": "stprs", "HALB": "stprs", "ROH": "verpr", "HIBE": "verpr"}
+STOCK_KEY = ["matnr", "werks"]
 
 
-def inventory_value_and_turns(spark: SparkSession, data_dir: str, as_of=AS_OF,
-                              obsolete_after_days: int = 365) -> DataFrame:
-    """Unrestricted stock value per material, plant and month, obsolescence and turns.
+def unit_price(month: str = "month_start") -> Column:
+    """The latest known price of one unit at the row's plant and month, from the material's list of price changes.
 
-    Finished and semi-finished goods are valued at standard cost (the mean
-    unit value of their goods receipts), raw materials and trading goods at
-    the moving average (stock value over stock quantity), other types at 0.
-    Stock is obsolete when the material has not moved for
-    ``obsolete_after_days`` at the month end (or ``as_of``).  Turns are the
-    month's issue value over half the summed stock value of the two previous
-    months.
+    A month without a price keeps the last one before it.
     """
-    from pyspark.sql.window import Window
-    snaps = stock_monthly_snapshots(spark, data_dir).where(F.col("stock_category") == "Unrestricted")
-    stock = snaps.groupBy("matnr", "werks", "month_start").agg(
-        F.sum("stock_quantity").alias("stock_quantity"), F.sum("stock_amount").alias("stock_amount"))
-    moves = _moves(spark, data_dir)
-    info = moves.groupBy("matnr", "werks").agg(
-        F.min("mtart").alias("mtart"),
-        F.try_divide(F.sum(F.when(F.col("bwart") == "101", F.col("dmbtr"))).cast("double"),
-                     F.sum(F.when(F.col("bwart") == "101", F.col("menge"))).cast("double")).alias("standard_cost"))
-    last_move = moves.groupBy("matnr", "werks", F.trunc("budat_mkpf", "month").alias("month_start")).agg(
-        F.max("budat_mkpf").alias("__last"),
-        (-F.sum(F.when(F.col("bwart").isin(*ISSUE_TYPES), F.col("signed_qty")))).alias("issued"))
-    j = (stock.join(info, ["matnr", "werks"], "left")
-         .join(last_move, ["matnr", "werks", "month_start"], "left"))
-    w = Window.partitionBy("matnr", "werks").orderBy("month_start")
-    j = j.withColumn("last_movement", F.last("__last", ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-    moving = F.try_divide(F.col("stock_amount").cast("double"), F.col("stock_quantity").cast("double"))
-    unit_cost = (F.when(F.col("mtart").isin(*STANDARD_COST_TYPES), F.col("standard_cost"))
-                 .when(F.col("mtart").isin(*MOVING_AVERAGE_TYPES), moving).otherwise(F.lit(0.0)))
-    month_end = F.least(F.last_day("month_start"), F.lit(as_of).cast("date"))
-    j = (j.withColumn("unit_cost", unit_cost)
-         .withColumn("stock_value", F.col("stock_quantity").cast("double") * F.col("unit_cost"))
-         .withColumn("obsolete", F.datediff(month_end, "last_movement") > obsolete_after_days)
-         .withColumn("issue_value", F.coalesce(F.col("issued"), F.lit(0)).cast("double") * F.col("unit_cost")))
-    prior = F.sum("stock_value").over(w.rowsBetween(-2, -1))
-    j = j.withColumn("inventory_turns", F.try_divide(F.col("issue_value"), prior / 2))
-    return j.select("matnr", "werks", "mtart", "month_start", F.col("stock_quantity").cast(D3),
-                    "unit_cost", "stock_value", "obsolete", "issue_value", "inventory_turns")
+    def known(field: str) -> Column:
+        upto = F.filter("prices", lambda p: (p["werks"] == F.col("werks")) & (p["month_start"] <= F.col(month)) & p[field].isNotNull())
+        last = F.array_max(F.transform(upto, lambda p: F.struct(p["month_start"], p[field].alias("price"), p["peinh"])))
+        return F.try_divide(last["price"].cast("double"), last["peinh"].cast("double"))
+
+    price = F.lit(0.0)
+    for mtart, field in VALUATION.items():
+        price = F.when(F.col("mtart") == mtart, known(field)).otherwise(price)
+    return price
+
+
+def daily_stock_flow(moves: DataFrame) -> DataFrame:
+    """Unrestricted stock received and its change, and quantity issued, per material, plant and posting day."""
+    change = F.when(F.col("stock_category") == "Unrestricted", F.col("signed_qty")).otherwise(F.lit(0))
+    return moves.groupBy(*STOCK_KEY, F.col("budat_mkpf").alias("date")).agg(
+        F.sum(F.greatest(change, F.lit(0))).cast(D3).alias("received"), F.sum(change).cast(D3).alias("change"),
+        F.sum(F.when(F.col("bwart").isin(*ISSUE_TYPES), -F.col("signed_qty")).otherwise(F.lit(0))).cast(D3).alias("issued"))
+
+
+def inventory_value(flow: DataFrame, materials: DataFrame, end=SPAN_END) -> DataFrame:
+    """Monthly stock value, expired stock and turns per material and plant.
+
+    ``flow`` is the daily flow, ``materials`` has type, shelf life and prices.
+    Goods leave in the order in which they came, so of the stock at a month's end
+    has expired what was received a shelf life earlier and has not left since:
+    the overlap of the running totals of receipts and issues.  Without a shelf
+    life nothing expires; without a known price the value is NULL.  Turns are the
+    month's issue value over half the stock value of the two months before.
+    """
+    last = dt.date.fromisoformat(str(end))
+    months = flow.groupBy(*STOCK_KEY, _month_index("date").alias("__m")).agg(
+        *[F.sum(c).cast(D3).alias(c) for c in ("received", "change", "issued")])
+    grid = densify_running(months, STOCK_KEY, "__m", last.year * 12 + last.month - 1,
+                           {"change": "stock_quantity", "received": "received_total", "issued": "issued_total"})
+    month = _index_month(F.col("__m"))
+    known = grid.select(*STOCK_KEY, month.alias("month_start"), "issued", "stock_quantity", "received_total").join(
+        maybe_broadcast(materials.select("matnr", "mtart", "mhdhb", "prices")), "matnr", "left")
+    probes = known.select(
+        *STOCK_KEY, F.date_sub(F.last_day("month_start"), F.col("mhdhb") + 1).alias("date"), "month_start", "mtart", "mhdhb", "issued",
+        "stock_quantity", "received_total", unit_price().alias("unit_price"))
+    aged = total_until(flow, probes, STOCK_KEY, "date", "received", "received_before")
+    left = F.col("received_total") - F.col("stock_quantity")
+    expired = F.when(F.col("mhdhb").isNotNull() & (F.col("stock_quantity") > 0), F.greatest(F.col("received_before") - left, F.lit(0))).otherwise(F.lit(0))
+    valued = aged.withColumn("obsolete_quantity", expired.cast(D3)).withColumn("stock_value", F.col("stock_quantity").cast("double") * F.col("unit_price"))
+    earlier = F.sum("stock_value").over(Window.partitionBy(*STOCK_KEY).orderBy("month_start").rowsBetween(-2, -1))
+    issue_value = F.col("issued").cast("double") * F.col("unit_price")
+    return valued.select(
+        *STOCK_KEY, "mtart", "month_start", F.col("stock_quantity").cast(D3), "unit_price", "stock_value", "obsolete_quantity",
+        (F.col("obsolete_quantity").cast("double") * F.col("unit_price")).alias("obsolete_value"), issue_value.alias("issue_value"),
+        safe_div(issue_value, earlier / 2).alias("inventory_turns"))
+
+
+def inventory_value_and_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrestricted stock value per material, plant and month, with expired stock and turns."""
+    return inventory_value(daily_stock_flow(_moves(spark, data_dir)), read_table(spark, data_dir, "materials"))
+
+
+def stock_layers(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """What is left at ``as_of`` of the unrestricted stock received each day, and how old it is."""
+    until = F.lit(as_of).cast("date")
+    flow = daily_stock_flow(_moves(spark, data_dir)).where(F.col("date") <= until)
+    stock = flow.groupBy(*STOCK_KEY).agg(F.sum("change").alias("on_hand"))
+    layers = remaining_layers(flow.where("received > 0"), stock, STOCK_KEY)
+    return layers.select(*STOCK_KEY, F.col("date").alias("received_on"), F.col("remaining").cast(D3).alias("quantity"),
+                         F.datediff(until, "date").alias("age_days"))
 
 
 # Stock categories reported as stock types (column name -> category).

@@ -1,124 +1,105 @@
 """Financial statements: statement hierarchy, node amounts, balance sheet and P&L.
 
-The statement version is configuration: a tree of nodes whose leaves own
-G/L account ranges.  It is flattened with the same hierarchy operators as
-cost center sets, accounts posted in the ledger are mapped to leaves by
-range, and every account is attributed to each node above it.
+A statement version is a tree of nodes whose leaves own G/L account ranges.
+It is flattened with the same hierarchy operators as cost center sets,
+accounts posted in the ledger are mapped to leaves by range, and every
+account is attributed to each node above it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import shift_decimals
 from strata.operators import hierarchy
 from strata.operators.dense import densify_running
 from strata.operators.joins import maybe_broadcast
-from strata.plans.finance import period_ledger
+from strata.operators.masterdata import LANGUAGES, coded_texts, text_in
+from strata.plans.finance import PERIOD_LEDGER_SQL, period_ledger
+from strata.plans.hierarchy import _WALK_SQL, cost_center_hierarchy
 from strata.plans.refdata import period_fx_rates
 from strata.plans.settings import DEFAULT_CLIENT, SPAN_END, SPAN_START, TARGET_CURRENCIES
 from strata.sources.tables import read_table
 
-# Default statement version: (node, parent, statement type, account from, account to).
-STATEMENT_VERSION = (
-    ("FSV", None, None, None, None),
-    ("BALANCE_SHEET", "FSV", "BS", None, None),
-    ("ASSETS", "BALANCE_SHEET", "BS", "0001000000", "0001499999"),
-    ("LIABILITIES_EQUITY", "BALANCE_SHEET", "BS", "0001500000", "0001999999"),
-    ("PROFIT_AND_LOSS", "FSV", "PL", None, None),
-    ("REVENUE", "PROFIT_AND_LOSS", "PL", "0004000000", "0004999999"),
-    ("COST_OF_GOODS_SOLD", "PROFIT_AND_LOSS", "PL", "0005000000", "0005999999"),
-    ("OPERATING_EXPENSES", "PROFIT_AND_LOSS", "PL", "0006000000", "0006999999"),
-    ("OTHER_INCOME", "PROFIT_AND_LOSS", "PL", "0007000000", "0007999999"),
-)
-
-# Node texts per language of the default statement version.
-STATEMENT_TEXTS = {
-    "EN": {"FSV": "Financial statement", "BALANCE_SHEET": "Balance sheet", "ASSETS": "Assets",
-           "LIABILITIES_EQUITY": "Liabilities and equity", "PROFIT_AND_LOSS": "Profit and loss",
-           "REVENUE": "Revenue", "COST_OF_GOODS_SOLD": "Cost of goods sold",
-           "OPERATING_EXPENSES": "Operating expenses", "OTHER_INCOME": "Other income"},
-    "DE": {"FSV": "Jahresabschluss", "BALANCE_SHEET": "Bilanz", "ASSETS": "Aktiva",
-           "LIABILITIES_EQUITY": "Passiva", "PROFIT_AND_LOSS": "Gewinn und Verlust",
-           "REVENUE": "Umsatzerlöse", "COST_OF_GOODS_SOLD": "Herstellungskosten",
-           "OPERATING_EXPENSES": "Betriebliche Aufwendungen", "OTHER_INCOME": "Sonstige Erträge"},
-}
-
-SCOPE = ["version"]
-
-
-def _version(spark: SparkSession, version=STATEMENT_VERSION, name: str = "FSV1") -> DataFrame:
-    return spark.createDataFrame(
-        [(name, *row) for row in version],
-        "version STRING, node STRING, parent STRING, statement STRING, valfrom STRING, valto STRING")
-
-
-def statement_accounts(spark: SparkSession, data_dir: str, version=STATEMENT_VERSION) -> DataFrame:
-    """Each posted G/L account with every statement node above it (root excluded)."""
-    nodes = _version(spark, version)
-    edges = nodes.where(F.col("parent").isNotNull()).select("version", "parent", F.col("node").alias("child"))
+# Accounts that no node of the version holds are reported under this node, so that totals stay whole.
+UNASSIGNED = "NOT_ASSIGNED"
+# The branch with income and costs; all other branches belong to the balance sheet.
+RESULT_BRANCH = "RESULT"
+SCOPE: list[str] = []
+
+
+def statement_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes of the statement version: parent, account range of the leaves, and texts by language."""
+    objects = read_table(spark, data_dir, "coded_objects").where(F.col("object_type") == "FSV")
+    nodes = objects.select(F.col("object_key").alias("node"), "parent", F.col("acct_from").alias("valfrom"), F.col("acct_to").alias("valto"))
+    return nodes.dropDuplicates(["node"]).join(coded_texts(objects, "FSV").withColumnRenamed("object_key", "node"), "node")
+
+
+def account_nodes(nodes: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each account ``hkont`` with every statement node above it, the root left out.
+
+    ``statement`` is ``PL`` in the result branch and ``BS`` elsewhere.  An account
+    in no node has neither a root nor a statement.
+    """
+    edges = nodes.where("parent IS NOT NULL").select("parent", F.col("node").alias("child"))
     paths = hierarchy.hierarchy_paths(edges, SCOPE)
-    ranges = nodes.where(F.col("valfrom").isNotNull()).select(
-        "version", F.col("node").alias("leaf"), F.lit("I").alias("valsign"), F.lit("BT").alias("valoption"),
-        "valfrom", "valto")
-    accounts = read_table(spark, data_dir, "journal_lines").select("hkont").distinct()
-    leaves = hierarchy.range_members(accounts, "hkont", ranges, ["version", "leaf"])
-    anc = hierarchy.ancestors_of(paths, SCOPE)
-    kinds = nodes.select("version", F.col("node").alias("ancestor"), "statement")
-    return (anc.join(leaves, ["version", "leaf"], "inner").join(kinds, ["version", "ancestor"], "left")
-            .select("version", "root", "hkont", F.col("ancestor").alias("node"), "level", "statement")
-            .distinct())
+    leaves = nodes.where("valfrom IS NOT NULL").select(F.col("node").alias("leaf"), "valfrom", "valto")
+    owned = hierarchy.interval_owner(accounts, "hkont", leaves)
+    branch = F.when(F.array_contains("path", RESULT_BRANCH), "PL").otherwise("BS").alias("statement")
+    above = paths.select("root", F.col("node").alias("leaf"), branch, F.posexplode("path").alias("level", "node")).where("level > 0")
+    none = F.lit(None).cast("string")
+    free = owned.where("leaf IS NULL").select(none.alias("root"), "hkont", F.lit(UNASSIGNED).alias("node"), F.lit(1).alias("level"),
+                                              none.alias("statement"))
+    return (owned.join(above, "leaf").select("root", "hkont", "node", "level", "statement")
+            .unionByName(free).distinct())
 
 
 def statement_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flattened statement version with the posted G/L accounts mapped to its nodes."""
-    return statement_accounts(spark, data_dir)
+    """The posted G/L accounts with the statement nodes above them; accounts in no node are listed as such."""
+    accounts = read_table(spark, data_dir, "journal_lines").select("hkont").distinct()
+    return account_nodes(statement_nodes(spark, data_dir), accounts)
 
 
-def financial_statement(spark: SparkSession, data_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
-    """Period and cumulative amount per statement node, company and currency.
+def node_amounts(ledger: DataFrame, nodes: DataFrame, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """Period and cumulative amounts per node, ledger, company and currency from a period ledger.
 
-    The ledger is aggregated per account and period first, then fanned out
-    along the small account-to-node map.  Every node carries through every
-    later period so cumulative amounts exist for idle periods.
+    Parallel ledgers repeat the same business, so they are never added up.
     """
-    ledger = period_ledger(spark, data_dir).groupBy("bukrs", "hwaer", "hkont", "fiscal_year", "fiscal_period") \
-        .agg(F.sum("amount").alias("amount"))
-    nodes = maybe_broadcast(statement_accounts(spark, data_dir).select("hkont", "node", "level", "statement"))
-    per_node = (ledger.join(nodes, "hkont", "inner")
-                .groupBy("node", "level", "statement", "bukrs", "hwaer",
-                         (F.col("fiscal_year") * 12 + F.col("fiscal_period") - 1).alias("__m"))
-                .agg(F.sum("amount").cast("decimal(38,2)").alias("amount")))
     s, e = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
     lo, hi = s.year * 12 + s.month - 1, e.year * 12 + e.month - 1
+    keys = ["node", "level", "statement", "rldnr", "bukrs", "hwaer"]
+    per_account = ledger.groupBy("rldnr", "bukrs", "hwaer", "hkont", (F.col("fiscal_year") * 12 + F.col("fiscal_period") - 1).alias("__m")) \
+        .agg(F.sum("amount").alias("amount"))
+    per_node = (per_account.join(maybe_broadcast(nodes.select("hkont", "node", "level", "statement")), "hkont")
+                .groupBy(*keys, "__m").agg(F.sum("amount").cast("decimal(38,2)").alias("amount")))
     # Earlier postings count in the cumulative amount, as an opening balance.
-    dense = densify_running(per_node.where(F.col("__m") <= hi),
-                            ["node", "level", "statement", "bukrs", "hwaer"], "__m", hi,
-                            {"amount": "cumulative_amount"}).where(F.col("__m") >= lo)
-    return dense.select("node", "level", "statement", "bukrs", "hwaer",
-                        (F.col("__m") / 12).cast("int").alias("fiscal_year"),
-                        (F.col("__m") % 12 + 1).cast("int").alias("fiscal_period"),
-                        F.col("amount").cast("decimal(38,2)"),
-                        F.col("cumulative_amount").cast("decimal(38,2)"))
+    dense = densify_running(per_node.where(F.col("__m") <= hi), keys, "__m", hi, {"amount": "cumulative_amount"}).where(F.col("__m") >= lo)
+    return dense.select(*keys, (F.col("__m") / 12).cast("int").alias("fiscal_year"), (F.col("__m") % 12 + 1).cast("int").alias("fiscal_period"),
+                        F.col("amount").cast("decimal(38,2)"), F.col("cumulative_amount").cast("decimal(38,2)"))
+
 
+def financial_statement(spark: SparkSession, data_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """Period and cumulative amount per statement node, ledger, company and currency.
 
-def _texts(spark: SparkSession, texts=STATEMENT_TEXTS) -> DataFrame:
-    return spark.createDataFrame([(lang, node, text) for lang, m in sorted(texts.items())
-                                  for node, text in sorted(m.items())],
-                                 "language STRING, node STRING, node_text STRING")
+    The ledger is aggregated per account and period first, then fanned out
+    along the small account-to-node map.  Every node carries through every
+    later period so cumulative amounts exist for idle periods.
+    """
+    return node_amounts(period_ledger(spark, data_dir), statement_hierarchy(spark, data_dir), start, end)
 
 
 def balance_sheet_and_pnl(spark: SparkSession, data_dir: str, targets=tuple(TARGET_CURRENCIES),
-                          client: str = DEFAULT_CLIENT) -> DataFrame:
+                          client: str = DEFAULT_CLIENT, languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
     """Statement nodes per language, each period converted at its closing rate, then accumulated.
 
     Converting each period at its own closing rate and summing afterwards is
     what keeps a balance sheet additive across periods.  Converted amounts are
     corrected for the currency's decimals.  ``conversion_missing`` stays set from
-    the first period whose amount has no rate, since later totals lack it.
+    the first period whose amount has no rate, since later totals lack it.  A
+    node without a text in a language shows its own name.
     """
     fs = financial_statement(spark, data_dir)
     rates = period_fx_rates(spark, data_dir).where(F.col("mandt") == client).select(
@@ -128,99 +109,86 @@ def balance_sheet_and_pnl(spark: SparkSession, data_dir: str, targets=tuple(TARG
     conv = fanned.join(maybe_broadcast(rates), ["hwaer", "target_currency", "fiscal_year", "fiscal_period"], "left")
     rate = F.when(F.col("hwaer") == F.col("target_currency"), F.lit(1.0)).otherwise(F.col("closing_rate"))
     conv = conv.withColumn("converted", shift_decimals("amount", "hwaer", precision=38).cast("double") * rate)
-    from pyspark.sql.window import Window
-    w = (Window.partitionBy("node", "bukrs", "hwaer", "target_currency")
+    w = (Window.partitionBy("node", "rldnr", "bukrs", "hwaer", "target_currency")
          .orderBy("fiscal_year", "fiscal_period").rowsBetween(Window.unboundedPreceding, 0))
     conv = conv.withColumn("cumulative_converted", F.sum("converted").over(w))
     conv = conv.withColumn("conversion_missing", F.max(rate.isNull() & (F.col("amount") != 0)).over(w))
-    labelled = conv.join(F.broadcast(_texts(spark)), "node", "left")
-    return labelled.select("language", "node", "node_text", "level", "statement", "bukrs", "hwaer",
-                           "fiscal_year", "fiscal_period", "target_currency", "amount", "converted",
+    texts = maybe_broadcast(statement_nodes(spark, data_dir).select("node", "texts"))
+    labelled = conv.join(texts, "node", "left").withColumn("language", F.explode(F.array(*[F.lit(lang) for lang in languages])))
+    return labelled.select("language", "node", F.coalesce(text_in("texts", "language"), "node").alias("node_text"), "level", "statement",
+                           "rldnr", "bukrs", "hwaer", "fiscal_year", "fiscal_period", "target_currency", "amount", "converted",
                            "cumulative_converted", "conversion_missing")
 
 
-def label_hierarchy(spark: SparkSession, data_dir: str, languages=("EN",)) -> DataFrame:
+def label_hierarchy(spark: SparkSession, data_dir: str, languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
     """The flattened cost center hierarchy with node and parent texts per language.
 
-    Texts are the set descriptions; a node without one falls back to its own
-    name (the member text).
+    A set without a text in a language falls back to the description in its
+    definition, and without one to its own name.
     """
-    from strata.plans.hierarchy import cost_center_hierarchy
     flat = cost_center_hierarchy(spark, data_dir)
-    sets = read_table(spark, data_dir, "cost_sets")
-    texts = (sets.where(F.col("descript").isNotNull())
-             .groupBy("setclass", "subclass", "setname").agg(F.min("descript").alias("text")))
-    node_t = texts.select("setclass", "subclass", F.col("setname").alias("node"), F.col("text").alias("__nt"))
-    parent_t = texts.select("setclass", "subclass", F.col("setname").alias("parent"),
-                            F.col("text").alias("__pt"))
-    out = (flat.withColumn("language", F.explode(F.array(*[F.lit(lang) for lang in languages])))
-           .join(node_t, ["setclass", "subclass", "node"], "left")
-           .join(parent_t, ["setclass", "subclass", "parent"], "left"))
+    described = (read_table(spark, data_dir, "cost_sets").groupBy("setclass", "subclass", F.col("setname").alias("node"))
+                 .agg(F.min("descript").alias("descript")))
+    texts = coded_texts(read_table(spark, data_dir, "coded_objects"), "SET").withColumnRenamed("object_key", "node")
+    sets = maybe_broadcast(described.join(texts, "node", "left"))
+    above = sets.select("setclass", "subclass", F.col("node").alias("parent"), F.col("descript").alias("parent_descript"),
+                        F.col("texts").alias("parent_texts"))
+    out = (flat.join(sets, ["setclass", "subclass", "node"], "left").join(above, ["setclass", "subclass", "parent"], "left")
+           .withColumn("language", F.explode(F.array(*[F.lit(lang) for lang in languages]))))
     return out.select("setclass", "subclass", "root", "node", "parent", "level", "language",
-                      F.coalesce("__nt", "node").alias("node_text"),
-                      F.when(F.col("parent").isNotNull(), F.coalesce("__pt", "parent")).alias("parent_text"))
+                      F.coalesce(text_in("texts", "language"), "descript", "node").alias("node_text"),
+                      F.coalesce(text_in("parent_texts", "language"), "parent_descript", "parent").alias("parent_text"))
 
 
-def _label_sql() -> str:
-    from strata.plans.hierarchy import _WALK_SQL
-    return _WALK_SQL + """,
-texts AS (SELECT setclass, subclass, setname, min(descript) AS text FROM cost_sets
-          WHERE descript IS NOT NULL GROUP BY setclass, subclass, setname),
+_TEXTS_SQL = """SELECT DISTINCT object_type, object_key, x.langu, nullif(trim(x.descript), '') AS text
+FROM (SELECT object_type, object_key, unnest(texts) AS x FROM coded_objects)"""
+
+LABEL_HIERARCHY_SQL = _WALK_SQL + f""",
+t AS ({_TEXTS_SQL}),
+d AS (SELECT setclass, subclass, setname, min(descript) AS text FROM cost_sets GROUP BY ALL),
 h AS (SELECT DISTINCT setclass, subclass, root, node, parent, level FROM walk)
-SELECT h.setclass, h.subclass, root, node, parent, level, 'EN' AS language, coalesce(nt.text, node) AS node_text,
-       CASE WHEN parent IS NOT NULL THEN coalesce(pt.text, parent) END AS parent_text
-FROM h
-LEFT JOIN texts nt ON nt.setclass = h.setclass AND nt.subclass = h.subclass AND nt.setname = h.node
-LEFT JOIN texts pt ON pt.setclass = h.setclass AND pt.subclass = h.subclass AND pt.setname = h.parent
+SELECT h.setclass, h.subclass, root, node, parent, level, g.langu AS language, coalesce(nt.text, nd.text, node) AS node_text,
+       coalesce(pt.text, pd.text, parent) AS parent_text
+FROM h CROSS JOIN (VALUES ('E'), ('D')) g(langu)
+LEFT JOIN d nd ON nd.setclass = h.setclass AND nd.subclass = h.subclass AND nd.setname = h.node
+LEFT JOIN d pd ON pd.setclass = h.setclass AND pd.subclass = h.subclass AND pd.setname = h.parent
+LEFT JOIN t nt ON nt.object_type = 'SET' AND nt.object_key = h.node AND nt.langu = g.langu
+LEFT JOIN t pt ON pt.object_type = 'SET' AND pt.object_key = h.parent AND pt.langu = g.langu
 """
 
 
-LABEL_HIERARCHY_SQL = _label_sql()
-
-
-def _version_values() -> str:
-    def lit(v):
-        return "NULL" if v is None else f"'{v}'"
-    return ", ".join(f"('FSV1', {', '.join(lit(x) for x in row)})" for row in STATEMENT_VERSION)
-
-
-_STATEMENT_WALK_SQL = f"""
-WITH RECURSIVE v(version, node, parent, statement, valfrom, valto) AS (VALUES {_version_values()}),
-e AS (SELECT version, parent, node AS child FROM v WHERE parent IS NOT NULL),
-roots AS (SELECT DISTINCT version, parent AS root FROM e
-          WHERE NOT EXISTS (SELECT 1 FROM e e2 WHERE e2.version = e.version AND e2.child = e.parent)),
-walk(version, root, node, level, path) AS (
-  SELECT version, root, root, 0, [root] FROM roots
+_STATEMENT_WALK_SQL = """
+WITH RECURSIVE v AS (SELECT DISTINCT object_key AS node, parent, acct_from, acct_to FROM coded_objects WHERE object_type = 'FSV'),
+walk(root, node, level, path) AS (
+  SELECT node, node, 0, [node] FROM v WHERE parent IS NULL
   UNION ALL
-  SELECT w.version, w.root, e.child, w.level + 1, list_append(w.path, e.child)
-  FROM walk w JOIN e ON e.version = w.version AND e.parent = w.node
-  WHERE NOT list_contains(w.path, e.child)),
+  SELECT w.root, v.node, w.level + 1, list_append(w.path, v.node) FROM walk w JOIN v ON v.parent = w.node),
 acc AS (SELECT DISTINCT hkont FROM journal_lines),
-leaf AS (SELECT v.version, v.node AS leaf, acc.hkont FROM v JOIN acc ON acc.hkont BETWEEN v.valfrom AND v.valto),
+owned AS (SELECT hkont, v.node AS leaf FROM acc LEFT JOIN v ON hkont BETWEEN acct_from AND acct_to),
 anc AS (
-  SELECT DISTINCT w.version, w.root, leaf.hkont, u.node, u.level, v.statement
-  FROM walk w JOIN leaf ON leaf.version = w.version AND leaf.leaf = w.node,
+  SELECT DISTINCT w.root, owned.hkont, u.node, u.level, CASE WHEN list_contains(w.path, 'RESULT') THEN 'PL' ELSE 'BS' END AS statement
+  FROM walk w JOIN owned ON owned.leaf = w.node,
   LATERAL (SELECT unnest(w.path) AS node, generate_subscripts(w.path, 1) - 1 AS level) u
-  JOIN v ON v.version = w.version AND v.node = u.node
-  WHERE u.level > 0)
+  WHERE u.level > 0
+  UNION ALL
+  SELECT NULL, hkont, 'NOT_ASSIGNED', 1, NULL FROM owned WHERE leaf IS NULL)
 """
 
-STATEMENT_HIERARCHY_SQL = _STATEMENT_WALK_SQL + "SELECT version, root, hkont, node, level, statement FROM anc"
+STATEMENT_HIERARCHY_SQL = _STATEMENT_WALK_SQL + "SELECT root, hkont, node, level, statement FROM anc"
 
 
 def _financial_statement_sql() -> str:
-    from strata.plans.finance import PERIOD_LEDGER_SQL
-    keys = "node, level, statement, bukrs, hwaer"
+    keys = "node, level, statement, rldnr, bukrs, hwaer"
     cond = " AND ".join(f"p.{c} IS NOT DISTINCT FROM g.{c}" for c in keys.split(", "))
     return _STATEMENT_WALK_SQL + f""",
-pl AS (SELECT bukrs, hwaer, hkont, fiscal_year * 12 + fiscal_period - 1 AS m, sum(amount) AS amount
+pl AS (SELECT rldnr, bukrs, hwaer, hkont, fiscal_year * 12 + fiscal_period - 1 AS m, sum(amount) AS amount
        FROM ({PERIOD_LEDGER_SQL}) l GROUP BY ALL),
-p AS (SELECT a.node, a.level, a.statement, pl.bukrs, pl.hwaer, pl.m, CAST(sum(pl.amount) AS DECIMAL(38,2)) AS amount
+p AS (SELECT a.node, a.level, a.statement, pl.rldnr, pl.bukrs, pl.hwaer, pl.m, CAST(sum(pl.amount) AS DECIMAL(38,2)) AS amount
       FROM pl JOIN (SELECT DISTINCT hkont, node, level, statement FROM anc) a ON a.hkont = pl.hkont
       WHERE pl.m BETWEEN 2023 * 12 AND 2024 * 12 + 11
-      GROUP BY a.node, a.level, a.statement, pl.bukrs, pl.hwaer, pl.m),
+      GROUP BY a.node, a.level, a.statement, pl.rldnr, pl.bukrs, pl.hwaer, pl.m),
 k AS (SELECT {keys}, min(m) AS m0 FROM p GROUP BY {keys}),
-g AS (SELECT k.node, k.level, k.statement, k.bukrs, k.hwaer, s.generate_series AS m
+g AS (SELECT k.node, k.level, k.statement, k.rldnr, k.bukrs, k.hwaer, s.generate_series AS m
       FROM k, generate_series(k.m0, 2024 * 12 + 11) s),
 f AS (SELECT g.*, coalesce(p.amount, 0) AS amount FROM g LEFT JOIN p ON {cond} AND p.m = g.m)
 SELECT {keys}, CAST(m // 12 AS INTEGER) AS fiscal_year, CAST(m % 12 + 1 AS INTEGER) AS fiscal_period,

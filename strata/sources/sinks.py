@@ -137,6 +137,27 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
        .parquet(path))
 
 
+def replace_range(fresh: DataFrame, path: str, column: str, low, high) -> None:
+    """Replace the partitions of ``column`` from ``low`` to ``high`` of the table at ``path`` by rows of ``fresh``.
+
+    Only these partitions are written: others keep their files.  A partition of
+    the range that has no fresh rows is overwritten with no rows.  Running it
+    again gives the same table.  ``column`` is a date or text that partitions the table.
+    """
+    spark = fresh.sparkSession
+    inside = fresh.where(F.col(column).between(F.lit(low), F.lit(high))).repartition(column).persist()
+    try:
+        filled = {str(r[0]) for r in inside.select(column).distinct().collect()}
+        write_partitioned(inside, path, [column])
+        empty = spark.createDataFrame([], inside.drop(column).schema)
+        for name in _children(spark, path):
+            value = name.removeprefix(f"{column}=")
+            if value != name and str(low) <= value <= str(high) and value not in filled:
+                empty.write.mode("overwrite").parquet(f"{path}/{name}")
+    finally:
+        inside.unpersist()
+
+
 def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Key values occurring in two or more rows, with row and distinct-row counts.
 
@@ -191,9 +212,10 @@ def materialize(df: DataFrame, root: str, partition: str | None = None, grain: s
     """Full refresh of a table as a new atomic version.
 
     ``partition`` with ``grain`` adds a derived partition column
-    ``<partition>_<grain>`` (time grain or integer range); ``cluster`` sorts
-    rows within each file so readers can skip row groups.  Returns the
-    version number.
+    ``<partition>_<grain>`` (time grain or integer range).  ``cluster`` deals
+    rows out by ranges of these columns and sorts them, so that files hold
+    separate ranges and a filtered read skips most of them by their statistics.
+    Returns the version number.
     """
     parts = None
     if partition is not None:
@@ -201,4 +223,6 @@ def materialize(df: DataFrame, root: str, partition: str | None = None, grain: s
         if grain is not None:
             df = df.withColumn(name, partition_value(partition, grain))
         parts = [name]
-    return VersionedTable(df.sparkSession, root).write(df, partition_by=parts, sort_within=cluster)
+    if cluster:
+        df = df.repartitionByRange(*(parts or []), *cluster)
+    return VersionedTable(df.sparkSession, root).write(df, partition_by=parts, sort_within=cluster and [*(parts or []), *cluster])

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import ads
-from strata.sources.sinks import VersionedTable
 from tests.conftest import assert_same, duck, rows_of
 
 CASES = [
@@ -16,6 +15,7 @@ CASES = [
     (ads.adset_daily, ads.ADSET_DAILY_SQL),
     (ads.media_ratios, ads.MEDIA_RATIOS_SQL),
     (ads.cross_media_daily, ads.CROSS_MEDIA_DAILY_SQL),
+    (ads.platform_insights_daily, ads.PLATFORM_INSIGHTS_DAILY_SQL),
     (ads.campaign_texts, ads.CAMPAIGN_TEXTS_SQL),
     (ads.reload_windows, ads.RELOAD_WINDOWS_SQL),
     (ads.campaign_insights_daily, ads.CAMPAIGN_INSIGHTS_DAILY_SQL),
@@ -36,12 +36,35 @@ def test_upsert_is_idempotent(spark, small_dir):
 
 
 def test_refresh_rewrites_only_the_window(spark, small_dir, tmp_path):
-    root = str(tmp_path / "cross_media")
-    as_of = dt.date(2024, 12, 31)
-    ads.refresh_cross_media(spark, small_dir, root, as_of)
-    ads.refresh_cross_media(spark, small_dir, root, as_of)
-    table = VersionedTable(spark, root)
-    assert table.current_version() == 2
-    got = table.read().where(F.col("date_start") >= "2024-12-03")
-    want = ads.cross_media_daily(spark, small_dir).where(F.col("date_start") >= "2024-12-03")
-    assert rows_of(got.select(*want.columns)) == rows_of(want)
+    """Earlier days keep their files, and a day that lost its rows is emptied."""
+    root, as_of, want = tmp_path / "cross_media", dt.date(2024, 12, 31), ads.cross_media_daily(spark, small_dir)
+    stale = want.agg(F.max("date_start")).first()[0]
+    ads.refresh_cross_media(spark, small_dir, str(root), as_of)
+    files = lambda: {p: p.stat().st_mtime_ns for p in root.glob("*/*.parquet")}
+    before = files()
+    changed = tmp_path / "changed"
+    changed.mkdir()
+    spark.read.parquet(f"{small_dir}/ad_insights.parquet").where(F.col("date_start") != F.lit(stale)).write.parquet(str(changed / "ad_insights.parquet"))
+    spark.read.parquet(f"{small_dir}/fx_rates.parquet").write.parquet(str(changed / "fx_rates.parquet"))
+    ads.refresh_cross_media(spark, str(changed), str(root), as_of)
+    day = lambda path: path.parent.name.removeprefix("date_start=")
+    kept = {p for p, stamp in files().items() if before.get(p) == stamp}
+    assert {day(p) for p in before if day(p) < "2024-12-04"} == {day(p) for p in kept}
+    assert dt.date(2024, 12, 4) <= stale
+    assert rows_of(spark.read.parquet(str(root)).select(*want.columns)) == rows_of(want.where(F.col("date_start") != F.lit(stale)))
+
+
+def test_breakdowns_agree_with_each_other(spark, small_dir):
+    rows = ads.ad_insights_breakdowns(spark, small_dir).cache()
+    assert rows.count() == rows.select("breakdown", "member", "date_start", "target_currency").distinct().count()
+    totals = rows.groupBy("breakdown").agg(F.sum("impressions"), F.sum("clicks"), F.round(F.sum("spend"), 4)).collect()
+    assert len(totals) == len(ads.BREAKDOWNS) and len({r[1:] for r in totals}) == 1
+    one = rows.where("breakdown = 'platform'").drop("breakdown").withColumnRenamed("member", "publisher_platform")
+    assert rows_of(one) == rows_of(ads.platform_insights_daily(spark, small_dir))
+
+
+def test_only_numbers_count_as_action_values(spark):
+    values = ["3", "1.5", "", "x", "NaN", "1d", None, " 2 "]
+    actions = "[" + ",".join(f'{{"action_type": "{t}", "value": {"null" if v is None else chr(34) + v + chr(34)}}}' for v in values for t in ("a", "b")) + "]"
+    df = spark.createDataFrame([(actions,), (None,), ("[]",), ("{",)], "actions string")
+    assert sorted(r[0] for r in df.select(ads.action_value("actions", "a")).collect()) == [0.0, 0.0, 0.0, 6.5]

@@ -13,26 +13,33 @@ def test_every_account_reaches_one_statement_branch(spark, small_dir):
 
 
 def test_statement_children_sum_to_parents(spark, small_dir):
-    fs = statements.financial_statement(spark, small_dir)
-    leaves = fs.where(F.col("level") == 2).join(
-        statements.statement_accounts(spark, small_dir).where(F.col("level") == 2)
-        .select("node", "statement").distinct(), ["node", "statement"])
-    by_branch = leaves.groupBy("statement", "bukrs", "fiscal_year", "fiscal_period").agg(F.sum("amount").alias("a"))
-    top = fs.where(F.col("level") == 1).select("statement", "bukrs", "fiscal_year", "fiscal_period",
-                                               F.col("amount").alias("a"))
-    assert rows_of(by_branch) == rows_of(top)
+    fs = statements.financial_statement(spark, small_dir).where("statement IS NOT NULL")
+    keys = ["statement", "rldnr", "bukrs", "hwaer", "fiscal_year", "fiscal_period"]
+    total = lambda level: fs.where(F.col("level") == level).groupBy(*keys).agg(F.sum("amount").alias("a"))
+    assert rows_of(total(2)) == rows_of(total(1))
+
+
+def test_ledgers_stay_apart_and_free_accounts_are_reported(spark):
+    nodes = spark.createDataFrame([("TOP", None, None, None), ("RESULT", "TOP", None, None), ("SALES", "RESULT", "0004000000", "0004999999")],
+                                  "node string, parent string, valfrom string, valto string")
+    ledger = spark.createDataFrame([("0L", "1000", "EUR", "0004000001", 2024, 12, 5), ("2L", "1000", "EUR", "0004000001", 2024, 12, 5),
+                                    ("0L", "1000", "EUR", "0009000000", 2024, 12, 7)],
+                                   "rldnr string, bukrs string, hwaer string, hkont string, fiscal_year int, fiscal_period int, amount int")
+    accounts = statements.account_nodes(nodes, ledger.select("hkont").distinct())
+    got = {(r.node, r.rldnr): int(r.cumulative_amount) for r in statements.node_amounts(ledger, accounts).collect()}
+    assert got == {("RESULT", "0L"): 5, ("RESULT", "2L"): 5, ("SALES", "0L"): 5, ("SALES", "2L"): 5, ("NOT_ASSIGNED", "0L"): 7}
 
 
 def test_cumulative_is_running_sum(spark, small_dir):
     fs = statements.financial_statement(spark, small_dir).toPandas()
-    for _, g in fs.groupby(["node", "bukrs", "hwaer"]):
+    for _, g in fs.groupby(["node", "rldnr", "bukrs", "hwaer"]):
         g = g.sort_values(["fiscal_year", "fiscal_period"])
         assert (g.amount.astype(float).cumsum() - g.cumulative_amount.astype(float)).abs().max() < 1e-6
 
 
 def test_balance_sheet_has_languages_and_converts(spark, small_dir):
     bs = statements.balance_sheet_and_pnl(spark, small_dir)
-    assert {r.language for r in bs.select("language").distinct().collect()} == {"EN", "DE"}
+    assert {r.language for r in bs.select("language").distinct().collect()} == {"E", "D"}
     same = bs.where(F.col("hwaer") == F.col("target_currency"))
     assert same.where(F.abs(F.col("converted") - F.col("amount").cast("double")) > 1e-6).count() == 0
 

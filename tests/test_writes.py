@@ -126,3 +126,24 @@ def test_versions_beyond_six_digits(spark):
     table.write(spark.range(1), number=999_999)
     table.write(spark.range(2), number=1_000_000)
     assert table.current_version() == 1_000_000 and table.read().count() == 2
+
+
+def test_clustered_files_hold_separate_ranges(spark, small_dir):
+    """A filtered read finds its rows in fewer files than without clustering."""
+    from strata.sources.sinks import materialize
+    base = tempfile.mkdtemp(prefix="strata-cluster-")
+    lines = read_table(spark, small_dir, "journal_lines").repartition(6)
+    materialize(lines, f"{base}/plain")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        materialize(lines, f"{base}/clustered", cluster=["hkont", "belnr"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    account = lines.groupBy("hkont").count().orderBy("count", "hkont").first().hkont
+    files = {}
+    for name in ("plain", "clustered"):
+        table = VersionedTable(spark, f"{base}/{name}").read().withColumn("file", F.input_file_name())
+        assert table.count() == lines.count()
+        bounds = table.groupBy("file").agg(F.min("hkont").alias("low"), F.max("hkont").alias("high"))
+        files[name] = bounds.where(F.lit(account).between(F.col("low"), F.col("high"))).count()
+    assert files["clustered"] < files["plain"]
