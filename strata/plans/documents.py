@@ -79,52 +79,6 @@ def billing(headers: DataFrame, items: DataFrame, conditions: DataFrame) -> Data
             .join(maybe_broadcast(counts_w), "week_start"))
 
 
-def order_to_cash(orders: DataFrame, deliveries_df: DataFrame, billing_df: DataFrame) -> DataFrame:
-    """Order-to-cash flags and figures per order item.
-
-    ``orders``: (vbeln, posnr, erdat, requested_date, kwmeng, abgru,
-    lifsk delivery block, faksk billing block); ``deliveries_df``: (vbeln,
-    posnr, delivered, delivery_date, is_return); ``billing_df``: (vbeln,
-    posnr, billed, billing_date).  Deliveries and bills are summed per item
-    first; order totals come from an aggregate joined back (not a window).
-    """
-    d = deliveries_df.groupBy("vbeln", "posnr").agg(
-        F.sum(F.when(~F.col("is_return"), F.col("delivered"))).alias("delivered"),
-        F.sum(F.when(F.col("is_return"), F.col("delivered"))).alias("returned"),
-        F.max("delivery_date").alias("last_delivery"))
-    b = billing_df.groupBy("vbeln", "posnr").agg(F.sum("billed").alias("billed"),
-                                                 F.max("billing_date").alias("last_billing"))
-    z = F.lit(0)
-    j = orders.join(d, ["vbeln", "posnr"], "left").join(b, ["vbeln", "posnr"], "left")
-    delivered = F.coalesce("delivered", z)
-    late = F.col("last_delivery") > F.col("requested_date")
-    in_full = delivered >= F.col("kwmeng")
-    j = j.select(
-        "vbeln", "posnr", "erdat", "kwmeng", delivered.alias("delivered"),
-        F.coalesce("billed", z).alias("billed"), F.coalesce("returned", z).alias("returned"),
-        late.alias("is_late"), (F.col("lifsk").isNotNull() | F.col("faksk").isNotNull()).alias("is_blocked"),
-        in_full.alias("in_full"), (~late & in_full).alias("otif"),
-        safe_div(delivered, F.col("kwmeng")).alias("fill_rate"),
-        F.greatest(F.col("kwmeng") - delivered, z).alias("back_order"),
-        F.col("abgru").isNotNull().alias("is_cancelled"),
-        F.datediff("last_billing", "erdat").alias("cycle_days"))
-    totals = j.groupBy("vbeln").agg(F.sum("kwmeng").alias("order_quantity"),
-                                    F.count(F.lit(1)).alias("order_items"))
-    return j.join(totals, "vbeln", "left")
-
-
-def one_touch_orders(items: DataFrame, schedules: DataFrame, deliveries_df: DataFrame,
-                     billed: DataFrame) -> DataFrame:
-    """Order items with exactly one schedule/delivery combination and billed = ordered."""
-    combos = (schedules.select("vbeln", "posnr", "etenr")
-              .join(deliveries_df.select("vbeln", "posnr", "delivery"), ["vbeln", "posnr"], "inner")
-              .groupBy("vbeln", "posnr").agg(F.count(F.lit(1)).alias("__n")))
-    once = combos.where(F.col("__n") == 1).select("vbeln", "posnr")
-    b = billed.groupBy("vbeln", "posnr").agg(F.sum("billed").alias("billed"))
-    return (items.join(once, ["vbeln", "posnr"], "inner").join(b, ["vbeln", "posnr"], "inner")
-            .where(F.col("billed") == F.col("kwmeng")))
-
-
 def invoices(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Invoice lines with their tax lines rolled in, the latest ledger date and totals.
 
@@ -147,19 +101,6 @@ def invoices(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return out.join(headers, "invoice_id", "inner")
 
 
-def applied_receivables_daily(applications: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Daily cash received and applied; each receipt's amount counts once per day.
-
-    ``applications``: (receipt_id, invoice_id, apply_date, amount_applied);
-    ``receipts``: (receipt_id, receipt_date, amount).
-    """
-    applied = applications.groupBy(F.col("apply_date").alias("date")).agg(
-        F.sum("amount_applied").alias("applied"), F.count_distinct("invoice_id").alias("n_invoices"))
-    received = receipts.dropDuplicates(["receipt_id"]).groupBy(F.col("receipt_date").alias("date")).agg(
-        F.sum("amount").alias("received"), F.count(F.lit(1)).alias("n_receipts"))
-    return received.join(applied, "date", "full")
-
-
 def item_master(items: DataFrame, texts: DataFrame, categories: DataFrame) -> DataFrame:
     """Items with sorted arrays of (language, description) and (category set, category)."""
     t = texts.groupBy("item_id").agg(F.sort_array(F.collect_set(F.struct("language", "description")))
@@ -181,21 +122,3 @@ def production_orders(orders: DataFrame, statuses: DataFrame, status_texts: Data
     s = statuses.where(F.col("inact").isNull()).join(status_texts, "stat", "left")
     agg = s.groupBy("aufnr").agg(F.array_sort(F.collect_set("txt04")).alias("statuses"))
     return orders.join(agg, "aufnr", "left")
-
-
-def delivery_performance(deliveries_df: DataFrame, as_of) -> DataFrame:
-    """Per delivery line: three-valued on-time flag, days late and release status.
-
-    ``deliveries_df``: (delivery_id, line_id, target_date, actual_date,
-    released_flag).  On time is NULL while nothing shipped and the target
-    date is still ahead; days late count from the target to the actual date
-    (or to ``as_of`` while open).
-    """
-    from strata.functions.columns import on_time
-    asof = F.lit(as_of).cast("date")
-    late = F.greatest(F.datediff(F.coalesce("actual_date", asof), "target_date"), F.lit(0))
-    return deliveries_df.select(
-        "delivery_id", "line_id", "target_date", "actual_date",
-        on_time("actual_date", "target_date", as_of).alias("on_time"),
-        late.alias("days_late"),
-        F.when(F.col("released_flag") == "Y", "Released").otherwise("Not released").alias("release_status"))

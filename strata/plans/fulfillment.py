@@ -126,6 +126,22 @@ def order_to_cash(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     return order_fulfillment(item_fulfillment(order_items_current_state(spark, data_dir), flow, as_of))
 
 
+def delivery_performance(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Per delivery line: on time, days late, returned, blocked, and the quantity that still has to be billed.
+
+    ``on_time`` is NULL while the planned date is ahead and nothing arrived.  Days
+    late count to the proof of delivery, or to ``as_of`` without one.
+    """
+    flow = document_flow(document_lines(spark, data_dir)).where("quantity IS NOT NULL")
+    until = F.coalesce("proof_date", F.lit(as_of).cast("date"))
+    unbilled = F.when(F.col("issue_date").isNotNull(), F.greatest(F.col("quantity") - F.col("billed_quantity"), F.lit(0))).otherwise(F.lit(0))
+    return flow.select(
+        "mandt", "delivery", "delivery_item", "order", "item", "is_return", "quantity", "planned_date", "issue_date", "proof_date",
+        F.when(F.col("planned_date").isNotNull(), on_time("proof_date", "planned_date", as_of)).alias("on_time"),
+        F.greatest(F.datediff(until, "planned_date"), F.lit(0)).alias("days_late"), F.col("delivery_block").isNotNull().alias("is_blocked"),
+        "billed_quantity", unbilled.cast(_QUANTITY).alias("unbilled_quantity"))
+
+
 def invoices_daily(spark: SparkSession, data_dir: str, targets=tuple(TARGET_CURRENCIES), client: str = DEFAULT_CLIENT) -> DataFrame:
     """Invoices per day and customer: counts, and list, net, discount and tax totals in each target currency.
 

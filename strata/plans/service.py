@@ -1,79 +1,90 @@
-"""Sales documents, cases, leads and email campaigns from supplied extracts.
+"""Leads, cases, sales activities and email campaigns.
 
-These reports take extracts that are not among the landed tables (document
-flow, deliveries, cases, leads, email send events); they are plain
-DataFrame functions ready for those inputs.
+Leads, cases and activities arrive as one table of CRM records.  Email send
+events and keyword statistics are not among the landed tables; their reports
+are plain functions of such extracts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Document categories of the sales document flow: order, deliveries, invoice.
-ORDER, DELIVERIES, INVOICE = "C", ("J", "T"), "M"
+from strata.functions.columns import utc_date
+from strata.plans.crm import opportunities_snapshot_sync
+from strata.plans.settings import AS_OF
+from strata.sources.tables import read_table
 
+QUEUE_PREFIX = "00G"
+ESCALATED = "Escalated"
 
-def document_flow(links: DataFrame) -> DataFrame:
-    """Order -> delivery -> invoice chains from document links.
 
-    ``links`` holds (vbelv, posnv, vbtyp_v, vbeln, posnn, vbtyp_n, rfmng):
-    preceding document, item and category, subsequent ones, and quantity.
-    Documents are chained item by item, since one delivery can hold several.
-    Requiring the invoice makes the chain an inner join.
+def lead_responses(records: DataFrame) -> DataFrame:
+    """One row per lead: the first activity at or after its creation, hours to it, and conversion.
+
+    Activities recorded before the lead existed are no response to it, so each
+    lead looks forward in time; without a later activity the response is NULL.
     """
-    deliveries = links.where((F.col("vbtyp_v") == ORDER) & F.col("vbtyp_n").isin(*DELIVERIES)).select(
-        F.col("vbelv").alias("order"), F.col("posnv").alias("order_item"), F.col("vbeln").alias("delivery"),
-        F.col("posnn").alias("delivery_item"), F.col("rfmng").alias("delivered"))
-    invoices = links.where((F.col("vbtyp_v").isin(*DELIVERIES)) & (F.col("vbtyp_n") == INVOICE)).select(
-        F.col("vbelv").alias("delivery"), F.col("posnv").alias("delivery_item"), F.col("vbeln").alias("invoice"),
-        F.col("posnn").alias("invoice_item"), F.col("rfmng").alias("billed"))
-    return deliveries.join(invoices, ["delivery", "delivery_item"], "inner")
+    leads = records.where(F.col("record_type") == "Lead")
+    touches = records.where(F.col("record_type").isin("Event", "Task") & F.col("who_id").isNotNull()).select(
+        F.col("who_id").alias("record_id"), F.col("created_date").alias("touched_at"))
+    first = (leads.select("record_id", "created_date").join(touches, "record_id").where(F.col("touched_at") >= F.col("created_date"))
+             .groupBy("record_id").agg(F.min("touched_at").alias("first_response")))
+    hours = (F.unix_micros("first_response") - F.unix_micros("created_date")) / F.lit(3.6e9)
+    converted = F.coalesce("is_converted", F.lit(False))
+    return leads.join(first, "record_id", "left").select(
+        "record_type", "record_id", "owner_id", "created_date", "lead_source", "country", "first_response", hours.alias("response_hours"),
+        converted.alias("is_converted"), F.when(converted, F.datediff("converted_date", utc_date("created_date"))).alias("days_to_convert"),
+        F.col("converted_opportunity_id").alias("opportunity_id"))
+
+
+def case_ages(records: DataFrame, as_of=AS_OF) -> DataFrame:
+    """One row per case: days open until closed or ``as_of``, whether a person holds it, and whether it escalated."""
+    closed = F.coalesce("is_closed", F.lit(False))
+    until = F.when(closed, utc_date("closed_date")).otherwise(F.lit(as_of).cast("date"))
+    return records.where(F.col("record_type") == "Case").select(
+        "record_type", "record_id", "owner_id", "created_date", "priority", "status", closed.alias("is_closed"),
+        (~F.col("owner_id").startswith(QUEUE_PREFIX)).alias("is_assigned"), (F.coalesce("status", F.lit("")) == ESCALATED).alias("is_escalated"),
+        F.datediff(until, utc_date("created_date")).alias("age_days"))
 
 
-def sales_fulfillment(orders: DataFrame, flow: DataFrame) -> DataFrame:
-    """Delivered, billed and pending quantities per order; open quantity floors at 0.
+def sales_activities(records: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Events and tasks as one feed.
 
-    ``orders`` has (order, ordered).  Deliveries and invoices are summed per
-    order before the join so that one order with many documents is one row.
+    A task has a status; an event is Completed after its last day, In Progress
+    while it runs and Planned before.  Activities without a day stay Planned.
     """
-    per_delivery = flow.groupBy("order", "order_item", "delivery", "delivery_item").agg(
-        F.max("delivered").alias("delivered"), F.sum("billed").alias("billed"))
-    per_order = per_delivery.groupBy("order").agg(F.sum("delivered").alias("delivered"),
-                                                  F.sum("billed").alias("billed"))
-    z = F.lit(0)
-    j = orders.join(per_order, "order", "left")
-    return j.select("order", "ordered", F.coalesce("delivered", z).alias("delivered"),
-                    F.coalesce("billed", z).alias("billed"),
-                    F.greatest(F.col("ordered") - F.coalesce("delivered", z), z).alias("pending_delivery"),
-                    F.greatest(F.coalesce("delivered", z) - F.coalesce("billed", z), z).alias("pending_billing"))
-
-
-def case_metrics(cases: DataFrame, as_of) -> DataFrame:
-    """Open, closed and escalated case counts and ages by priority.
-
-    A case is assigned unless its owner is a queue (owner id starting with
-    ``00G``).  Age counts open days to ``as_of``; resolution days run from
-    creation to closing.
+    today = F.lit(as_of).cast("date")
+    is_event = F.col("record_type") == "Event"
+    by_date = (F.when(F.coalesce("end_date", "activity_date") < today, "Completed").when(F.col("activity_date") <= today, "In Progress")
+               .otherwise("Planned"))
+    return records.where(F.col("record_type").isin("Event", "Task")).select(
+        "record_type", "record_id", "owner_id", "created_date", F.when(is_event, by_date).otherwise(F.col("status")).alias("status"),
+        F.col("who_id").alias("lead_id"), F.col("what_id").alias("opportunity_id"), "subject", "activity_date")
+
+
+def leads_cases_activities(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Every lead with its response and conversion, case with its age, and sales activity, one row each.
+
+    Columns that a kind of record lacks are NULL.  Leads and activities show the
+    current stage and amount of the opportunity that they led to or belong to.
     """
-    asof = F.lit(as_of).cast("date")
-    created = F.to_date("created_date")
-    closed = F.to_date("closed_date")
-    return cases.groupBy("priority").agg(
-        F.count_if(~F.col("is_closed")).alias("n_open"), F.count_if(F.col("is_closed")).alias("n_closed"),
-        F.count_if(F.col("is_escalated")).alias("n_escalated"),
-        F.count_if(~F.col("owner_id").startswith("00G")).alias("n_assigned"),
-        F.avg(F.when(~F.col("is_closed"), F.datediff(asof, created))).alias("avg_age_days"),
-        F.avg(F.when(F.col("is_closed"), F.datediff(closed, created))).alias("avg_resolution_days"))
-
-
-def lead_conversion(leads: DataFrame, touches: DataFrame) -> DataFrame:
-    """Per lead: first response (earliest event or task) and hours to it, and conversion."""
-    first = touches.groupBy("lead_id").agg(F.min("touched_at").alias("first_response"))
-    j = leads.join(first, "lead_id", "left")
-    hours = (F.unix_micros("first_response") - F.unix_micros("created_date")) / F.lit(3.6e9)
-    return j.select("lead_id", "owner_id", "created_date", "first_response", hours.alias("response_hours"),
-                    F.coalesce(F.col("is_converted"), F.lit(False)).alias("converted"))
+    records = read_table(spark, data_dir, "crm_records")
+    rows = lead_responses(records).unionByName(case_ages(records, as_of), allowMissingColumns=True).unionByName(
+        sales_activities(records, as_of), allowMissingColumns=True)
+    opportunities = opportunities_snapshot_sync(spark, data_dir).select(
+        "opportunity_id", F.col("stage_name").alias("opportunity_stage"), F.col("amount").alias("opportunity_amount"),
+        F.col("currency_iso_code").alias("opportunity_currency"))
+    return rows.join(opportunities, "opportunity_id", "left")
+
+
+def case_metrics(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Open, closed, assigned and escalated cases and their ages by priority."""
+    closed = F.col("is_closed")
+    return case_ages(read_table(spark, data_dir, "crm_records"), as_of).groupBy("priority").agg(
+        F.count_if(~closed).alias("n_open"), F.count_if(closed).alias("n_closed"), F.count_if("is_escalated").alias("n_escalated"),
+        F.count_if("is_assigned").alias("n_assigned"), F.avg(F.when(~closed, F.col("age_days"))).alias("avg_age_days"),
+        F.avg(F.when(closed, F.col("age_days"))).alias("avg_resolution_days"))
 
 
 EMAIL_EVENTS = ("sent", "open", "click", "bounce", "unsubscribe")
@@ -107,22 +118,3 @@ def keywords_daily(stats: DataFrame) -> DataFrame:
     return stats.groupBy("date", "campaign_id", "ad_group_id", "keyword").agg(
         F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
         F.sum(micros_to_units("cost_micros")).alias("cost"))
-
-
-def sales_activities(events: DataFrame, tasks: DataFrame, as_of) -> DataFrame:
-    """One activity feed from events and tasks; an event's status follows its dates.
-
-    ``events``: (activity_id, owner_id, what_id, start_time, end_time,
-    subject); ``tasks``: (activity_id, owner_id, what_id, due_date, status,
-    subject).  Events are Completed once ended, In Progress while running,
-    otherwise Planned.
-    """
-    asof = F.lit(as_of).cast("timestamp")
-    ev = events.select(
-        "activity_id", "owner_id", "what_id", "subject", F.lit("event").alias("activity_type"),
-        F.col("start_time").alias("activity_time"),
-        F.when(F.col("end_time") < asof, "Completed").when(F.col("start_time") <= asof, "In Progress")
-        .otherwise("Planned").alias("status"))
-    tk = tasks.select("activity_id", "owner_id", "what_id", "subject", F.lit("task").alias("activity_type"),
-                      F.col("due_date").cast("timestamp").alias("activity_time"), "status")
-    return ev.unionByName(tk)

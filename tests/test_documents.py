@@ -1,6 +1,6 @@
 import datetime as dt
 
-from strata.plans import campaigns, documents, service
+from strata.plans import campaigns, documents
 
 D = dt.date
 
@@ -21,25 +21,16 @@ def test_pricing_and_deliveries(spark):
     assert got == {"D1": (False, 10.0, 2, "Completely processed"), "D2": (True, -10.0, -1, "Partially processed")}
 
 
-def test_billing_and_order_to_cash(spark):
+def test_billing(spark):
     heads = spark.createDataFrame([("B1", D(2024, 1, 3)), ("B2", D(2024, 1, 4))], "vbeln string, fkdat date")
     items = spark.createDataFrame([("B1", "1", 5.0, 1.0), ("B2", "1", 5.0, 1.0)],
                                   "vbeln string, posnr string, netwr double, fkimg double")
     cond = spark.createDataFrame([("B1", "1", "BO01", -1.0)], "vbeln string, posnr string, kschl string, kwert double")
     b = {r.vbeln: (r.rebate, r.lines_in_month) for r in documents.billing(heads, items, cond).collect()}
     assert b == {"B1": (-1.0, 2), "B2": (0.0, 2)}
-    orders = spark.createDataFrame([("O", "1", D(2024, 1, 1), D(2024, 1, 5), 10.0, None, None, None)],
-                                   "vbeln string, posnr string, erdat date, requested_date date, kwmeng double, "
-                                   "abgru string, lifsk string, faksk string")
-    dl = spark.createDataFrame([("O", "1", 10.0, D(2024, 1, 4), False)],
-                               "vbeln string, posnr string, delivered double, delivery_date date, is_return boolean")
-    bl = spark.createDataFrame([("O", "1", 10.0, D(2024, 1, 11))],
-                               "vbeln string, posnr string, billed double, billing_date date")
-    r = documents.order_to_cash(orders, dl, bl).first()
-    assert (r.otif, r.fill_rate, r.back_order, r.cycle_days, r.order_items) == (True, 1.0, 0.0, 10, 1)
 
 
-def test_invoices_receipts_master(spark):
+def test_invoices_and_master(spark):
     lines = spark.createDataFrame([
         ("I", "1", "LINE", None, 2.0, 10.0, 8.0, 16.0, D(2024, 1, 1), False),
         ("I", "2", "TAX", "1", None, None, None, 3.2, D(2024, 1, 2), False)],
@@ -49,11 +40,6 @@ def test_invoices_receipts_master(spark):
     inv = documents.invoices(heads, lines).collect()
     assert len(inv) == 1 and inv[0].tax_amount == 3.2 and inv[0].discount_amount == 4.0
     assert inv[0].ledger_date == D(2024, 1, 2)
-    apps = spark.createDataFrame([("R", "I1", D(2024, 1, 2), 5.0), ("R", "I2", D(2024, 1, 2), 5.0)],
-                                 "receipt_id string, invoice_id string, apply_date date, amount_applied double")
-    rec = spark.createDataFrame([("R", D(2024, 1, 2), 10.0)], "receipt_id string, receipt_date date, amount double")
-    r = documents.applied_receivables_daily(apps, rec).first()
-    assert (r.received, r.applied, r.n_invoices) == (10.0, 10.0, 2)
     items = spark.createDataFrame([("X",)], "item_id string")
     texts = spark.createDataFrame([("X", "EN", "b"), ("X", "DE", "a")], "item_id string, language string, description string")
     cats = spark.createDataFrame([("X", "INV", "c")], "item_id string, category_set string, category string")
@@ -81,16 +67,3 @@ def test_campaign_feeds(spark):
     mapping = spark.createDataFrame([(7, "Shoes")], "campaign_id bigint, category string")
     r = campaigns.ads_vs_sales(ad, sales, mapping).first()
     assert (r.ad_cost, r.sales_value, r.week_start) == (2.0, 50.0, D(2023, 12, 31))
-
-
-def test_activity_feed(spark):
-    now = dt.datetime(2024, 6, 1)
-    ev = spark.createDataFrame([("E1", "U", "O", dt.datetime(2024, 5, 1), dt.datetime(2024, 5, 2), "call"),
-                                ("E2", "U", "O", dt.datetime(2024, 7, 1), dt.datetime(2024, 7, 2), "demo")],
-                               "activity_id string, owner_id string, what_id string, start_time timestamp, "
-                               "end_time timestamp, subject string")
-    tk = spark.createDataFrame([("T1", "U", "O", D(2024, 6, 5), "Open", "mail")],
-                               "activity_id string, owner_id string, what_id string, due_date date, status string, "
-                               "subject string")
-    got = {r.activity_id: r.status for r in service.sales_activities(ev, tk, now).collect()}
-    assert got == {"E1": "Completed", "E2": "Planned", "T1": "Open"}

@@ -49,32 +49,9 @@ def test_weather_daily_fill_and_weekly(spark):
     assert weather.weather_weekly(daily).first().n_days == 2
 
 
-def test_documents_and_fulfilment(spark):
-    links = spark.createDataFrame([("O1", 1, "C", "D1", 1, "J", 5.0), ("D1", 1, "J", "I1", 1, "M", 5.0),
-                                   ("O1", 2, "C", "D1", 2, "J", 3.0), ("D1", 2, "J", "I1", 2, "M", 1.0)],
-                                  "vbelv string, posnv int, vbtyp_v string, vbeln string, posnn int, vbtyp_n string, rfmng double")
-    flow = service.document_flow(links)
-    orders = spark.createDataFrame([("O1", 10.0), ("O2", 4.0)], "order string, ordered double")
-    got = {r.order: (r.delivered, r.billed, r.pending_delivery, r.pending_billing)
-           for r in service.sales_fulfillment(orders, flow).collect()}
-    assert got == {"O1": (8.0, 6.0, 2.0, 2.0), "O2": (0.0, 0.0, 4.0, 0.0)}
-
-
-def test_cases_leads_email(spark):
-    cases = spark.createDataFrame([
-        ("High", False, False, "005A", dt.datetime(2024, 12, 1), None),
-        ("High", True, True, "00G1", dt.datetime(2024, 11, 1), dt.datetime(2024, 11, 11))],
-        "priority string, is_closed boolean, is_escalated boolean, owner_id string, created_date timestamp, "
-        "closed_date timestamp")
-    m = service.case_metrics(cases, "2024-12-31").first()
-    assert (m.n_open, m.n_closed, m.n_escalated, m.n_assigned) == (1, 1, 1, 1)
-    assert m.avg_age_days == 30 and m.avg_resolution_days == 10
+def test_email_performance(spark):
     jobs = spark.createDataFrame([("J1",)], "job_id string")
     ev = spark.createDataFrame([("J1", "sent", "a"), ("J1", "sent", "b"), ("J1", "bounce", "b"), ("J1", "open", "a")],
                                "job_id string, event_type string, subscriber_key string")
     e = service.email_performance(jobs, ev).first()
     assert (e.n_sent, e.delivered, e.open_rate) == (2, 1, 1.0)
-    leads = spark.createDataFrame([("L1", "U", dt.datetime(2024, 1, 1), True)],
-                                  "lead_id string, owner_id string, created_date timestamp, is_converted boolean")
-    touches = spark.createDataFrame([("L1", dt.datetime(2024, 1, 1, 3))], "lead_id string, touched_at timestamp")
-    assert service.lead_conversion(leads, touches).first().response_hours == 3.0

@@ -77,6 +77,15 @@ def test_cancelled_invoice_billed_again_counts_once(spark):
     assert [r.billed_quantity for r in ff.document_flow(_lines(spark, *lines)).collect()] == [3]
 
 
+def test_delivery_performance_looks_at_each_delivery(spark, tmp_path):
+    early, late = D(2024, 1, 4), D(2024, 1, 9)
+    lines = _lines(spark, ("a", "J", "o", _sent(3, D(2024, 1, 5), early)), ("b", "J", "o", _sent(2, D(2024, 1, 5), late)),
+                   ("c", "J", "o", _sent(2, D(2024, 12, 30), None)), ("d", "J", "o", _sent(2, D(2024, 1, 5), None)), ("i", "M", "a", _bill("o", 1, late)))
+    lines.write.parquet(str(tmp_path / "sales_documents.parquet"))
+    got = {r.delivery: (r.on_time, r.days_late, r.unbilled_quantity) for r in ff.delivery_performance(spark, str(tmp_path), "2024-06-30").collect()}
+    assert got == {"a": (True, 0, 2), "b": (False, 4, 2), "c": (None, 0, 0), "d": (False, 177, 0)}
+
+
 def test_every_order_is_reported_once(spark, small_dir):
     report = ff.order_to_cash(spark, small_dir)
     orders = ff.order_items_current_state(spark, small_dir).select("mandt", "vbeln").distinct()

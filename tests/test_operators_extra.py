@@ -160,16 +160,6 @@ def test_upsert_max_stamp(spark):
     assert got == [("a", 2), ("a", 3), ("b", 1)]
 
 
-def test_delivery_performance(spark):
-    from strata.plans import documents
-    rows = [("D", "1", dt.date(2024, 1, 5), dt.date(2024, 1, 4), "Y"), ("D", "2", dt.date(2024, 12, 30), None, "N"),
-            ("D", "3", dt.date(2024, 1, 5), None, "Y")]
-    df = spark.createDataFrame(rows, "delivery_id string, line_id string, target_date date, actual_date date, "
-                                     "released_flag string")
-    got = {r.line_id: (r.on_time, r.days_late) for r in documents.delivery_performance(df, "2024-06-30").collect()}
-    assert got == {"1": (True, 0), "2": (None, 0), "3": (False, 177)}
-
-
 def test_holiday_dim(spark):
     # Made-up holiday rows supplied by the caller.
     rows = [("DE", dt.date(2024, 12, 25), "Christmas Day"), ("US", dt.date(2024, 7, 4), "Independence Day")]
