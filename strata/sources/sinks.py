@@ -39,8 +39,8 @@ class VersionedTable:
     """A table folder holding ``version-NNNNNN-<token>`` sub-folders.
 
     Each write goes to a fresh folder; a version counts once Spark's commit
-    has written ``_SUCCESS`` in it.  Streaming writers pass the micro-batch
-    id as the version number, which makes a replayed batch detectable.
+    has written ``_SUCCESS`` in it.  Streaming writers pass the name of the
+    micro-batch, which becomes the token and makes a replayed batch detectable.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -63,8 +63,8 @@ class VersionedTable:
         entries = self._entries(committed=True)
         return entries[-1][0] if entries else None
 
-    def has_version(self, number: int) -> bool:
-        return any(n == number for n, _ in self._entries(committed=True))
+    def has_batch(self, batch: str) -> bool:
+        return any(path.endswith(f"-{batch}") for _, path in self._entries(committed=True))
 
     def path_of(self, version: int | None = None) -> str:
         entries = self._entries(committed=True)
@@ -84,7 +84,7 @@ class VersionedTable:
         return reader.parquet(self.path_of(version))
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None,
-              sort_within: list[str] | None = None, number: int | None = None) -> int:
+              sort_within: list[str] | None = None, number: int | None = None, batch: str | None = None) -> int:
         """Write ``df`` as version ``number`` (default: the next one) and return it."""
         if number is None:
             existing = self._entries(committed=False)
@@ -94,14 +94,14 @@ class VersionedTable:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}")
+        writer.parquet(f"{self.root}/{_PREFIX}{number:06d}-{batch or uuid.uuid4().hex[:8]}")
         return number
 
 
 class AppendLog:
-    """Append-only table written in parts, one part per micro-batch id.
+    """Append-only table written in parts, one part per named micro-batch.
 
-    Writing a batch id that already has a committed part is a no-op, so a
+    Writing a batch that already has a committed part is a no-op, so a
     replayed micro-batch appends nothing twice.
     """
 
@@ -109,10 +109,10 @@ class AppendLog:
         self.versions = VersionedTable(spark, root)
         self.spark = spark
 
-    def append(self, batch_id: int, df: DataFrame) -> bool:
-        if self.versions.has_version(batch_id):
+    def append(self, batch: str, df: DataFrame) -> bool:
+        if self.versions.has_batch(batch):
             return False
-        self.versions.write(df, number=batch_id)
+        self.versions.write(df, batch=batch)
         return True
 
     def read(self, schema: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from strata.operators import cdc
 from strata.plans.sales import ITEM_KEY
 from strata.session import run_dir
 from strata.sources.sinks import VersionedTable
-from strata.streaming.common import run_until_caught_up, stream_table
+from strata.streaming.common import BatchNames, run_until_caught_up, stream_table
 
 STATE_COLUMNS = ["mandt", "vbeln", "posnr", "matnr", "werks", "kwmeng", "netwr", "waerk", "erdat", "abgru",
                  "arktx", "recordstamp"]
@@ -40,13 +40,13 @@ def state_view(state: DataFrame) -> DataFrame:
 def run_change_stream(spark: SparkSession, data_dir: str, state_root: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> None:
     """Apply every change file landed so far to the state table at ``state_root``."""
-    table = VersionedTable(spark, state_root)
+    table, names = VersionedTable(spark, state_root), BatchNames(spark, checkpoint)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        if table.has_version(batch_id):
+        if table.has_batch(names.of(batch_id)):
             return
         previous = table.read() if table.current_version() is not None else None
-        table.write(apply_change_batch(previous, batch), number=batch_id)
+        table.write(apply_change_batch(previous, batch), batch=names.of(batch_id))
 
     stream = stream_table(spark, data_dir, "order_item_log", max_files_per_trigger)
     run_until_caught_up(stream.writeStream.foreachBatch(fold), checkpoint)

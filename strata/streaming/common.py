@@ -27,6 +27,25 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
 
 
+class BatchNames:
+    """Names of a stream's micro-batches: the stream's own id and the batch number.
+
+    Numbers start again at 0 with a new checkpoint, so a number alone would make
+    a sink take the first batches of a new stream for replays of an old one.
+    Spark keeps the stream's id in its checkpoint, where restarts find it.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self.spark = spark
+        self.path = f"{checkpoint}/metadata"
+        self.stream: str | None = None
+
+    def of(self, batch_id: int) -> str:
+        if self.stream is None:
+            self.stream = self.spark.read.schema("id STRING").json(self.path).first()["id"].replace("-", "")
+        return f"{self.stream}.{batch_id}"
+
+
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Start the stream with ``availableNow``, wait until it has processed all input."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -9,7 +9,7 @@ from strata.functions.columns import utc_date_of_micros
 from strata.session import run_dir
 from strata.sources.schemas import schema
 from strata.sources.sinks import AppendLog
-from strata.streaming.common import run_until_caught_up, stream_table
+from strata.streaming.common import BatchNames, run_until_caught_up, stream_table
 
 LOOKBACK_DAYS = 3
 
@@ -44,13 +44,14 @@ def run_daily_stream(spark: SparkSession, data_dir: str, root: str, lookback_day
     declared = schema("web_events").fieldNames()
     seen = AppendLog(spark, f"{root}/on_time")
     late = AppendLog(spark, f"{root}/late")
+    names, late_names = BatchNames(spark, f"{root}/checkpoint"), BatchNames(spark, f"{root}/late_checkpoint")
 
     def log(batch: DataFrame, batch_id: int) -> None:
-        seen.append(batch_id, batch.select("event_day", "event_name", "user_pseudo_id",
-                                           F.xxhash64(*declared).alias("row_digest")).distinct())
+        seen.append(names.of(batch_id), batch.select("event_day", "event_name", "user_pseudo_id",
+                                                     F.xxhash64(*declared).alias("row_digest")).distinct())
 
     def count_late(batch: DataFrame, batch_id: int) -> None:
-        late.append(batch_id, batch.groupBy("event_day", "event_name").agg(F.count(F.lit(1)).alias("n_late")))
+        late.append(late_names.of(batch_id), batch.groupBy("event_day", "event_name").agg(F.count(F.lit(1)).alias("n_late")))
 
     checked = with_arrival_check(stream_table(spark, data_dir, "web_events", max_files_per_trigger),
                                  lookback_days)

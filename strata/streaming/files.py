@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.session import run_dir
 from strata.sources.schemas import schema
 from strata.sources.sinks import AppendLog
-from strata.streaming.common import run_until_caught_up, stream_table
+from strata.streaming.common import BatchNames, run_until_caught_up, stream_table
 
 
 def missing_columns(spark: SparkSession, path: str, required: list[str]) -> list[str]:
@@ -26,18 +26,19 @@ def run_event_file_stream(spark: SparkSession, data_dir: str, raw_root: str, rej
     """
     declared = schema("web_events").fieldNames()
     raw, rejects = AppendLog(spark, raw_root), AppendLog(spark, reject_root)
+    names = BatchNames(spark, checkpoint)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         files = [r.p for r in batch.select(F.col("__path").alias("p")).distinct().collect()]
         bad = {p: missing_columns(spark, p, declared) for p in files}
         bad = {p: m for p, m in bad.items() if m}
         rows = batch.where(~F.col("__path").isin(list(bad))) if bad else batch
-        raw.append(batch_id, rows.drop("__path"))
+        raw.append(names.of(batch_id), rows.drop("__path"))
         if bad:
             held = batch.where(F.col("__path").isin(list(bad))).withColumn(
                 "missing", F.create_map(*[x for p, m in bad.items() for x in (F.lit(p), F.lit(",".join(m)))])
                 [F.col("__path")])
-            rejects.append(batch_id, held.drop("__path"))
+            rejects.append(names.of(batch_id), held.drop("__path"))
 
     stream = stream_table(spark, data_dir, "web_events", max_files_per_trigger).select(
         *declared, F.col("_metadata.file_name").alias("source_file"),

@@ -9,7 +9,7 @@ from strata.operators import cdc
 from strata.plans.ads import REPORT_KEY
 from strata.session import run_dir
 from strata.sources.sinks import VersionedTable
-from strata.streaming.common import run_until_caught_up, stream_table
+from strata.streaming.common import BatchNames, run_until_caught_up, stream_table
 
 
 def _order():
@@ -19,13 +19,13 @@ def _order():
 def run_ad_upsert_stream(spark: SparkSession, data_dir: str, target_root: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> None:
     """Upsert every landed ad report file into the table at ``target_root``."""
-    table = VersionedTable(spark, target_root)
+    table, names = VersionedTable(spark, target_root), BatchNames(spark, checkpoint)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if table.has_version(batch_id):
+        if table.has_batch(names.of(batch_id)):
             return
         previous = table.read() if table.current_version() is not None else None
-        table.write(cdc.upsert_touched(previous, batch, REPORT_KEY, _order()), number=batch_id)
+        table.write(cdc.upsert_touched(previous, batch, REPORT_KEY, _order()), batch=names.of(batch_id))
 
     stream = stream_table(spark, data_dir, "ad_insights", max_files_per_trigger)
     run_until_caught_up(stream.writeStream.foreachBatch(upsert), checkpoint)

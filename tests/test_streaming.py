@@ -44,6 +44,22 @@ def test_changes_survive_restart_in_any_split(spark, small_dir):
     assert rows_of(live) == rows_of(sales.order_items_current_state(spark, small_dir))
 
 
+def test_new_checkpoint_on_an_existing_table_loses_nothing(spark, small_dir):
+    log = read_table(spark, small_dir, "order_item_log")
+    work = tempfile.mkdtemp(prefix="strata-stream-")
+    for i, part in enumerate(log.randomSplit([0.5, 0.5], seed=1)):
+        part.write.parquet(f"{work}/landing{i}/order_item_log.parquet")
+        changes.run_change_stream(spark, f"{work}/landing{i}", f"{work}/state", f"{work}/checkpoint{i}")
+    live = changes.state_view(VersionedTable(spark, f"{work}/state").read()).where(~F.col("deleted")).drop("deleted")
+    assert rows_of(live) == rows_of(sales.order_items_current_state(spark, small_dir))
+
+
+def test_a_batch_is_appended_once(spark):
+    log = AppendLog(spark, tempfile.mkdtemp(prefix="strata-log-"))
+    assert [log.append(b, spark.range(2)) for b in ("a.0", "a.0", "b.0")] == [True, False, True]
+    assert log.read().count() == 4
+
+
 def test_replayed_batch_changes_nothing(spark, small_dir):
     work = tempfile.mkdtemp(prefix="strata-upsert-")
     table = VersionedTable(spark, f"{work}/t")
