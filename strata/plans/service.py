@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.columns import utc_date
+from strata.functions.columns import utc_date, utc_date_of_micros
 from strata.plans.crm import opportunities_snapshot_sync
 from strata.plans.settings import AS_OF
 from strata.sources.tables import read_table
@@ -87,25 +87,26 @@ def case_metrics(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
         F.avg(F.when(closed, F.col("age_days"))).alias("avg_resolution_days"))
 
 
-EMAIL_EVENTS = ("sent", "open", "click", "bounce", "unsubscribe")
+def email_performance(events: DataFrame, utc_offset_hours: int = -6) -> DataFrame:
+    """Per send job: messages sent, delivered, opened, clicked, bounced and unsubscribed, with rates in percent.
 
-
-def email_performance(jobs: DataFrame, events: DataFrame) -> DataFrame:
-    """Per send job: sent, opened, clicked, bounced and unsubscribed counts, delivered and rates.
-
-    Events of all kinds arrive as one tagged table (job_id, event_type,
-    subscriber_key); one aggregation counts distinct subscribers per kind.
-    Delivered is ``max(0, sent - bounced)``.
+    ``events`` of all kinds arrive as one tagged table (job_id, event_type,
+    subscriber, event_time): sent, open, click, bounce and unsubscribe.  Open and
+    click rates count each subscriber once.  ``sched_date`` is the day of the first
+    event at the sender's fixed offset from UTC.
     """
-    counts = events.groupBy("job_id").agg(*[
-        F.count_distinct(F.when(F.col("event_type") == e, F.col("subscriber_key"))).alias(f"n_{e}")
-        for e in EMAIL_EVENTS])
-    j = jobs.join(counts, "job_id", "left").fillna(0, subset=[f"n_{e}" for e in EMAIL_EVENTS])
-    delivered = F.greatest(F.col("n_sent") - F.col("n_bounce"), F.lit(0))
-    return j.withColumn("delivered", delivered).select(
-        "*", F.try_divide(F.col("n_open"), F.col("delivered")).alias("open_rate"),
-        F.try_divide(F.col("n_click"), F.col("delivered")).alias("click_rate"),
-        F.try_divide(F.col("n_bounce"), F.col("n_sent")).alias("bounce_rate"))
+    is_a = lambda kind: F.col("event_type") == kind
+    unique = lambda kind: F.count_distinct(F.when(is_a(kind), F.col("subscriber")))
+    jobs = events.groupBy("job_id").agg(
+        F.min("event_time").alias("first"), *[F.count_if(is_a(k)).alias(f"n_{k}") for k in ("sent", "open", "click", "bounce", "unsubscribe")],
+        unique("open").alias("n_unique_open"), unique("click").alias("n_unique_click"))
+    rate = lambda part, whole: F.try_divide(100.0 * F.col(part), F.col(whole))
+    return (jobs.withColumn("n_delivered", F.greatest(F.col("n_sent") - F.col("n_bounce"), F.lit(0)))
+            .withColumn("delivery_rate", F.try_divide(100.0 * (F.col("n_sent") - F.col("n_bounce")), F.col("n_sent"))).select(
+                "job_id", utc_date_of_micros(F.unix_micros("first"), utc_offset_hours).alias("sched_date"), "n_sent", "n_open", "n_unique_open",
+                "n_click", "n_unique_click", "n_bounce", "n_unsubscribe", "n_delivered", "delivery_rate",
+                rate("n_unique_open", "n_delivered").alias("open_rate"), rate("n_unique_click", "n_delivered").alias("click_rate"),
+                rate("n_bounce", "n_sent").alias("bounce_rate"), rate("n_unsubscribe", "n_sent").alias("unsubscribe_rate")))
 
 
 def micros_to_units(c: str, scale: int = 6):

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import monday_week_start
+from strata.sources.sinks import write_partitioned
 
 
 def _cells(lon_lo, lon_hi, lat_lo, lat_hi, size):
@@ -53,12 +54,12 @@ def locate_points(points: DataFrame, polygons: DataFrame, cell_size: float = 1.0
     return j.where(hits % 2 == 1).select("point_id", "polygon_id").distinct()
 
 
-def weather_daily(readings: DataFrame, hours_per_day: int = 24) -> DataFrame:
+def weather_daily(readings: DataFrame, min_hours: int = 24) -> DataFrame:
     """Daily minimum and maximum temperature per place.
 
     Readings are (place, reading_time, forecast_time, created_time, temp).
     Observed rows have forecast time equal to creation time; forecasts use
-    the place's latest run and only days with all hourly readings.  Observed
+    the place's latest run and only days with readings in ``min_hours`` hours.  Observed
     days win over forecast days.
     """
     day = F.to_date("reading_time")
@@ -70,7 +71,7 @@ def weather_daily(readings: DataFrame, hours_per_day: int = 24) -> DataFrame:
     forecast = (fc.groupBy("place", day.alias("date"))
                 .agg(F.min("temp").alias("min_temp"), F.max("temp").alias("max_temp"),
                      F.count_distinct(F.hour("reading_time")).alias("__hours"))
-                .where(F.col("__hours") == hours_per_day).drop("__hours"))
+                .where(F.col("__hours") >= min_hours).drop("__hours"))
     forecast = forecast.join(observed.select("place", "date"), ["place", "date"], "left_anti")
     return (observed.withColumn("source", F.lit("OBSERVED"))
             .unionByName(forecast.withColumn("source", F.lit("FORECAST"))))
@@ -89,6 +90,12 @@ def seasonal_fill(daily: DataFrame, start: dt.date | str, end: dt.date | str) ->
     return daily.unionByName(filled.withColumn("source", F.lit("ESTIMATED")))
 
 
+def write_daily(daily: DataFrame, path: str) -> None:
+    """Write daily weather partitioned by month; a rerun replaces the months that it has and keeps the others."""
+    months = daily.withColumn("month_start", F.trunc("date", "month")).repartition("month_start")
+    write_partitioned(months, path, ["month_start"])
+
+
 def weather_weekly(daily: DataFrame) -> DataFrame:
     """Monday-week averages and extremes per place."""
     return daily.groupBy("place", monday_week_start("date").alias("week_start")).agg(

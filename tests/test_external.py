@@ -50,8 +50,13 @@ def test_weather_daily_fill_and_weekly(spark):
 
 
 def test_email_performance(spark):
-    jobs = spark.createDataFrame([("J1",)], "job_id string")
-    ev = spark.createDataFrame([("J1", "sent", "a"), ("J1", "sent", "b"), ("J1", "bounce", "b"), ("J1", "open", "a")],
-                               "job_id string, event_type string, subscriber_key string")
-    e = service.email_performance(jobs, ev).first()
-    assert (e.n_sent, e.delivered, e.open_rate) == (2, 1, 1.0)
+    first = dt.datetime(2024, 3, 2, 5)  # 23:00 the day before at UTC-6
+    events = spark.createDataFrame(
+        [(1, "sent", "a", first), (1, "sent", "b", first), (1, "sent", "c", first), (1, "bounce", "b", first), (1, "open", "a", first),
+         (1, "open", "a", first), (1, "click", None, first), (1, "unsubscribe", "c", first), (2, "bounce", "a", None)],
+        "job_id long, event_type string, subscriber string, event_time timestamp")
+    got = {r.job_id: tuple(r)[1:] for r in service.email_performance(events).collect()}
+    third = 100 / 3
+    assert got[1][:9] == (dt.date(2024, 3, 1), 3, 2, 1, 1, 0, 1, 1, 2)
+    assert all(abs(a - b) < 1e-9 for a, b in zip(got[1][9:], (2 * third, 50.0, 0.0, third, third)))
+    assert got[2] == (None, 0, 0, 0, 0, 0, 1, 0, 0, None, None, None, None, None)
