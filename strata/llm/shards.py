@@ -76,16 +76,16 @@ def _cuts(rows: DataFrame, keys: list[str], leaves: list[int], tolerance: float)
 
 
 def balanced_shards(docs: DataFrame, shards: int = 24, dimensions: tuple[str, ...] = ("source", "lang", "n_chars"),
-                    group_share: float = 0.02) -> DataFrame:
+                    group_share: float = 0.25) -> DataFrame:
     """Put documents into ``shards`` shards of near-equal bytes, similar metadata together.
 
     A document weighs its UTF-8 bytes and 8 more.  Equal texts stay in one
-    shard as long as they make at most ``group_share`` of a shard; a larger group
-    of copies is spread by id, else it would outweigh a shard.  Null and empty
-    texts are equal.  ``dimensions`` are columns of any simple type; null values
+    shard as long as they make at most ``group_share`` of a shard, which can tip a
+    shard by half of that; a larger group of copies is spread by id, and its
+    rows say so in ``spread``.  Null and empty texts are equal.  ``dimensions`` are columns of any simple type; null values
     come first.  Returns ``doc_id``, ``size``, ``text_crc32``, ``law`` (``bytes``:
-    what the shards are equal in), ``shard``, ``slot`` (0, 1, ... in each shard)
-    and ``grown_shard`` (null: another number of shards deals everything anew).
+    what the shards are equal in), ``shard``, ``slot`` (0, 1, ... in each shard),
+    ``grown_shard`` (null: another number of shards deals everything anew) and ``spread``.
     """
     text = F.coalesce("text", F.lit(""))
     types = dict(docs.dtypes)
@@ -101,13 +101,14 @@ def balanced_shards(docs: DataFrame, shards: int = 24, dimensions: tuple[str, ..
     groups = light.groupBy("same").agg(F.sum("size").alias("bytes"), F.count("*").alias("copies"), *[
         F.min(f"d{i}").alias(f"g{i}") for i in range(len(dimensions))]).where("copies > 1").drop("copies")
     rows = light.join(groups, "same", "left")
-    tie = F.pmod(F.when(F.col("bytes") > group_share * target, F.xxhash64("doc_id")).otherwise(F.col("same")), F.lit(1 << 31))
+    spread = F.coalesce(F.col("bytes") > group_share * target, F.lit(False))
+    tie = F.pmod(F.when(spread, F.xxhash64("doc_id")).otherwise(F.col("same")), F.lit(1 << 31))
     keys = [f"k{i}" for i in range(len(dimensions))]
     at = [_position(f"v{i}", known[f"min{i}"] if i in numbers else None, known[f"max{i}"] if i in numbers else None)
           for i in range(len(dimensions))]
-    rows = rows.select("doc_id", "size", "text_crc32", tie.alias("tie"), *[
+    rows = rows.select("doc_id", "size", "text_crc32", spread.alias("spread"), tie.alias("tie"), *[
         F.when(F.col("bytes").isNull(), F.col(f"d{i}")).otherwise(F.col(f"g{i}")).alias(f"v{i}") for i in range(len(dimensions))])
-    rows = stored(rows.select("doc_id", "size", "text_crc32", *[
+    rows = stored(rows.select("doc_id", "size", "text_crc32", "spread", *[
         (F.shiftleft(a.cast("long"), 31) + F.col("tie")).alias(k) for a, k in zip(at, keys)]), "shard_keys")
 
     placed, leaves = rows.withColumn("node", F.lit(0)), [shards]
@@ -123,7 +124,7 @@ def balanced_shards(docs: DataFrame, shards: int = 24, dimensions: tuple[str, ..
         leaves = [n for h in halves for n in h]
 
     parts = max(1, -(-known["rows"] // (shards * _SLOT_ROWS)))
-    placed = placed.select("doc_id", "size", "text_crc32", F.col("node").alias("shard"),
+    placed = placed.select("doc_id", "size", "text_crc32", "spread", F.col("node").alias("shard"),
                            F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"))
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = placed.groupBy("shard", "part").agg(F.count("*").alias("n")).select(
@@ -131,7 +132,7 @@ def balanced_shards(docs: DataFrame, shards: int = 24, dimensions: tuple[str, ..
     number = F.row_number().over(Window.partitionBy("shard", "part").orderBy("doc_id")) - 1
     return placed.withColumn("number", number).join(offsets, ["shard", "part"]).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
-        (F.col("offset") + F.col("number")).cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+        (F.col("offset") + F.col("number")).cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "spread")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,3 +183,19 @@ def test_shards_are_even_and_numbered(spark):
     for s in range(5):
         assert sorted(r["slot"] for r in got if r["shard"] == s) == list(range(sum(r["shard"] == s for r in got)))
     assert balanced_shards(docs.where(F.lit(False))).collect() == []
+
+
+def test_equal_texts_share_a_shard(spark):
+    """Pairs and small groups stay together; a group as large as several shards is spread and says so."""
+    rng = random.Random(2)
+    texts = [f"text {i} " * rng.randrange(1, 60) for i in range(400)]
+    rows = texts + texts[:150] + texts[:40] + ["copied everywhere " * 9] * 900 + [None, ""]
+    docs = spark.createDataFrame([(i, t, f"s{rng.randrange(5)}", "en", i, "clash") for i, t in enumerate(rows)],
+                                 "doc_id long, text string, source string, lang string, n_chars int, shard string")
+    got = balanced_shards(docs, shards=6).collect()
+    places = {}
+    for r in got:
+        places.setdefault(rows[r["doc_id"]] or "", set()).add(r["shard"])
+    assert {t for t, s in places.items() if len(s) > 1} == {rows[-3]} == {rows[r["doc_id"]] for r in got if r["spread"]}
+    sizes = [sum(r["size"] for r in got if r["shard"] == s) for s in range(6)]
+    assert max(sizes) < 1.1 * min(sizes)
