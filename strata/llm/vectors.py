@@ -2,10 +2,11 @@
 
 Vectors of one label are dealt into shards of bounded size, each indexed by a
 hierarchical navigable small-world graph.  Every vector is searched in every
-shard of its label.  A search begins at the most similar vector that the graph
-leads to and spreads over all that are almost similar enough; how far "almost"
-reaches is widened until samples agree with a full comparison.  Links are
-verified in double precision and united into components.
+shard of its label.  A search begins at the most similar vectors that the graph
+leads to and spreads over all that are almost similar enough.  The number of
+first vectors and how far "almost" reaches grow until queries that are known to
+have links find all of them.  Links are verified in double precision and
+united into components.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 from strata.llm.work import components, stored
 from strata.sources.tables import read_table
 
-_WIDTHS = (0.05, 0.2, 0.5, 1.0)
+# How hard a search tries: vectors that it starts from, and how much less similar ones it may pass.
+_EFFORTS = ((24, 0.05), (48, 0.2), (96, 0.5), (192, 1.0))
+_PLANTED = 64
 
 
 class Graph:
@@ -32,9 +35,11 @@ class Graph:
         self.unit, self.links = unit, links
         self.near = np.full((len(unit), 2 * links), -1, dtype=np.int32)
         self.upper: list[dict[int, np.ndarray]] = []
-        self.entry = 0
-        heights = np.random.default_rng(seed).exponential(1 / np.log(links), len(unit)).astype(int)
-        for node in range(len(unit)):
+        self.entry = -1
+        random = np.random.default_rng(seed)
+        heights = random.exponential(1 / np.log(links), len(unit)).astype(int)
+        # In random order every crowd has early members, and later ones find them instead of founding an island.
+        for node in random.permutation(len(unit)).tolist():
             self._insert(node, int(heights[node]), beam)
 
     def _neighbours(self, node: int, layer: int) -> np.ndarray:
@@ -89,7 +94,9 @@ class Graph:
 
     def _insert(self, node: int, height: int, beam: int) -> None:
         query = self.unit[node]
-        if node:
+        if self.entry < 0:
+            self.entry = node
+        else:
             at = self.descend(query, min(height, len(self.upper)))
             for layer in range(min(height, len(self.upper)), -1, -1):
                 found = self.search(query, at, beam, layer)
@@ -110,9 +117,9 @@ class Graph:
             self.upper.append({node: np.full(self.links, -1, dtype=np.int32)})
             self.entry = node
 
-    def within(self, query: np.ndarray, start: int, least: float, width: float) -> np.ndarray:
+    def within(self, query: np.ndarray, starts: list[int], least: float, width: float) -> np.ndarray:
         """Nodes at similarity ``least`` or more, reached over nodes at most ``width`` less similar."""
-        seen = np.array([start])
+        seen = np.unique(starts)
         edge, kept = seen, []
         while len(edge):
             scores = self.unit[edge] @ query
@@ -123,24 +130,36 @@ class Graph:
         return np.concatenate(kept)
 
 
-def find_links(graph: Graph, queries: np.ndarray, least: float, own: bool, audits: int = 64) -> list[np.ndarray]:
+def near_copies_of(unit: np.ndarray, cosine: float, seed: int = 1) -> np.ndarray:
+    """For each row a vector of length 1 at the given cosine to it, in a random direction."""
+    aside = np.random.default_rng(seed).normal(size=unit.shape)
+    aside -= (aside * unit).sum(axis=1, keepdims=True) * unit
+    length = np.linalg.norm(aside, axis=1, keepdims=True)
+    return cosine * unit + np.sqrt(1 - cosine ** 2) * np.divide(aside, length, out=np.zeros_like(aside), where=length > 0)
+
+
+def find_links(graph: Graph, queries: np.ndarray, least: float, own: bool, audits: int = 1024) -> list[np.ndarray]:
     """For every query, the graph's nodes at cosine ``least`` or more; ``own`` if the queries are its nodes.
 
-    The search widens until ``audits`` evenly chosen queries find all that a full
-    comparison finds; if even the widest misses some, all are compared in full.
+    Up to ``audits`` evenly chosen queries are compared in full, as are near
+    copies planted beside some nodes, since real links can be rare.  Those that
+    have links audit the search: it tries harder until they find every link, and
+    if the hardest search still misses one, all queries are compared in full.
     """
-    sample = np.unique(np.linspace(0, len(queries) - 1, min(audits, len(queries))).astype(int))
-    truth = queries[sample] @ graph.unit.T >= least
-    starts: dict[int, int] = {}
-
-    def search(i: int, width: float) -> np.ndarray:
-        if i not in starts:
-            starts[i] = i if own else graph.search(queries[i], graph.descend(queries[i]), 24, 0)[0][1]
-        return graph.within(queries[i], starts[i], least, width)
-
-    for width in _WIDTHS:
-        if all(len(search(i, width)) == t.sum() for i, t in zip(sample.tolist(), truth)):
-            return [search(i, width) for i in range(len(queries))]
+    even = lambda n, most: np.unique(np.linspace(0, n - 1, min(most, n)).astype(int))
+    sample = even(len(queries), audits)
+    planted = near_copies_of(graph.unit[even(len(graph.unit), _PLANTED)], (1 + least) / 2)
+    known = [(queries[i], int(i) if own else None) for i in sample] + [(q, None) for q in planted]
+    links = [(graph.unit @ q >= least).sum() for q, _ in known]
+    known = [(q, i, n) for (q, i), n in zip(known, links) if n > (i is not None)]
+
+    def search(query: np.ndarray, node: int | None, beam: int, width: float) -> np.ndarray:
+        start = graph.descend(query) if node is None else node
+        return graph.within(query, [n for _, n in graph.search(query, start, beam, 0)], least, width)
+
+    for beam, width in _EFFORTS:
+        if all(len(search(q, i, beam, width)) == n for q, i, n in known):
+            return [search(q, i if own else None, beam, width) for i, q in enumerate(queries)]
     return [np.flatnonzero(graph.unit @ q >= least) for q in queries]
 
 

@@ -105,6 +105,19 @@ def test_graph_search_finds_what_a_full_comparison_finds():
     assert hits >= 0.9 * sum(len({x for x in t if x % 2 == 0}) for t in truth)
 
 
+@pytest.mark.parametrize("own", [True, False])
+def test_search_finds_rare_links_in_tight_clusters(own):
+    """Pairs of near copies in crowds that are not quite similar enough; few audited queries have a link of their own."""
+    rng = np.random.default_rng(4)
+    crowd = np.repeat(rng.normal(size=(12, 24)), 100, axis=0) + 0.25 * rng.normal(size=(1200, 24))
+    unit = np.concatenate([crowd, crowd[::40] + 0.02 * rng.normal(size=(30, 24))])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    indexed, queries = (unit, unit) if own else (unit[:1200], unit[1200:])
+    found = find_links(Graph(indexed), queries, 0.98, own, audits=50)
+    truth = [np.flatnonzero(indexed @ q >= 0.98) for q in queries]
+    assert sum(len(t) for t in truth) >= len(queries[:30]) and all(set(f) == set(t) for f, t in zip(found, truth))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
