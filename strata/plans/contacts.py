@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.governance import mask_columns
-from strata.operators.joins import maybe_broadcast
 from strata.sources.tables import read_table
 
 
@@ -47,10 +46,7 @@ def identity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mark_processed(contacts: DataFrame) -> DataFrame:
     """The contact table with ``is_processed`` set for contacts that produced a key."""
-    used = maybe_broadcast(keyed_contacts(contacts).select(F.col("id").alias("__id")).distinct())
-    joined = contacts.join(used, contacts["id"] == used["__id"], "left")
-    return joined.select(*[F.when(F.col("__id").isNotNull(), F.lit(True)).otherwise(F.col(c)).alias(c)
-                           if c == "is_processed" else F.col(c) for c in contacts.columns])
+    return contacts.withColumn("is_processed", F.when(identity_key().isNotNull(), F.lit(True)).otherwise(F.col("is_processed")))
 
 
 def write_identity_lookup(spark: SparkSession, data_dir: str, lookup_root: str, contacts_root: str) -> None:
@@ -81,15 +77,16 @@ def mask_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_segments(id_map: DataFrame | None, pairs: DataFrame) -> DataFrame:
-    """Upsert distinct (segment, identity hash, resolved id) rows into an id table.
+    """Upsert (segment, identity hash, resolved id) rows into an id table.
 
-    A pair already present keeps its row; new pairs are appended.
+    A pair has one row: its newly resolved id replaces the one it had, the
+    smallest if several come at once.  Other pairs stay as they are.
     """
-    fresh = pairs.select("segment_name", "identity_hash", "resolved_id").distinct()
+    pair = ["segment_name", "identity_hash"]
+    fresh = pairs.groupBy(*pair).agg(F.min("resolved_id").alias("resolved_id"))
     if id_map is None:
         return fresh
-    return id_map.unionByName(fresh.join(id_map.select("segment_name", "identity_hash"),
-                                         ["segment_name", "identity_hash"], "left_anti"))
+    return id_map.join(fresh.select(*pair), pair, "left_anti").unionByName(fresh)
 
 
 def reset_segment(id_map: DataFrame, segment: str) -> DataFrame:

@@ -24,7 +24,7 @@ from strata.plans.refdata import daily_fx_rates
 from strata.plans.settings import AS_OF, SPAN_END, SPAN_START, TARGET_CURRENCIES
 from strata.session import run_dir
 from strata.sources.schemas import DDL
-from strata.sources.sinks import LoadRejected, VersionedTable, duplicate_keys, require_empty
+from strata.sources.sinks import LoadRejected, VersionedTable, duplicate_keys, materialize, require_empty
 from strata.sources.tables import read_table
 
 LINE_KEY = ["mandt", "bukrs", "gjahr", "belnr", "buzei"]
@@ -71,6 +71,17 @@ def journal_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_journal_lines(_lines(spark, data_dir), run_dir(spark, "journal_lines"))
 
 
+def ledger_by_account(spark: SparkSession, data_dir: str, target_root: str | None = None) -> DataFrame:
+    """Ledger lines written for reports on single accounts: one partition per posting month, clustered by account.
+
+    Each file holds its own range of accounts and days, so a report that filters
+    by them skips the others.
+    """
+    root = target_root or run_dir(spark, "ledger_by_account")
+    materialize(_distinct_lines(spark, data_dir), root, partition="budat", grain="month", cluster=["hkont", "budat"])
+    return VersionedTable(spark, root).read(schema=f"{DDL['journal_lines']}, budat_month DATE")
+
+
 def ledger_row_policy_extract(spark: SparkSession, data_dir: str,
                               reader: str = "eu_finance") -> DataFrame:
     """Ledger lines visible to ``reader`` under the row policies."""
@@ -658,6 +669,22 @@ def payables(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
                         "purchase", "vendor_return")
 
 
+def payables_in_currencies(spark: SparkSession, data_dir: str, as_of=AS_OF, targets=tuple(TARGET_CURRENCIES)) -> DataFrame:
+    """Open, overdue, blocked and late payables per company, vendor and target currency.
+
+    Lines are summed per posting day and currency first and converted at that
+    day's rate, corrected for the currency's decimals.  Amounts without a rate are
+    left out and set ``incomplete_conversion``.
+    """
+    measures = ("payable", "overdue", "outstanding_not_overdue", "late_payment", "due_soon", "blocked")
+    lines = payables(spark, data_dir, as_of).withColumn("blocked", F.when(F.col("is_blocked"), F.col("payable")).otherwise(F.lit(0)))
+    daily = lines.groupBy("mandt", "bukrs", "lifnr", "hwaer", "budat").agg(*[F.sum(m).alias(m) for m in measures])
+    priced = currency.convert(daily.withColumn("one", F.lit(1)), daily_fx_rates(spark, data_dir), "one", "hwaer", "budat", list(targets), out="rate")
+    return priced.groupBy("bukrs", "lifnr", "target_currency").agg(
+        *[F.sum(shift_decimals(m, "hwaer", precision=38).cast("double") * F.col("rate")).alias(m) for m in measures],
+        F.bool_or("conversion_missing").alias("incomplete_conversion"))
+
+
 def payables_overview(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Per company, currency and posting period: payables totals shown as negative
     liabilities, blocked item counts and discount received against the target."""

@@ -30,3 +30,10 @@ def test_key_fallbacks(spark):
     assert keys == {"1": "anna@x.com", "2": "bob155512", "3": "cy0123", "4": "d@x.com", "5": "555", "6": None}
     marked = {r.id: r.is_processed for r in contacts.mark_processed(df).collect()}
     assert marked == {"1": True, "2": True, "3": True, "4": True, "5": True, "6": False}
+
+
+def test_new_ids_replace_those_of_known_pairs(spark):
+    columns = "segment_name string, identity_hash string, resolved_id string"
+    known = spark.createDataFrame([("s", "a", "1"), ("s", "b", "2"), ("t", "a", "3")], columns)
+    pairs = spark.createDataFrame([("s", "a", "9"), ("s", "a", "9"), ("s", "c", "4")], columns)
+    assert {tuple(r) for r in contacts.resolve_segments(known, pairs).collect()} == {("s", "a", "9"), ("s", "b", "2"), ("t", "a", "3"), ("s", "c", "4")}

@@ -2,6 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import finance
 from tests.conftest import assert_same, duck
@@ -50,3 +51,19 @@ def test_days_payable_take_goods_sold_from_one_ledger(spark, small_dir):
     other = finance.days_payable_outstanding(spark, small_dir, ledger_id="2L")
     cost = lambda df: {(r.bukrs, r.hwaer, r.month_start): r.cogs for r in df.collect()}
     assert any(cost(leading).values()) and cost(leading) != cost(other)
+
+
+def test_payables_convert_to_each_currency(spark, small_dir):
+    """Where a company's currency is the target, sums equal those of the lines."""
+    report = finance.payables_in_currencies(spark, small_dir)
+    assert report.count() == report.select("bukrs", "lifnr", "target_currency").distinct().count()
+    euros = finance.payables(spark, small_dir).groupBy("bukrs", "lifnr").agg(
+        F.sum("payable").cast("double").alias("want"), F.bool_and(F.col("hwaer") == "EUR").alias("only_euros")).where("only_euros")
+    both = report.where("target_currency = 'EUR'").join(euros, ["bukrs", "lifnr"])
+    assert both.count() > 0 == both.where("abs(payable - want) > 0.001 OR incomplete_conversion").count()
+
+
+def test_ledger_by_account_keeps_every_line(spark, small_dir):
+    lines = finance.ledger_by_account(spark, small_dir)
+    assert lines.count() == finance.journal_lines_load(spark, small_dir).count()
+    assert lines.where("budat_month <> trunc(budat, 'month')").count() == 0
