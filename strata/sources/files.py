@@ -120,7 +120,7 @@ def union_shards(spark: SparkSession, root: str, prefix: str = "events_") -> Dat
         path = F.col("_metadata.file_path")
         suffix = F.regexp_extract(path, rf"/{prefix}(\d{{8}})/", 1)
         parts.append(df.select("*", F.lit(origin).alias("origin"),
-                               F.to_timestamp(F.nullif(suffix, F.lit("")), "yyyyMMdd").alias("recordstamp")))
+                               F.try_to_timestamp(F.nullif(suffix, F.lit("")), F.lit("yyyyMMdd")).alias("recordstamp")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
@@ -161,3 +161,17 @@ def parse_api_extract(df: DataFrame, types: dict[str, str]) -> DataFrame:
         else:
             out.append(F.nullif(strip_quotes(c), F.lit("")).try_cast(t).alias(c))
     return df.select(*out)
+
+
+def key_counts(keys: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Check dictionary keys against the tables: add ``n_rows`` and ``n_keys``, the number of different key values.
+
+    ``keys`` has one row per table with ``tabname`` and ``key_columns``.  Fewer
+    keys than rows means copies, or that the dictionary lists too few columns.
+    """
+    counts = None
+    for row in keys.collect():  # one row per table
+        found = tables[row["tabname"]].select(F.struct(*row["key_columns"]).alias("key")).agg(
+            F.lit(row["tabname"]).alias("tabname"), F.count("*").alias("n_rows"), F.count_distinct("key").alias("n_keys"))
+        counts = found if counts is None else counts.unionByName(found)
+    return keys if counts is None else keys.join(counts, "tabname")

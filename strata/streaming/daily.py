@@ -35,41 +35,34 @@ def daily_metrics(user_days: DataFrame) -> DataFrame:
 
 def run_daily_stream(spark: SparkSession, data_dir: str, root: str, lookback_days: int = LOOKBACK_DAYS,
                      max_files_per_trigger: int | None = None) -> None:
-    """Log on-time events per day and visitor as they land; count late rows aside.
+    """Log events per day and visitor as they land, on-time and late ones apart.
 
     Whether a row is on time depends on the row alone, so files may land in any
-    order.  Each batch appends its distinct rows as digests and touches nothing
-    written before; repeats across batches fall together when the log is read.
+    order.  Each batch is read once and appends its distinct rows as digests, with
+    the number of copies; it touches nothing written before.  Repeats across
+    batches fall together when the log is read.
     """
     declared = schema("web_events").fieldNames()
-    seen = AppendLog(spark, f"{root}/on_time")
-    late = AppendLog(spark, f"{root}/late")
-    names, late_names = BatchNames(spark, f"{root}/checkpoint"), BatchNames(spark, f"{root}/late_checkpoint")
+    events, names = AppendLog(spark, f"{root}/events"), BatchNames(spark, f"{root}/checkpoint")
 
     def log(batch: DataFrame, batch_id: int) -> None:
-        seen.append(names.of(batch_id), batch.select("event_day", "event_name", "user_pseudo_id",
-                                                     F.xxhash64(*declared).alias("row_digest")).distinct())
+        rows = batch.groupBy("on_time", "event_day", "event_name", "user_pseudo_id", F.xxhash64(*declared).alias("row_digest"))
+        events.append(names.of(batch_id), rows.agg(F.count("*").alias("copies")))
 
-    def count_late(batch: DataFrame, batch_id: int) -> None:
-        late.append(late_names.of(batch_id), batch.groupBy("event_day", "event_name").agg(F.count(F.lit(1)).alias("n_late")))
-
-    checked = with_arrival_check(stream_table(spark, data_dir, "web_events", max_files_per_trigger),
-                                 lookback_days)
-    run_until_caught_up(checked.where(F.col("on_time")).writeStream.foreachBatch(log), f"{root}/checkpoint")
-    run_until_caught_up(checked.where(~F.col("on_time")).writeStream.foreachBatch(count_late),
-                        f"{root}/late_checkpoint")
+    checked = with_arrival_check(stream_table(spark, data_dir, "web_events", max_files_per_trigger), lookback_days)
+    run_until_caught_up(checked.writeStream.foreachBatch(log), f"{root}/checkpoint")
 
 
 def user_days(spark: SparkSession, root: str) -> DataFrame:
     """Distinct on-time events per day, event name and visitor, logged so far."""
-    return (AppendLog(spark, f"{root}/on_time").read().distinct()
+    return (AppendLog(spark, f"{root}/events").read().where("on_time").drop("on_time", "copies").distinct()
             .groupBy("event_day", "event_name", "user_pseudo_id").agg(F.count(F.lit(1)).alias("n")))
 
 
 def late_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows dropped as too late, per event day and name."""
-    return AppendLog(spark, f"{root}/late").read().groupBy("event_day", "event_name").agg(
-        F.sum("n_late").alias("n_late"))
+    return AppendLog(spark, f"{root}/events").read().where("NOT on_time").groupBy("event_day", "event_name").agg(
+        F.sum("copies").alias("n_late"))
 
 
 def stream_web_events_daily(spark: SparkSession, data_dir: str) -> DataFrame:
