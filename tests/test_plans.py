@@ -2,7 +2,8 @@
 
 import pytest
 
-from strata.plans import ads, contacts, crm, finance, hierarchy, inventory, procurement, refdata, sales, web
+from strata.plans import (ads, contacts, crm, finance, fulfillment, hierarchy, inventory, masterdata, procurement, refdata, sales,
+                          service, statements, web)
 
 REPORTS = [
     sales.order_items_current_state, sales.sales_order_lines, sales.nested_sales_orders, sales.orders_daily,
@@ -14,7 +15,10 @@ REPORTS = [
     hierarchy.cost_center_amounts, ads.ad_insights_upsert_latest, ads.cross_media_daily, ads.adset_daily,
     ads.campaign_insights_daily, web.flatten_web_events, web.events_daily_rollup, web.session_summary,
     web.web_events_quarantine, crm.opportunities_history_scd2, crm.opportunity_overview,
-    contacts.identity_keys,
+    contacts.identity_keys, fulfillment.order_to_cash, fulfillment.invoices_daily, finance.applied_receivables,
+    finance.payables_in_currencies, masterdata.material_master, masterdata.product_hierarchy, ads.platform_insights_daily,
+    ads.ad_insights_breakdowns, inventory.inventory_value_and_turns, inventory.stock_layers, service.leads_cases_activities,
+    statements.statement_hierarchy,
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
