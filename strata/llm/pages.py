@@ -80,7 +80,7 @@ def _is_aside(tag: str, attributes: dict[str, str | None], in_article: bool) ->
         return True
     if (attributes.get("role") or "").lower() in _ASIDE_ROLES:
         return True
-    if tag in ("html", "body", "main"):
+    if tag in ("html", "body", "main", "h1"):  # their names describe the layout
         return False
     for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
         parts = [p.lower() for p in _NAME_PART.findall(name)]

@@ -20,6 +20,10 @@ LONG = "A sentence of the article that goes on for quite a while. " * 5
     ("<form><nav>n</nav><div><h1>T</h1><p>whole page in a form</p></div></form>", "T\nwhole page in a form"),
     ("<p>seen <span hidden>unseen</span><span style='display: none'>unseen</span>too</p>", "seen too"),
     ("<nav>menu only</nav>", ""),
+    ("<body class='page-with-menu'><div class='site-header'>Site</div><h1 class='header-title'>T</h1><div class='post-content'><p>a<p>b</div>"
+     "<div class='reader-comments'><p>c</p></div>", "T\na\nb"),
+    ("<article><header><h1>T</h1><p>By A</p></header><ul><li>one<li>two</ul><blockquote>q</blockquote><div class='share-buttons'>s</div>"
+     "<figure><img><figcaption>f</figcaption></figure><footer>tags</footer></article>", "T\nBy A\none\ntwo\nq\nf"),
 ])
 def test_small_pages(html, text):
     assert main_text(html) == text
