@@ -1,4 +1,5 @@
 import datetime as dt
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -28,6 +29,25 @@ def test_segment_features_and_nearest_centroid(spark, mid_dir):
     assert seg.select("segment").distinct().count() == 3
 
 
+def test_segment_fits_take_tasks_for_the_customers_only(spark, tmp_path):
+    rows = [("100", "1000", "2024", f"{i:010d}", "001", "RV", "D", f"C{i % 30:02d}", Decimal(10 + 400 * (i % 3) + i % 7))
+            for i in range(90)]
+    spark.createDataFrame(rows, "mandt string, bukrs string, gjahr string, belnr string, buzei string, blart string, "
+                          "koart string, kunnr string, dmbtr decimal(15,2)").write.parquet(f"{tmp_path}/journal_lines.parquet")
+    context = spark.sparkContext
+    context.setJobGroup("segment fits", "fits of customer segments")
+    try:
+        got = {r.kunnr: r.segment for r in ml.customer_segments(spark, str(tmp_path)).collect()}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context.setLocalProperty("spark.job.description", None)
+    assert len(got) == 30
+    assert len({(int(k[1:]) % 3, s) for k, s in got.items()}) == len(set(got.values())) == 3
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup("segment fits") for s in status.getJobInfo(j).stageIds]
+    assert {s.numTasks for s in stages if s and "KMeans" in s.name} == {1}
+
+
 def _hit_rate(spark, data_dir):
     flat = flatten_web_events(spark, data_dir).where(
         (F.col("event_name") == "page_view") & F.col("page_location").isNotNull())
