@@ -24,7 +24,8 @@ from strata.sources.tables import read_table
 UNKNOWN_PENALTY = 10.0
 # Units up to this many bytes are segmented side by side, longer ones each alone.
 _SIDE_BY_SIDE = 64
-_CHUNK = 1 << 22
+# Bytes of text encoded at once; the arrays in between take about a hundred times as much memory.
+_CHUNK = 1 << 19
 
 
 @dataclass

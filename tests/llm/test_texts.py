@@ -3,9 +3,11 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +55,21 @@ def test_pieces_of_a_model_file(spark):
     assert row["exact"] and row["n_pieces"] < 8
 
 
+def test_pieces_of_many_texts_take_bounded_memory():
+    vocab = pieces.vocabulary([""] * 10 + [""] * 256 + [" ", "a"], [0.0] * 10 + [-9.0] * 256 + [-1.0, -1.0], list(range(10, 266)))
+    rng = random.Random(3)
+    texts = [" ".join("a" * rng.randint(1, 9) for _ in range(400)) for _ in range(2000)]
+    column = pa.array(texts)
+    tracemalloc.start()
+    try:
+        rows = sum(len(offsets) - 1 for _, offsets in pieces.encode(vocab, column))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == len(texts)
+    assert peak < 100e6
+
+
 def test_licences(spark):
     mit = next(t for n, t in TEMPLATES if n == "MIT" and len(t) > 500)
     texts = ["intro\nreleased under THE mit license!\nend", "first part\n\n" + mit.replace(". ", ".\n") + "\n\nlast part",
